@@ -70,7 +70,7 @@ def event_time(ts_raw: Column) -> Column:
         ts_raw.rlike(EPOCH_TEXT_PATTERN)
         & seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     )
-    day = F.try_to_date(ts_raw, F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(ts_raw, "yyyy-MM-dd")
     is_date = ts_raw.rlike(DATE_TEXT_PATTERN) & day.isNotNull()
     return (
         F.when(is_epoch, F.timestamp_seconds(seconds))

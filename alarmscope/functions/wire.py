@@ -56,23 +56,30 @@ def utf8_text(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def single_object(text: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
-    """The fields of ``text`` when it is exactly one JSON object, else NULL.
+def wrapped_array(text: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
+    """``text`` parsed as the only element of a JSON array.
 
     ``from_json`` stops after the first value and ignores whatever follows,
     so the text is parsed wrapped in brackets: trailing text then makes the
-    array invalid, and several objects make it longer than one.  The one
-    gap of that wrapping, a stray ``]`` right after the object, is closed by
-    also parsing it as the value of a one-field object, which is only done
-    for the rare texts that contain a ``]``.
+    array invalid, and several objects make it longer than one.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+
+
+def single_object_of(as_array: Column, text: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
+    """The fields of ``text`` when it is exactly one JSON object, else NULL.
+
+    ``as_array`` is :func:`wrapped_array` of the same text.  The one gap of
+    that wrapping, a stray ``]`` right after the object, is closed by also
+    parsing the text as the value of a one-field object; that second parse
+    only runs for the rare texts that contain a ``]``.
     """
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    first = F.element_at(as_array, 1)
     as_member = F.from_json(
         F.concat(F.lit('{"v":'), text, F.lit("}")),
         T.StructType([T.StructField("v", schema)]),
         JSON_OPTIONS,
     ).getField("v")
-    first = F.element_at(as_array, 1)
     no_stray_bracket = (F.instr(text, "]") == 0) | as_member.isNotNull()
     return F.when(
         as_array.isNotNull() & (F.size(as_array) == 1) & first.isNotNull() & no_stray_bracket,
@@ -80,6 +87,11 @@ def single_object(text: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
     )
 
 
+def single_object(text: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
+    """The fields of ``text`` when it is exactly one JSON object, else NULL."""
+    return single_object_of(wrapped_array(text, schema), text, schema)
+
+
 def count_value(count_text: Column) -> Column:
     """The 64-bit value of a valid count text, else NULL."""
     return F.when(count_text.rlike(COUNT_PATTERN), count_text.try_cast("bigint"))

@@ -30,7 +30,20 @@ def parse_payload(df: DataFrame, text: Column) -> DataFrame:
     (``f_timestamp`` ... ``f_alarmCount``), ``outcome`` (``accepted`` or a
     rejection reason) and ``alarm_count`` (NULL unless accepted).
     """
-    parsed = df.withColumn("payload", text).withColumn("_fields", wire.single_object(F.col("payload")))
+    # The parse runs once, in its own projection.  The fields are then
+    # taken out through a one-element generator: Catalyst pushes filters
+    # through projections by copying the projected expression into the
+    # predicate, which would repeat the JSON parse once per predicate, but
+    # it cannot push a predicate on generated columns below the generator.
+    parsed = (
+        df.withColumn("payload", text)
+        .withColumn("_arr", wire.wrapped_array(F.col("payload")))
+        .select(
+            *[F.col(c) for c in df.columns], "payload",
+            F.inline(F.array(F.struct(
+                wire.single_object_of(F.col("_arr"), F.col("payload")).alias("_fields")))),
+        )
+    )
     fields = F.col("_fields")
     raw_fields = [fields.getField(name).alias(f"f_{name}") for name in wire.WIRE_NAMES]
     return parsed.select(
