@@ -30,3 +30,13 @@ def landed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landed_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files delivered more than once under different paths."""
     return landed.landed_file_duplicates(_lines(spark, tables_dir))
+
+
+# DuckDB statement of the CSV unwrapping over a view ``landed_lines``.
+REPAIR_PAYLOADS_SQL = """
+SELECT file_path, line_no,
+       CASE WHEN length(line) >= 2 AND starts_with(line, '"') AND ends_with(line, '"')
+            THEN replace(substr(line, 2, length(line) - 2), '""', '"')
+            ELSE line END AS repaired
+FROM landed_lines
+"""

@@ -289,3 +289,39 @@ def alerts_by_event_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     alerts = _timed_alerts(spark, tables_dir)
     return alerts.select(*MESSAGE_ID, "server_id", "location", "alarm_count", "event_time",
                          utc_date(F.col("event_time")).alias("event_day"))
+
+
+# DuckDB statements of the jobs that need no JSON decoding, over views
+# ``payloads`` and ``consumer_offsets``.  Copies of a message are identical
+# rows, so SELECT DISTINCT keeps one row per message.
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, msg_key, msg_value FROM payloads
+"""
+
+OVERSIZED_PAYLOADS_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, octet_length(msg_value) AS bytes
+FROM payloads WHERE octet_length(msg_value) > 1024
+"""
+
+PARTITION_HOURLY_RATE_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, msg_value FROM payloads)
+SELECT kafka_partition,
+       make_timestamp((epoch_us(kafka_ts) // 3600000000) * 3600000000) AS hour,
+       count(*) AS messages,
+       sum(coalesce(octet_length(msg_value), 0))::BIGINT AS bytes
+FROM m GROUP BY 1, 2
+"""
+
+PARTITION_LAG_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM payloads),
+     c AS (SELECT DISTINCT topic, kafka_partition, next_offset FROM consumer_offsets),
+     e AS (SELECT topic, kafka_partition, max(kafka_offset) + 1 AS end_offset FROM m GROUP BY 1, 2),
+     parts AS (SELECT topic, kafka_partition FROM e UNION SELECT topic, kafka_partition FROM c)
+SELECT p.topic, p.kafka_partition, c.next_offset, e.end_offset,
+       CASE WHEN c.next_offset IS NULL THEN NULL
+            ELSE (SELECT count(*) FROM m WHERE m.topic = p.topic AND m.kafka_partition = p.kafka_partition
+                  AND m.kafka_offset >= c.next_offset) END AS lag
+FROM parts p
+LEFT JOIN c USING (topic, kafka_partition)
+LEFT JOIN e USING (topic, kafka_partition)
+"""

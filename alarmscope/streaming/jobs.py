@@ -30,6 +30,14 @@ from alarmscope.streaming import processors
 DEFAULT_COPY_HORIZON = "1 hour"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_rocksdb(df: DataFrame) -> None:
+    """Per-server processors need the RocksDB state store."""
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def decoded_stream(payloads: DataFrame, columns=decode.ALERT_COLUMNS,
                    copy_horizon: str | None = DEFAULT_COPY_HORIZON) -> DataFrame:
     """Messages of a topic stream with outcome and decoded columns.
@@ -106,6 +114,7 @@ def telemetry_fanout(payloads: DataFrame, out_path: str, checkpoint: str,
 def rising_alarm_alerts(payloads: DataFrame, out_path: str, checkpoint: str, rises: int = 3,
                         trigger: dict | None = None) -> StreamingQuery:
     """Rising-alarm alerts on the stream, the run state carried per server."""
+    _use_rocksdb(payloads)
     alerts = decoded_stream(payloads).where(
         (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull()
     ).select(*MESSAGE_ID, "server_id", "kafka_ts", "alarm_count")
@@ -175,6 +184,7 @@ def event_timers(payloads: DataFrame, out_path: str, checkpoint: str,
     message set the same timer, which registers once; a late copy is
     listed once per delivery and :func:`late_rows` folds them.
     """
+    _use_rocksdb(payloads)
     alerts = decode.with_event_time(decoded_stream(payloads, copy_horizon=None)).where(
         (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull() & F.col("event_time").isNotNull()
     ).select(*MESSAGE_ID, "server_id", "event_time").withWatermark("event_time", lateness)
@@ -262,6 +272,7 @@ def arrival_timers(payloads: DataFrame, out_path: str, checkpoint: str,
                    delay_ms: int = timers.ARRIVAL_DELAY_MS, cancel: str = "none",
                    trigger: dict | None = None) -> StreamingQuery:
     """Job 1's processing-time timers (``cancel="previous"``: silence alerts)."""
+    _use_rocksdb(payloads)
     keyed = decoded_stream(payloads).where(
         (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull()).select("server_id", "kafka_ts")
     out = keyed.groupBy("server_id").transformWithStateInPandas(
