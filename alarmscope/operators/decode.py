@@ -54,13 +54,29 @@ def parse_payload(df: DataFrame, text: Column) -> DataFrame:
     ).drop("_fields")
 
 
+def spread_for_parse(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before the CPU-heavy JSON parse
+    when the scan yields fewer splits than there are cores.
+
+    Parquet splits at row-group borders, so a small table can arrive as a
+    handful of splits; a large one arrives as thousands and is left as it
+    is (no extra shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def classify_messages(payloads: DataFrame) -> DataFrame:
     """Every delivered row of the topic with its decoded fields and outcome.
 
     Rows are not deduplicated here; call :func:`distinct_by_message` after
     selecting the columns a job needs.
     """
-    parsed = parse_payload(payloads, wire.utf8_text(F.col("msg_value")))
+    parsed = parse_payload(spread_for_parse(payloads), wire.utf8_text(F.col("msg_value")))
     return parsed.select(
         *payloads.columns,
         "payload",
@@ -95,6 +111,17 @@ def message_outcomes(payloads: DataFrame, columns: Sequence[str]) -> DataFrame:
     return distinct_by_message(classify_messages(payloads).select(*wanted))
 
 
+def accepted_rows(payloads: DataFrame, columns: Sequence[str] = ALERT_COLUMNS) -> DataFrame:
+    """Accepted delivered rows with the requested columns, copies not removed.
+
+    For jobs whose next step is insensitive to copies (a distinct set, a
+    ``max``) or removes them itself together with another shuffle.
+    """
+    wanted = list(dict.fromkeys([*MESSAGE_ID, *columns]))
+    classified = classify_messages(payloads).select(*wanted, "outcome")
+    return classified.where(F.col("outcome") == wire.ACCEPTED).select(*wanted)
+
+
 def accepted_messages(payloads: DataFrame, columns: Sequence[str] = ALERT_COLUMNS) -> DataFrame:
     """Distinct accepted messages with the requested decoded columns."""
     wanted = list(dict.fromkeys([*MESSAGE_ID, *columns]))

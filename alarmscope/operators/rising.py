@@ -24,12 +24,16 @@ ORDER_TIEBREAK = ("kafka_partition", "kafka_offset", "topic")
 
 
 def with_rises(alerts: DataFrame, slice_seconds: int = sequences.DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Keyed alerts with ``prev_value``, ``rise_count`` and ``run_start``."""
+    """Keyed alerts with ``prev_value``, ``rise_count`` and ``run_start``.
+
+    ``alerts`` may still hold copies of a message; they are dropped inside
+    the scan's own shuffle.
+    """
     keyed = alerts.where(F.col("server_id").isNotNull()).select(
         *MESSAGE_ID, "server_id", "kafka_ts", "alarm_count")
     return sequences.with_rise_counts(
         keyed, key="server_id", ts="kafka_ts", tiebreak=ORDER_TIEBREAK,
-        value="alarm_count", slice_seconds=slice_seconds)
+        value="alarm_count", slice_seconds=slice_seconds, distinct_rows=True)
 
 
 def rising_alarm_alerts(alerts: DataFrame, rises: int = DEFAULT_RISES,
@@ -113,7 +117,7 @@ def out_of_order_events(alerts_with_time: DataFrame,
         F.col("server_id").isNotNull() & F.col("event_time").isNotNull()
     ).select(*MESSAGE_ID, "server_id", "kafka_ts", "event_time")
     scanned = sequences.with_max_before(
-        timed, "server_id", "kafka_ts", ORDER_TIEBREAK, "event_time", slice_seconds)
+        timed, "server_id", "kafka_ts", ORDER_TIEBREAK, "event_time", slice_seconds, distinct_rows=True)
     behind = F.unix_seconds(F.col("max_before")) - F.unix_seconds(F.col("event_time"))
     return scanned.where(F.col("event_time") < F.col("max_before")).select(
         *MESSAGE_ID, "server_id", "event_time", behind.alias("behind_s"))

@@ -51,6 +51,32 @@ def _order(ts: str, tiebreak: Sequence[str]) -> list[Column]:
     return [F.col(ts).asc(), *[F.col(c).asc() for c in tiebreak]]
 
 
+def _sliced(df: DataFrame, key: str, slice_col: Column, distinct_rows: bool) -> DataFrame:
+    """Add ``_slice`` and cluster rows by ``(key, _slice)``.
+
+    With ``distinct_rows`` the input may hold identical copies of a row;
+    they are dropped after the clustering shuffle, so deduplication and
+    the slice windows share one exchange instead of two.
+    """
+    sliced = df.withColumn("_slice", slice_col)
+    if not distinct_rows:
+        return sliced
+    return sliced.repartition(key, "_slice").dropDuplicates()
+
+
+def _join_back(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join per-slice carries onto the rows.
+
+    Null-safe equality keeps Catalyst from inferring ``IS NOT NULL``
+    filters that it would push into one branch only: both branches then
+    share the same shuffle below, which Spark reuses instead of reading
+    and decoding the input twice.
+    """
+    s = summary.withColumnRenamed(key, "_s_key").withColumnRenamed("_slice", "_s_slice")
+    cond = rows[key].eqNullSafe(s["_s_key"]) & rows["_slice"].eqNullSafe(s["_s_slice"])
+    return rows.join(s, cond, "inner")
+
+
 def with_rise_counts(
     df: DataFrame,
     key: str = "server_id",
@@ -58,6 +84,7 @@ def with_rise_counts(
     tiebreak: Sequence[str] = ("kafka_partition", "kafka_offset", "topic"),
     value: str = "alarm_count",
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Add the previous value and the length of the current run of rises.
 
@@ -69,15 +96,18 @@ def with_rise_counts(
       row's, else 0;
     * ``run_start``: a struct ``(ts, *tiebreak, value)`` of the row where the
       current run began (the last row with ``rise_count`` 0).
+
+    ``distinct_rows=True`` drops identical copies of a row first (see
+    :func:`_sliced`).
     """
     order = _order(ts, tiebreak)
     w = Window.partitionBy(key, "_slice").orderBy(*order)
     w_run = w.rowsBetween(_UNBOUNDED, _CURRENT)
     ident = F.struct(*[F.col(c) for c in (ts, *tiebreak, value)])
 
+    base = _sliced(df, key, time_slice(F.col(ts), slice_seconds), distinct_rows)
     rows = (
-        df.withColumn("_slice", time_slice(F.col(ts), slice_seconds))
-        .withColumn("_rn", F.row_number().over(w))
+        base.withColumn("_rn", F.row_number().over(w))
         .withColumn("_lprev", F.lag(value).over(w))
     )
     rises = F.coalesce(F.col(value) > F.col("_lprev"), F.lit(False))
@@ -117,7 +147,7 @@ def with_rise_counts(
         .select(key, "_slice", "_prev_last", "_connects", "_g_prev", "_start_prev")
     )
 
-    joined = rows.join(summary, [key, "_slice"], "inner")
+    joined = _join_back(rows, summary, key)
     carried = (F.col("_lastbreak") == 1) & F.col("_connects")
     return joined.select(
         *df.columns,
@@ -135,11 +165,12 @@ def with_max_before(
     tiebreak: Sequence[str],
     value: str,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Add ``max_before``: the largest ``value`` among the key's earlier rows."""
     w = Window.partitionBy(key, "_slice").orderBy(*_order(ts, tiebreak))
     rows = (
-        df.withColumn("_slice", time_slice(F.col(ts), slice_seconds))
+        _sliced(df, key, time_slice(F.col(ts), slice_seconds), distinct_rows)
         .withColumn("_lmax", F.max(value).over(w.rowsBetween(_UNBOUNDED, -1)))
     )
     ws_before = Window.partitionBy(key).orderBy("_slice").rowsBetween(_UNBOUNDED, -1)
@@ -148,7 +179,7 @@ def with_max_before(
         .withColumn("_max_prev_slices", F.max("_smax").over(ws_before))
         .select(key, "_slice", "_max_prev_slices")
     )
-    return rows.join(summary, [key, "_slice"], "inner").select(
+    return _join_back(rows, summary, key).select(
         *df.columns, F.greatest(F.col("_lmax"), F.col("_max_prev_slices")).alias("max_before"))
 
 
@@ -157,15 +188,18 @@ def with_next_value(
     key: str,
     value: str,
     width: int,
+    distinct_rows: bool = True,
 ) -> DataFrame:
-    """Add ``next_value``: the key's next larger ``value`` (rows must be distinct).
+    """Add ``next_value``: the key's next larger ``value``.
 
     ``value`` is a number (for example epoch milliseconds) used both as the
     order and as the slicing dimension, ``width`` the slice width in its unit.
+    Equal ``(key, value)`` rows are merged first unless ``distinct_rows``
+    is False (the caller guarantees they are distinct).
     """
     w = Window.partitionBy(key, "_slice").orderBy(value)
     rows = (
-        df.withColumn("_slice", value_slice(F.col(value), width))
+        _sliced(df.select(key, value), key, value_slice(F.col(value), width), distinct_rows)
         .withColumn("_lnext", F.lead(value).over(w))
     )
     ws = Window.partitionBy(key).orderBy("_slice")
@@ -174,5 +208,18 @@ def with_next_value(
         .withColumn("_next_slice_first", F.lead("_sfirst").over(ws))
         .select(key, "_slice", "_next_slice_first")
     )
-    return rows.join(summary, [key, "_slice"], "inner").select(
-        *df.columns, F.coalesce(F.col("_lnext"), F.col("_next_slice_first")).alias("next_value"))
+    return _join_back(rows, summary, key).select(
+        key, value, F.coalesce(F.col("_lnext"), F.col("_next_slice_first")).alias("next_value"))
+
+
+def largest_in_slices(df: DataFrame, key: str, value: str, width: int) -> Column:
+    """Scalar subquery: the largest ``value`` of ``df``, computed from the
+    same sliced shuffle as :func:`with_next_value` so Spark reuses it.
+
+    The row count rides along so Catalyst keeps the deduplication below
+    (an aggregate of ``max`` alone would let it drop it, and the two
+    plans would no longer share their shuffle).
+    """
+    sliced = _sliced(df.select(key, value), key, value_slice(F.col(value), width), True)
+    stats = sliced.agg(F.max(value).alias("_max"), F.count(F.lit(1)).alias("_rows"))
+    return stats.select(F.when(F.col("_rows") > 0, F.col("_max"))).scalar()

@@ -150,18 +150,12 @@ def silent_servers(alerts: DataFrame, delay_ms: int = ARRIVAL_DELAY_MS,
     only distinct arrival instants matter; for each, the deadline survives
     when the next distinct instant is later than the deadline or absent.
     """
-    arrivals = (
-        _keyed(alerts).groupBy("server_id", arrival_ms(F.col("kafka_ts")).alias("arrival_ms"))
-        .agg(F.max(F.lit(1)).alias("_present"))
-    )
-    as_of = largest(arrivals, "arrival_ms")
+    arrivals = _keyed(alerts).select("server_id", arrival_ms(F.col("kafka_ts")).alias("arrival_ms"))
+    as_of = sequences.largest_in_slices(arrivals, "server_id", "arrival_ms", slice_ms)
     nxt = sequences.with_next_value(arrivals, "server_id", "arrival_ms", slice_ms)
     deadline = F.col("arrival_ms") + F.lit(int(delay_ms))
     survives = F.col("next_value").isNull() | (F.col("next_value") > deadline)
-    return (
-        nxt.where(survives & F.when(F.col("_present") > 0, deadline <= as_of))
-        .select("server_id", deadline.alias("fire_ms"))
-    )
+    return nxt.where(survives & (deadline <= as_of)).select("server_id", deadline.alias("fire_ms"))
 
 
 def timer_messages(firings: DataFrame) -> DataFrame:

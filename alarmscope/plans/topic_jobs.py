@@ -28,8 +28,21 @@ def _alerts(spark: SparkSession, tables_dir: str, columns=decode.ALERT_COLUMNS)
     return decode.accepted_messages(_payloads(spark, tables_dir), columns)
 
 
-def _timed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.with_event_time(_alerts(spark, tables_dir))
+def _rows(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
+    """Accepted rows, copies kept: for steps that ignore or remove copies themselves."""
+    return decode.accepted_rows(_payloads(spark, tables_dir), columns)
+
+
+def _timed_alerts(spark: SparkSession, tables_dir: str, columns=decode.ALERT_COLUMNS) -> DataFrame:
+    return decode.with_event_time(_alerts(spark, tables_dir, columns))
+
+
+def _timed_rows(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
+    return decode.with_event_time(_rows(spark, tables_dir, columns))
+
+
+FEED = (*MESSAGE_ID, "server_id", "alarm_count")
+SEQUENCE = (*MESSAGE_ID, "server_id", "kafka_ts", "alarm_count")
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,54 +83,54 @@ def fail_fast_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event time of each accepted message."""
-    return _timed_alerts(spark, tables_dir).select(*MESSAGE_ID, "ts_raw", "event_time")
+    return _timed_alerts(spark, tables_dir, (*MESSAGE_ID, "ts_raw")).select(*MESSAGE_ID, "ts_raw", "event_time")
 
 
 # Feeds ----------------------------------------------------------------------
 
 def alarm_count_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 1's feed of alarm counts."""
-    return feeds.alarm_count_feed(_alerts(spark, tables_dir))
+    return feeds.alarm_count_feed(_alerts(spark, tables_dir, FEED))
 
 
 def alarm_count_text_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 2's feed of alarm counts as text."""
-    return feeds.alarm_text_feed(_alerts(spark, tables_dir))
+    return feeds.alarm_text_feed(_alerts(spark, tables_dir, FEED))
 
 
 def replay_from_time(spark: SparkSession, tables_dir: str, start: dt.datetime = REPLAY_START) -> DataFrame:
     """Job 1's feed for every message that arrived at or after ``start``."""
     payloads = feeds.from_instant(_payloads(spark, tables_dir), start)
-    return feeds.alarm_count_feed(decode.decode_alerts(payloads))
+    return feeds.alarm_count_feed(decode.accepted_messages(payloads, FEED))
 
 
 def resume_from_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 1's feed from each partition's committed offset; uncommitted start at latest."""
     payloads = feeds.from_committed_offsets(
         _payloads(spark, tables_dir), read_table(spark, tables_dir, "consumer_offsets"))
-    return feeds.alarm_count_feed(decode.decode_alerts(payloads))
+    return feeds.alarm_count_feed(decode.accepted_messages(payloads, FEED))
 
 
 # Timers ---------------------------------------------------------------------
 
 def arrival_timer_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 1's one-second arrival timers due by the last arrival."""
-    return timers.arrival_timer_firings(_alerts(spark, tables_dir))
+    return timers.arrival_timer_firings(_rows(spark, tables_dir, ("server_id", "kafka_ts")))
 
 
 def arrival_timers_cancel_same(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 1's timers as written: each is cancelled when set, so none fires."""
-    return timers.timers_set_and_cancelled(_alerts(spark, tables_dir))
+    return timers.timers_set_and_cancelled(_alerts(spark, tables_dir, ("server_id", "kafka_ts")))
 
 
 def event_timer_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 2's three-second event-time timers due by the latest event time."""
-    return timers.event_timer_firings(_timed_alerts(spark, tables_dir))
+    return timers.event_timer_firings(_timed_rows(spark, tables_dir, ("server_id", "ts_raw")))
 
 
 def event_timer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timers set, fired, and keyed messages without event time."""
-    return timers.event_timer_totals(_timed_alerts(spark, tables_dir))
+    return timers.event_timer_totals(_timed_alerts(spark, tables_dir, ("server_id", "ts_raw")))
 
 
 def timer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,17 +140,17 @@ def timer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each server's deadline: last arrival + one second."""
-    return timers.latest_deadlines(_alerts(spark, tables_dir))
+    return timers.latest_deadlines(_rows(spark, tables_dir, ("server_id", "kafka_ts")))
 
 
 def silent_servers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deadlines (one second) not cancelled by a newer message."""
-    return timers.silent_servers(_alerts(spark, tables_dir), timers.ARRIVAL_DELAY_MS)
+    return timers.silent_servers(_rows(spark, tables_dir, ("server_id", "kafka_ts")), timers.ARRIVAL_DELAY_MS)
 
 
 def silent_servers_one_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each time a server went a full day without a message."""
-    return timers.silent_servers(_alerts(spark, tables_dir), timers.ONE_DAY_MS)
+    return timers.silent_servers(_rows(spark, tables_dir, ("server_id", "kafka_ts")), timers.ONE_DAY_MS)
 
 
 def upsert_deadline_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,22 +163,22 @@ def upsert_deadline_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rising_alarm_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages at which a server's count has risen three times in a row."""
-    return rising.rising_alarm_alerts(_alerts(spark, tables_dir), rises=3)
+    return rising.rising_alarm_alerts(_rows(spark, tables_dir, SEQUENCE), rises=3)
 
 
 def rising_alarms_rises2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rising alarms with the shorter rule: two rises in a row."""
-    return rising.rising_alarm_alerts(_alerts(spark, tables_dir), rises=2)
+    return rising.rising_alarm_alerts(_rows(spark, tables_dir, SEQUENCE), rises=2)
 
 
 def rising_alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per run of rises that reached three."""
-    return rising.rising_alarm_episodes(_alerts(spark, tables_dir))
+    return rising.rising_alarm_episodes(_rows(spark, tables_dir, SEQUENCE))
 
 
 def longest_rise_per_server(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-server longest run of rises and its alert count."""
-    return rising.longest_rise_per_server(_alerts(spark, tables_dir))
+    return rising.longest_rise_per_server(_rows(spark, tables_dir, SEQUENCE))
 
 
 def rising_alerts_per_server_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,64 +188,64 @@ def rising_alerts_per_server_day(spark: SparkSession, tables_dir: str) -> DataFr
 
 def alarm_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of (previous, next) alarm-count pairs between consecutive messages."""
-    return rising.alarm_transitions(_alerts(spark, tables_dir))
+    return rising.alarm_transitions(_rows(spark, tables_dir, SEQUENCE))
 
 
 def out_of_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages whose event time runs behind the server's earlier maximum."""
-    return rising.out_of_order_events(_timed_alerts(spark, tables_dir))
+    return rising.out_of_order_events(_timed_rows(spark, tables_dir, ("server_id", "kafka_ts", "ts_raw")))
 
 
 # Reports ----------------------------------------------------------------------
 
 def current_server_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each server's most recent decoded reading."""
-    return audits.current_server_status(_alerts(spark, tables_dir))
+    return audits.current_server_status(_alerts(spark, tables_dir, (*SEQUENCE, "ts_raw", "location")))
 
 
 def server_alarm_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-server alarm profile over the whole log."""
-    return audits.server_alarm_stats(_alerts(spark, tables_dir))
+    return audits.server_alarm_stats(_alerts(spark, tables_dir, SEQUENCE))
 
 
 def location_alarm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alarm totals by reported site."""
-    return audits.location_alarm_summary(_alerts(spark, tables_dir))
+    return audits.location_alarm_summary(_alerts(spark, tables_dir, ("location", "alarm_count", "server_id")))
 
 
 def top_talkers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten servers with the most messages."""
-    return audits.top_talkers(_alerts(spark, tables_dir))
+    return audits.top_talkers(_alerts(spark, tables_dir, ("server_id",)))
 
 
 def approx_active_servers_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct reporting servers per hour."""
-    return audits.approx_active_servers_hourly(_alerts(spark, tables_dir))
+    return audits.approx_active_servers_hourly(_rows(spark, tables_dir, ("server_id", "kafka_ts")))
 
 
 def approx_alarm_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily alarm-count percentiles."""
-    return audits.approx_alarm_quantiles(_alerts(spark, tables_dir))
+    return audits.approx_alarm_quantiles(_alerts(spark, tables_dir, ("kafka_ts", "alarm_count")))
 
 
 def event_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of arrival minus event time."""
-    return audits.event_lag_histogram(_timed_alerts(spark, tables_dir))
+    return audits.event_lag_histogram(_timed_alerts(spark, tables_dir, ("kafka_ts", "ts_raw")))
 
 
 def servers_split_across_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Servers whose messages lie in several partitions."""
-    return audits.servers_split_across_partitions(_alerts(spark, tables_dir))
+    return audits.servers_split_across_partitions(_alerts(spark, tables_dir, ("server_id",)))
 
 
 def server_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Server ids spelled in several ways."""
-    return audits.server_id_variants(_alerts(spark, tables_dir))
+    return audits.server_id_variants(_alerts(spark, tables_dir, ("server_id",)))
 
 
 def location_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site names spelled in several ways."""
-    return audits.location_variants(_alerts(spark, tables_dir))
+    return audits.location_variants(_alerts(spark, tables_dir, ("location",)))
 
 
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +299,7 @@ def payload_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alerts_by_event_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded alerts with event time and UTC event day (the table partition key)."""
-    alerts = _timed_alerts(spark, tables_dir)
+    alerts = _timed_alerts(spark, tables_dir, (*MESSAGE_ID, "server_id", "location", "alarm_count", "ts_raw"))
     return alerts.select(*MESSAGE_ID, "server_id", "location", "alarm_count", "event_time",
                          utc_date(F.col("event_time")).alias("event_day"))
 
