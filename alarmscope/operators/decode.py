@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from alarmscope.functions import wire
+from alarmscope.functions import codec, wire
 from alarmscope.functions.stamps import event_time
 
 MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
@@ -164,6 +164,27 @@ def extract_fields(payloads: DataFrame) -> DataFrame:
     )
 
 
+def recovered_payloads(payloads: DataFrame) -> DataFrame:
+    """Quarantined messages that were CSV-quoted in transit, unwrapped and decoded.
+
+    Takes messages rejected as ``malformed_json`` with a text, undoes the
+    CSV quoting and keeps those whose unwrapped text decodes as a normal
+    alert; the result can be appended to the feed and removed from the
+    quarantine by identity.
+    """
+    malformed = (
+        message_outcomes(payloads, ["payload"])
+        .where((F.col("outcome") == wire.MALFORMED_JSON) & F.col("payload").isNotNull())
+        .select(*MESSAGE_ID, codec.unquote_csv(F.col("payload")).alias("repaired"))
+    )
+    return (
+        parse_payload(malformed, F.col("repaired"))
+        .where(F.col("outcome") == wire.ACCEPTED)
+        .select(*MESSAGE_ID, "repaired", F.col("f_timestamp").alias("ts_raw"),
+                F.col("f_serverId").alias("server_id"), F.col("f_location").alias("location"), "alarm_count")
+    )
+
+
 def with_event_time(alerts: DataFrame) -> DataFrame:
     """Add ``event_time`` derived from the payload timestamp text ``ts_raw``."""
     return alerts.withColumn("event_time", event_time(F.col("ts_raw")))

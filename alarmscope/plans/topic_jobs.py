@@ -15,6 +15,7 @@ from alarmscope.functions import wire
 from alarmscope.functions.stamps import utc_date
 from alarmscope.operators import audits, decode, feeds, rising, timers
 from alarmscope.operators.decode import MESSAGE_ID
+from alarmscope.sources import sinks
 from alarmscope.sources.tables import read_table
 
 REPLAY_START = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
@@ -76,6 +77,11 @@ def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.extract_fields(_payloads(spark, tables_dir))
 
 
+def recovered_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined CSV-quoted messages that decode once unwrapped."""
+    return decode.recovered_payloads(_payloads(spark, tables_dir))
+
+
 def fail_fast_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict decoding: the job fails on the first rejected message."""
     return decode.strict_decode_alerts(_payloads(spark, tables_dir))
@@ -304,6 +310,18 @@ def alerts_by_event_day(spark: SparkSession, tables_dir: str) -> DataFrame:
                          utc_date(F.col("event_time")).alias("event_day"))
 
 
+def store_alerts_by_event_day(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Write :func:`alerts_by_event_day` partitioned by event day and read it back."""
+    sinks.write_by_day(alerts_by_event_day(spark, tables_dir), path, "event_day")
+    return spark.read.parquet(path)
+
+
+def store_distinct_messages(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Write the compacted topic copy (a rerun gives the same table) and read it back."""
+    sinks.write_table(distinct_messages(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
 # DuckDB statements of the jobs that need no JSON decoding, over views
 # ``payloads`` and ``consumer_offsets``.  Copies of a message are identical
 # rows, so SELECT DISTINCT keeps one row per message.

@@ -462,6 +462,18 @@ def decode_alerts(d):
             for m in accepted(d)}
 
 
+def recovered_payloads(d):
+    out = set()
+    for m in messages(d):
+        if m["outcome"] != "malformed_json" or m["payload"] is None:
+            continue
+        text = unquote(m["payload"])
+        outcome, fields, count = P.classify(text)
+        if outcome == "accepted":
+            out.add((*ident(m), text, fields["timestamp"], fields["serverId"], fields["location"], count))
+    return out
+
+
 def arrival_timers_cancel_same(d):
     return set()
 
