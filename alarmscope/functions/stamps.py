@@ -71,7 +71,8 @@ def event_time(ts_raw: Column) -> Column:
         & seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
     )
     day = F.try_to_date(ts_raw, "yyyy-MM-dd")
-    is_date = ts_raw.rlike(DATE_TEXT_PATTERN) & day.isNotNull()
+    # The parser accepts year 0000, which is no calendar year: require 1 or later.
+    is_date = ts_raw.rlike(DATE_TEXT_PATTERN) & day.isNotNull() & (F.year(day) >= 1)
     return (
         F.when(is_epoch, F.timestamp_seconds(seconds))
         .when(is_date, F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400))
