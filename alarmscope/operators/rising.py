@@ -51,16 +51,17 @@ def rising_alarm_episodes(alerts: DataFrame, rises: int = DEFAULT_RISES,
     """One row per uninterrupted run of rises that reached ``rises``.
 
     Only alert rows are grouped: a run's last message is always an alert,
-    and the run's first message is carried in ``run_start``.
+    and the run's first message is carried in ``run_start``.  Counts rise
+    strictly along a run, so its last message holds the largest count and
+    the latest time: plain ``max`` aggregates, combined map-side.
     """
     hits = with_rises(alerts, slice_seconds).where(F.col("rise_count") >= F.lit(int(rises)))
-    order = F.struct("kafka_ts", "kafka_partition", "kafka_offset", "topic")
     return (
         hits.groupBy("server_id", "run_start")
         .agg(
             F.max("rise_count").alias("_last_rise"),
             F.max("kafka_ts").alias("last_ts"),
-            F.max_by("alarm_count", order).alias("last_count"),
+            F.max("alarm_count").alias("last_count"),
         )
         .select(
             "server_id",

@@ -28,8 +28,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Width of a time slice.  Each (server, slice) group is one window task,
-# so the width bounds the rows a task holds for the busiest server.
-DEFAULT_SLICE_SECONDS = 3_600
+# so the width bounds the rows a task holds for the busiest server: five
+# minutes keeps a server sending a million messages a second under about
+# 3e8 rows per task, while a quiet server has one slice per message either
+# way.  Results never depend on it.
+DEFAULT_SLICE_SECONDS = 300
 
 _UNBOUNDED = Window.unboundedPreceding
 _CURRENT = Window.currentRow
