@@ -191,7 +191,7 @@ def with_event_time(alerts: DataFrame) -> DataFrame:
 
 
 def strict_decode_alerts(payloads: DataFrame) -> DataFrame:
-    """Decode as the original job does: any rejected message fails the job.
+    """Strict decoding: any rejected message fails the whole job.
 
     The check runs inside the same pass that decodes, so a clean input is
     read once; the first rejected message a task meets raises an error

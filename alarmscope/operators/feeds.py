@@ -1,4 +1,4 @@
-"""The two alarm-count feeds of the original jobs and their replay variants.
+"""The two alarm-count feeds (Job 1 and Job 2) and their replay variants.
 
 Job 1 emits every accepted message's alarm count; Job 2 emits the same
 count as canonical decimal text.  Both are stateless projections of the

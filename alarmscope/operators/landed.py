@@ -71,7 +71,9 @@ def landed_file_duplicates(lines: DataFrame) -> DataFrame:
         .select("file_path", "original", "lines")
     )
     copy_lines = lines.join(candidates.select("file_path", "original"), "file_path", "inner")
-    orig_lines = lines.select(F.col("file_path").alias("original"), "line_no", F.col("line").alias("_orig_line"))
+    originals = candidates.select(F.col("original").alias("file_path")).distinct()
+    orig_lines = lines.join(originals, "file_path", "left_semi").select(
+        F.col("file_path").alias("original"), "line_no", F.col("line").alias("_orig_line"))
     matched = (
         copy_lines.join(orig_lines, ["original", "line_no"], "inner")
         .where(F.col("line") == F.col("_orig_line"))

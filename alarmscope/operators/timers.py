@@ -1,4 +1,4 @@
-"""Per-server timers of the original jobs, in batch form.
+"""Per-server timers of the two consumer jobs, in batch form.
 
 Job 1 sets a processing-time timer one second after each arrival; Job 2
 sets an event-time timer three seconds after each payload time.  In a
@@ -21,8 +21,8 @@ ARRIVAL_DELAY_MS = 1_000
 EVENT_DELAY_MS = 3_000
 ONE_DAY_MS = 86_400_000
 
-# The notification text the original job prints when a timer fires
-# ("timer fired", as spelled in the original), appended to the instant.
+# Notification text appended to a fired timer's instant; the characters
+# read "timer fired" and are kept exactly as consumers of the feed expect.
 TIMER_FIRED_SUFFIX = "定时器出发"
 
 

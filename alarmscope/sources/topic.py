@@ -7,6 +7,7 @@ Both paths give the columns of the landed topic copy (``topic``,
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ def read_topic(
 ) -> DataFrame:
     """Read a Kafka topic (needs the spark-sql-kafka connector on the classpath).
 
-    ``starting_offsets`` is ``latest`` (the original jobs' offset reset),
+    ``starting_offsets`` is ``latest`` (the consumer group's offset reset),
     ``earliest`` or a JSON map of per-partition offsets, for example from
     :func:`committed_offsets_json`.  Extra ``options`` pass through, e.g.
     ``startingTimestamp`` to replay from an instant.
@@ -61,8 +62,8 @@ def committed_offsets_json(offsets: DataFrame, topic: str = TOPIC, partitions: l
 
     The table holds one row per committed partition, so it is small by
     construction and is collected.  Partitions listed in ``partitions``
-    without a commit start at the latest offset (``-1``), the original
-    consumer's offset reset.
+    without a commit start at the latest offset (``-1``), the consumer
+    group's offset reset.
     """
     rows = offsets.where(F.col("topic") == topic).select("kafka_partition", "next_offset").distinct().collect()
     start = {str(p): -1 for p in (partitions or [])}
@@ -70,6 +71,13 @@ def committed_offsets_json(offsets: DataFrame, topic: str = TOPIC, partitions: l
     return json.dumps({topic: start})
 
 
+def replay_options(start: dt.datetime) -> dict[str, str]:
+    """Kafka options that start every partition at its first offset at or
+    after ``start`` (the broker looks the offsets up by timestamp)."""
+    millis = int(start.timestamp() * 1000)
+    return {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
+
+
 def read_payload_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A stream over Parquet files of topic rows dropped into ``folder``.
 
