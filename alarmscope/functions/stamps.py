@@ -77,3 +77,17 @@ def event_time(ts_raw: Column) -> Column:
         F.when(is_epoch, F.timestamp_seconds(seconds))
         .when(is_date, F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400))
     )
+
+
+def stamp(clock: Column | None = None, style: str = "epoch") -> Column:
+    """The producer's time stamp of ``clock`` (default: the query's current time).
+
+    ``style="epoch"`` gives epoch-seconds text, ``style="date"`` yyyy-MM-dd
+    text of the UTC date.
+    """
+    clock = F.current_timestamp() if clock is None else clock
+    if style == "epoch":
+        return epoch_text(clock)
+    if style == "date":
+        return date_text(clock)
+    raise ValueError("style must be 'epoch' or 'date'")

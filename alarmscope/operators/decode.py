@@ -132,8 +132,17 @@ def accepted_messages(payloads: DataFrame, columns: Sequence[str] = ALERT_COLUMN
     )
 
 
-def decode_alerts(payloads: DataFrame) -> DataFrame:
-    """Typed alerts: one row per distinct message that passes validation."""
+def decode_alerts(payloads: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed alerts: one row per distinct message that passes validation.
+
+    ``on_error="drop"`` leaves rejected messages to :func:`rejected_payloads`;
+    ``on_error="fail"`` makes the job fail on the first one instead
+    (:func:`strict_decode_alerts`).
+    """
+    if on_error == "fail":
+        return strict_decode_alerts(payloads)
+    if on_error != "drop":
+        raise ValueError("on_error must be 'drop' or 'fail'")
     return accepted_messages(payloads, ALERT_COLUMNS)
 
 

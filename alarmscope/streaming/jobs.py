@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from alarmscope.functions import wire
 from alarmscope.functions.stamps import epoch_millis
-from alarmscope.operators import decode, feeds, timers
+from alarmscope.operators import decode, feeds, landed, timers
 from alarmscope.operators.decode import MESSAGE_ID
 from alarmscope.streaming import processors
 
@@ -287,6 +287,23 @@ def arrival_timers(payloads: DataFrame, out_path: str, checkpoint: str,
     )
 
 
+def ingest_landed(lines: DataFrame, alerts_path: str, quarantine_path: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """File ingestion as a stream over landed text files.
+
+    ``lines`` is :func:`alarmscope.sources.landed.read_landed_files` with
+    ``streaming=True``; the file source records processed files in the
+    checkpoint, so a restart skips them.  Typed alerts and rejected lines
+    are written per micro-batch, keyed by batch id.
+    """
+    outputs = {
+        "alerts": (alerts_path, landed.ingest_landed_lines),
+        "quarantine": (quarantine_path, landed.landed_line_rejects),
+    }
+    writer = lines.writeStream.foreachBatch(_batch_writer(outputs)).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def console_echo(payloads: DataFrame, num_rows: int = 20) -> list[StreamingQuery]:
     """Debug taps: decoded alarm counts and raw payload lines on the console."""
     counts = decoded_stream(payloads).where(F.col("outcome") == wire.ACCEPTED).select("server_id", "alarm_count")
