@@ -90,10 +90,18 @@ def canonical_server_id(raw: Column) -> Column:
     return F.when(trimmed.rlike("^[0-9]+\\z"), F.when(unpadded == "", F.lit("0")).otherwise(unpadded)).otherwise(trimmed)
 
 
-@F.pandas_udf(T.StringType())
-def nfkc_text(values: pd.Series) -> pd.Series:
-    """Unicode NFKC form of each text (applied to distinct values only)."""
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+def nfkc_text(column: Column) -> Column:
+    """Unicode NFKC form of each text, as an Arrow-batched pandas UDF.
+
+    Spark has no built-in Unicode normalisation; callers apply this to the
+    distinct values of a column only.  The function is built here rather
+    than at module level so that it is shipped to the Python workers by
+    value and does not require this package on the executors.
+    """
+    def normalize(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+
+    return F.pandas_udf(normalize, T.StringType())(column)
 
 
 def _variants(counts: DataFrame, raw: str, canonical: Column) -> DataFrame:
