@@ -172,6 +172,43 @@ def latest_deadlines(payloads: DataFrame, table_path: str, checkpoint: str,
     )
 
 
+STATUS_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset", "topic")
+
+
+def current_status(payloads: DataFrame, table_path: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Each server's most recent decoded reading, kept current as messages arrive.
+
+    A streaming aggregate in update mode keeps, per server, the reading with
+    the largest ``(kafka_ts, kafka_partition, kafka_offset)`` and the running
+    message count, and emits the servers that changed; the change log is
+    folded by :func:`read_current_status`, where an older message never
+    replaces a newer one.
+    """
+    keyed = decoded_stream(payloads).where(
+        (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull())
+    order = F.struct(*STATUS_ORDER)
+    status = keyed.groupBy("server_id").agg(
+        F.max_by(F.struct("kafka_ts", "ts_raw", "location", "alarm_count"), order).alias("last"),
+        F.max(order).alias("last_order"),
+        F.count(F.lit(1)).alias("messages"),
+    )
+    return (
+        status.writeStream.outputMode("update")
+        .foreachBatch(changelog_writer(table_path, ["server_id", "last", "last_order", "messages"]))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
+def read_current_status(spark: SparkSession, table_path: str) -> DataFrame:
+    """Fold the status change log into one row per server (newest reading wins)."""
+    newest = F.max(F.struct("last_order", "messages", "last")).alias("_newest")
+    return spark.read.parquet(table_path).groupBy("server_id").agg(newest).select(
+        "server_id", "_newest.last.kafka_ts", "_newest.last.ts_raw", "_newest.last.location",
+        "_newest.last.alarm_count", "_newest.messages")
+
+
 def event_timers(payloads: DataFrame, out_path: str, checkpoint: str,
                  delay_ms: int = timers.EVENT_DELAY_MS, lateness: str = "0 seconds",
                  trigger: dict | None = None) -> StreamingQuery:
