@@ -121,6 +121,14 @@ def with_rise_counts(
         .withColumn("_lr", F.col("_rn") - F.col("_lastbreak"))
     )
 
+    # Within a slice, _lastbreak is the position of the last row that did not
+    # rise over its predecessor (a slice's first row always counts as one),
+    # so _rn - _lastbreak is the run length as seen inside the slice.  A
+    # slice whose rows all rise ("full") and whose first row rises over the
+    # previous slice's last value ("connects") continues that slice's run.
+    # _grp numbers the chains of such slices; _g_last is the true run length
+    # at the end of each slice: the chain head's own length plus the rows of
+    # every continuing slice after it.
     ws = Window.partitionBy(key).orderBy("_slice")
     ws_run = ws.rowsBetween(_UNBOUNDED, _CURRENT)
     summary = (
