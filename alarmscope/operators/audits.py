@@ -286,3 +286,26 @@ def current_server_status(alerts: DataFrame) -> DataFrame:
         .agg(last.alias("_last"), F.count(F.lit(1)).alias("messages"))
         .select("server_id", "_last.kafka_ts", "_last.ts_raw", "_last.location", "_last.alarm_count", "messages")
     )
+
+
+def partition_skew_report(alerts: DataFrame) -> DataFrame:
+    """Per partition and UTC arrival day: messages, the busiest server and its share.
+
+    Shows how much one hot key dominates a partition, which is what decides
+    whether per-server work needs salting.  Counts are combined map-side;
+    the ranking window runs over one row per (partition, day, server).
+    """
+    per_server = (
+        alerts.where(F.col("server_id").isNotNull())
+        .groupBy("kafka_partition", utc_date(F.col("kafka_ts")).alias("day"), "server_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    group = Window.partitionBy("kafka_partition", "day")
+    ranked = group.orderBy(F.col("_n").desc(), F.col("server_id").asc())
+    return (
+        per_server.withColumn("messages", F.sum("_n").over(group))
+        .withColumn("_rank", F.row_number().over(ranked))
+        .where(F.col("_rank") == 1)
+        .select("kafka_partition", "day", "messages", F.col("server_id").alias("top_server"),
+                F.col("_n").alias("top_messages"), (F.col("_n") / F.col("messages")).alias("top_share"))
+    )

@@ -158,6 +158,29 @@ def silent_servers(alerts: DataFrame, delay_ms: int = ARRIVAL_DELAY_MS,
     return nxt.where(survives & (deadline <= as_of)).select("server_id", deadline.alias("fire_ms"))
 
 
+def silence_episodes(alerts: DataFrame, delay_ms: int = 3_600_000,
+                     slice_ms: int = sequences.DEFAULT_SLICE_SECONDS * 1000) -> DataFrame:
+    """Stretches in which a server sent nothing for longer than ``delay_ms``.
+
+    One row per gap between a server's consecutive distinct arrival
+    instants that exceeds the delay (``silent_until`` is the next
+    arrival), plus one open row when the server's last arrival lies more
+    than the delay before the end of the log (``silent_until`` NULL,
+    ``silent_ms`` measured to the last arrival of any server).
+    """
+    arrivals = _keyed(alerts).select("server_id", arrival_ms(F.col("kafka_ts")).alias("arrival_ms"))
+    as_of = sequences.largest_in_slices(arrivals, "server_id", "arrival_ms", slice_ms)
+    nxt = sequences.with_next_value(arrivals, "server_id", "arrival_ms", slice_ms)
+    end = F.coalesce(F.col("next_value"), as_of)
+    gap = end - F.col("arrival_ms")
+    return nxt.where(gap > F.lit(int(delay_ms))).select(
+        "server_id",
+        F.timestamp_millis(F.col("arrival_ms")).alias("silent_from"),
+        F.timestamp_millis(F.col("next_value")).alias("silent_until"),
+        gap.alias("silent_ms"),
+    )
+
+
 def timer_messages(firings: DataFrame) -> DataFrame:
     """The notification text for each fired timer: its instant + the suffix."""
     return firings.select(

@@ -159,6 +159,11 @@ def silent_servers_one_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timers.silent_servers(_rows(spark, tables_dir, ("server_id", "kafka_ts")), timers.ONE_DAY_MS)
 
 
+def server_silence_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stretch of more than an hour in which a server sent nothing."""
+    return timers.silence_episodes(_rows(spark, tables_dir, ("server_id", "kafka_ts")))
+
+
 def upsert_deadline_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved deadline state merged with the newest deadlines."""
     return timers.upsert_deadlines(
@@ -209,6 +214,11 @@ def current_server_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.current_server_status(_alerts(spark, tables_dir, (*SEQUENCE, "ts_raw", "location")))
 
 
+def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition and day, the busiest server's share of the messages."""
+    return audits.partition_skew_report(_alerts(spark, tables_dir, ("server_id", "kafka_ts")))
+
+
 def server_alarm_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-server alarm profile over the whole log."""
     return audits.server_alarm_stats(_alerts(spark, tables_dir, SEQUENCE))

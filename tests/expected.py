@@ -152,6 +152,33 @@ def silent_servers(d, delay=1000):
     return out
 
 
+def server_silence_episodes(d, delay=3_600_000):
+    by = per_server(d)
+    as_of = max(arrival_ms(m["kafka_ts"]) for seq in by.values() for m in seq)
+    out = set()
+    for s_id, seq in by.items():
+        instants = sorted({arrival_ms(m["kafka_ts"]) for m in seq})
+        for i, a in enumerate(instants):
+            nxt = instants[i + 1] if i + 1 < len(instants) else None
+            end = nxt if nxt is not None else as_of
+            if end - a > delay:
+                to_ts = lambda ms: dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+                out.add((s_id, to_ts(a), None if nxt is None else to_ts(nxt), end - a))
+    return out
+
+
+def partition_skew_report(d):
+    counts = defaultdict(Counter)
+    for m in keyed(d):
+        counts[(m["kafka_partition"], utc_day(m["kafka_ts"]))][f(m, "serverId")] += 1
+    out = set()
+    for (p, day), c in counts.items():
+        total = sum(c.values())
+        top, n = sorted(c.items(), key=lambda kv: (-kv[1], [ord(ch) for ch in kv[0]]))[0]
+        out.add((p, day, total, top, n, round(n / total, 6)))
+    return out
+
+
 def upsert_deadline_state(d):
     stored = {r["server_id"]: r["deadline_ms"] for r in pq.read_table(f"{d}/deadline_state.parquet").to_pylist()}
     new = dict(latest_deadlines(d))
