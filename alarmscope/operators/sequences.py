@@ -57,14 +57,16 @@ def _order(ts: str, tiebreak: Sequence[str]) -> list[Column]:
 def _sliced(df: DataFrame, key: str, slice_col: Column, distinct_rows: bool) -> DataFrame:
     """Add ``_slice`` and cluster rows by ``(key, _slice)``.
 
-    With ``distinct_rows`` the input may hold identical copies of a row;
-    they are dropped after the clustering shuffle, so deduplication and
-    the slice windows share one exchange instead of two.
+    With ``distinct_rows`` the input may hold identical copies of a row.
+    They are dropped by an aggregate that combines map-side before its own
+    shuffle, so even a message repeated across a third of the input
+    reaches the slice windows as one row; deduplicating inside the slice
+    shuffle instead would send every copy to one task.
     """
     sliced = df.withColumn("_slice", slice_col)
-    if not distinct_rows:
-        return sliced
-    return sliced.repartition(key, "_slice").dropDuplicates()
+    if distinct_rows:
+        sliced = sliced.dropDuplicates()
+    return sliced.repartition(key, "_slice")
 
 
 def _join_back(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
