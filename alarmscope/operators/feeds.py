@@ -52,3 +52,22 @@ def from_committed_offsets(payloads: DataFrame, offsets: DataFrame) -> DataFrame
         .where(F.col("kafka_offset") >= F.col("next_offset"))
         .drop("next_offset")
     )
+
+
+def advance_offsets(offsets: DataFrame, processed: DataFrame, committed_at: dt.datetime | None = None) -> DataFrame:
+    """The consumer group's positions after a run: for each partition, one past
+    the largest offset processed, never moving a commit backwards.
+
+    ``processed`` holds the messages the run wrote (accepted or
+    quarantined); partitions it did not touch keep their old commit.
+    """
+    stamp = F.current_timestamp() if committed_at is None else F.lit(committed_at)
+    reached = processed.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("_reached"))
+    old = offsets.select("topic", "kafka_partition", "next_offset", "committed_at").dropDuplicates()
+    merged = old.join(reached, ["topic", "kafka_partition"], "full_outer")
+    moved = F.col("_reached").isNotNull() & (F.col("next_offset").isNull() | (F.col("_reached") > F.col("next_offset")))
+    return merged.select(
+        "topic", "kafka_partition",
+        F.when(moved, F.col("_reached")).otherwise(F.col("next_offset")).alias("next_offset"),
+        F.when(moved, stamp).otherwise(F.col("committed_at")).alias("committed_at"),
+    )
