@@ -1,4 +1,7 @@
-"""Write small topic frames as an ordered sequence of Parquet files."""
+"""Write small topic frames as an ordered sequence of Parquet files.
+
+The payloads built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ from alarmscope.functions import codec, stamps, wire
 from alarmscope.operators import decode
 from tests import plain_decoder as P
 
+# A message in the wire format, made up for the test.
 SAMPLE = ('{"timestamp":"2021-08-06","serverId":"5","cpuCore":"6","memlast":"82",'
           '"disklast":"2450","location":"印度","alarmCount":"4"}')
 
