@@ -40,8 +40,7 @@ def parse_payload(df: DataFrame, text: Column) -> DataFrame:
         .withColumn("_arr", wire.wrapped_array(F.col("payload")))
         .select(
             *[F.col(c) for c in df.columns], "payload",
-            F.inline(F.array(F.struct(
-                wire.single_object_of(F.col("_arr"), F.col("payload")).alias("_fields")))),
+            F.explode(F.array(wire.single_object_of(F.col("_arr"), F.col("payload")))).alias("_fields"),
         )
     )
     fields = F.col("_fields")
