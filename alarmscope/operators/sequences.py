@@ -38,9 +38,13 @@ _UNBOUNDED = Window.unboundedPreceding
 _CURRENT = Window.currentRow
 
 
-def time_slice(ts: Column, slice_seconds: int) -> Column:
-    """Index of the fixed-width UTC time slice holding ``ts``."""
-    unit = int(slice_seconds) * 1_000_000
+def time_slice(ts: Column, slice_seconds: float) -> Column:
+    """Index of the fixed-width UTC time slice holding ``ts``.
+
+    Widths below a second are allowed (down to a microsecond) for bursts in
+    which one server sends a large share of all messages within minutes.
+    """
+    unit = max(1, int(round(slice_seconds * 1_000_000)))
     micros = F.unix_micros(ts)
     return ((micros - F.pmod(micros, F.lit(unit))) / F.lit(unit)).cast("bigint")
 
