@@ -361,9 +361,13 @@ def run_until_idle(query: StreamingQuery, timeout_s: float = 600.0) -> None:
         raise query.exception()
 
 
-def run_for(query: StreamingQuery, seconds: float) -> None:
-    """Let a continuous query run for ``seconds`` and stop it."""
+def run_for(query: StreamingQuery, seconds: float, settle_s: float = 10.0) -> None:
+    """Let a continuous query run for ``seconds``, then stop it between two
+    micro-batches (waiting up to ``settle_s`` for the running one to end)."""
     deadline = time.monotonic() + seconds
     while time.monotonic() < deadline and query.isActive:
         time.sleep(0.5)
+    settle = time.monotonic() + settle_s
+    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < settle:
+        time.sleep(0.1)
     query.stop()
