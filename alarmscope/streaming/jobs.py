@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from alarmscope.functions import wire
 from alarmscope.functions.stamps import epoch_millis
 from alarmscope.operators import decode, feeds, landed, timers
+from alarmscope.operators import readings as readings_ops
 from alarmscope.operators.decode import MESSAGE_ID
 from alarmscope.streaming import processors
 
@@ -341,6 +342,20 @@ def ingest_landed(lines: DataFrame, alerts_path: str, quarantine_path: str, chec
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def publish_readings(readings: DataFrame, folder: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Producer job as a stream: each new reading's wire JSON as a line of
+    text files in ``folder`` (Spark's file sink commits each micro-batch
+    exactly once).  To publish to Kafka instead, pass
+    :func:`alarmscope.operators.readings.publish_json` of the stream to
+    :func:`alarmscope.sources.sinks.write_topic` with a checkpoint."""
+    lines = readings.select(readings_ops.wire_json(readings).alias("value"))
+    return (
+        lines.writeStream.format("text").option("path", folder).option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
 def console_echo(payloads: DataFrame, num_rows: int = 20) -> list[StreamingQuery]:
     """Debug taps: decoded alarm counts and raw payload lines on the console."""
     counts = decoded_stream(payloads).where(F.col("outcome") == wire.ACCEPTED).select("server_id", "alarm_count")
