@@ -356,6 +356,25 @@ def publish_readings(readings: DataFrame, folder: str, checkpoint: str,
     )
 
 
+def active_servers_hourly(payloads: DataFrame, out_path: str, checkpoint: str, lg_config_k: int = 14,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Approximate distinct reporting servers per hour, continuously.
+
+    Each hour's state is one mergeable HLL sketch, so the state stays a few
+    kilobytes per open hour whatever the traffic; an hour is written once
+    the broker-time watermark (the copy horizon) has passed its end.
+    """
+    keyed = decoded_stream(payloads).where(
+        (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull())
+    hourly = keyed.groupBy(F.window("kafka_ts", "1 hour")).agg(
+        F.hll_sketch_agg("server_id", lg_config_k).alias("_sketch"))
+    out = hourly.select(F.col("window.start").alias("hour"), F.hll_sketch_estimate("_sketch").alias("servers"))
+    return (
+        out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
 def console_echo(payloads: DataFrame, num_rows: int = 20) -> list[StreamingQuery]:
     """Debug taps: decoded alarm counts and raw payload lines on the console."""
     counts = decoded_stream(payloads).where(F.col("outcome") == wire.ACCEPTED).select("server_id", "alarm_count")
