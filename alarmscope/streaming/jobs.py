@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alarmscope.functions import wire
-from alarmscope.functions.stamps import epoch_millis
+from alarmscope.functions.stamps import epoch_millis, utc_date
 from alarmscope.operators import decode, feeds, landed, timers
 from alarmscope.operators import readings as readings_ops
 from alarmscope.operators.decode import MESSAGE_ID
@@ -375,6 +375,23 @@ def active_servers_hourly(payloads: DataFrame, out_path: str, checkpoint: str, l
     )
 
 
+def land_topic(payloads: DataFrame, folder: str, checkpoint: str,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Land the raw topic as Parquet, partitioned by UTC arrival day.
+
+    This is the job that produces a landed topic copy like the ``payloads``
+    table: every message with its broker metadata, bytes unchanged.  The
+    file sink commits each micro-batch once, so a restart neither loses nor
+    repeats a message.
+    """
+    landed = payloads.withColumn("arrival_day", utc_date(F.col("kafka_ts")))
+    return (
+        landed.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+        .partitionBy("arrival_day").outputMode("append")
+        .trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
 def console_echo(payloads: DataFrame, num_rows: int = 20) -> list[StreamingQuery]:
     """Debug taps: decoded alarm counts and raw payload lines on the console."""
     counts = decoded_stream(payloads).where(F.col("outcome") == wire.ACCEPTED).select("server_id", "alarm_count")
