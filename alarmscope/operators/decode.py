@@ -4,9 +4,10 @@ A message is identified by ``(topic, kafka_partition, kafka_offset)``; a
 landed copy of the topic can hold the same message several times, and all
 operators here count it once.  Deduplication happens *after* decoding,
 on the few narrow columns a job needs, so the shuffle never carries the
-raw payload bytes unless the job asks for them.  Filtering on the outcome
-happens after that shuffle too, which keeps the JSON parse to one
-evaluation per row (a filter pushed below the parse would repeat it).
+raw payload bytes unless the job asks for them.  The JSON parse is
+evaluated once per row: its fields leave the parsing projection through a
+one-element generator, below which Catalyst cannot push (and so copy) a
+filter on the outcome.
 """
 
 from __future__ import annotations
