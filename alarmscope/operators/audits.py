@@ -75,8 +75,13 @@ def field_names(objects: DataFrame, text: Column) -> DataFrame:
 
 
 def extra_field_report(object_messages: DataFrame) -> DataFrame:
-    """How many messages carry each top-level field name; ``wire`` marks the seven wire fields."""
-    names = field_names(object_messages, F.col("payload"))
+    """How many messages carry each top-level field name; ``wire`` marks the seven wire fields.
+
+    ``object_messages`` may hold copies of a message: names are paired with
+    the message identity and deduplicated as narrow pairs, so the payload
+    text itself is never shuffled.
+    """
+    names = field_names(object_messages, F.col("payload")).dropDuplicates()
     return (
         names.groupBy("field_name").agg(F.count(F.lit(1)).alias("messages"))
         .select("field_name", "messages", F.col("field_name").isin(*wire.WIRE_NAMES).alias("wire"))

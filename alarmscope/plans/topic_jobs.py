@@ -289,8 +289,11 @@ def oversized_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extra_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level field names in the payloads and how often they appear."""
-    objects = decode.message_outcomes(_payloads(spark, tables_dir), ["payload"]).where(
-        F.col("outcome") != wire.MALFORMED_JSON)
+    objects = (
+        decode.classify_messages(_payloads(spark, tables_dir))
+        .where(F.col("outcome") != wire.MALFORMED_JSON)
+        .select(*MESSAGE_ID, "payload")
+    )
     return audits.extra_field_report(objects)
 
 
