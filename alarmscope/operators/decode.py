@@ -123,13 +123,12 @@ def accepted_rows(payloads: DataFrame, columns: Sequence[str] = ALERT_COLUMNS) -
 
 
 def accepted_messages(payloads: DataFrame, columns: Sequence[str] = ALERT_COLUMNS) -> DataFrame:
-    """Distinct accepted messages with the requested decoded columns."""
-    wanted = list(dict.fromkeys([*MESSAGE_ID, *columns]))
-    return (
-        message_outcomes(payloads, wanted)
-        .where(F.col("outcome") == wire.ACCEPTED)
-        .select(*wanted)
-    )
+    """Distinct accepted messages with the requested decoded columns.
+
+    Copies of a message share its outcome, so rejected rows are dropped
+    before the deduplication shuffle.
+    """
+    return distinct_by_message(accepted_rows(payloads, columns))
 
 
 def decode_alerts(payloads: DataFrame, on_error: str = "drop") -> DataFrame:
@@ -147,30 +146,26 @@ def decode_alerts(payloads: DataFrame, on_error: str = "drop") -> DataFrame:
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
-    """The quarantine: one row per distinct rejected message, with reason and text."""
-    return (
-        message_outcomes(payloads, ["payload"])
-        .where(F.col("outcome") != wire.ACCEPTED)
-        .select(*MESSAGE_ID, F.col("outcome").alias("reason"), "payload")
-    )
+    """The quarantine: one row per distinct rejected message, with reason and text.
+
+    Only rejected rows, a few per cent of the topic, reach the
+    deduplication shuffle with their payload text.
+    """
+    rejected = classify_messages(payloads).where(F.col("outcome") != wire.ACCEPTED)
+    return distinct_by_message(rejected.select(*MESSAGE_ID, F.col("outcome").alias("reason"), "payload"))
 
 
 def extract_fields(payloads: DataFrame) -> DataFrame:
     """The seven wire fields of every message that is one JSON object, as raw text."""
-    cols = ["ts_raw", "server_id", "cpu_core_text", "mem_free_text", "disk_free_text",
-            "location", "alarm_count_text"]
-    return (
-        message_outcomes(payloads, cols)
-        .where(F.col("outcome") != wire.MALFORMED_JSON)
-        .select(
-            *MESSAGE_ID, "ts_raw", "server_id",
-            F.col("cpu_core_text").alias("cpu_core"),
-            F.col("mem_free_text").alias("mem_free"),
-            F.col("disk_free_text").alias("disk_free"),
-            "location",
-            F.col("alarm_count_text").alias("alarm_count"),
-        )
-    )
+    objects = classify_messages(payloads).where(F.col("outcome") != wire.MALFORMED_JSON)
+    return distinct_by_message(objects.select(
+        *MESSAGE_ID, "ts_raw", "server_id",
+        F.col("cpu_core_text").alias("cpu_core"),
+        F.col("mem_free_text").alias("mem_free"),
+        F.col("disk_free_text").alias("disk_free"),
+        "location",
+        F.col("alarm_count_text").alias("alarm_count"),
+    ))
 
 
 def recovered_payloads(payloads: DataFrame) -> DataFrame:
@@ -181,8 +176,8 @@ def recovered_payloads(payloads: DataFrame) -> DataFrame:
     alert; the result can be appended to the feed and removed from the
     quarantine by identity.
     """
-    malformed = (
-        message_outcomes(payloads, ["payload"])
+    malformed = distinct_by_message(
+        classify_messages(payloads)
         .where((F.col("outcome") == wire.MALFORMED_JSON) & F.col("payload").isNotNull())
         .select(*MESSAGE_ID, codec.unquote_csv(F.col("payload")).alias("repaired"))
     )
