@@ -278,7 +278,8 @@ def rekey_topic_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads delivered as more than one message."""
-    messages = decode.distinct_by_message(_payloads(spark, tables_dir).select(*MESSAGE_ID, "kafka_ts", "msg_value"))
+    payloads = _payloads(spark, tables_dir).where(F.col("msg_value").isNotNull())
+    messages = decode.distinct_by_message(payloads.select(*MESSAGE_ID, "kafka_ts", "msg_value"))
     return audits.duplicate_payloads(messages)
 
 
