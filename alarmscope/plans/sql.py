@@ -9,6 +9,8 @@ def oracle_queries() -> dict[str, str]:
     """Job name to SQL over views named after the tables."""
     return {
         "distinct_messages": topic_jobs.DISTINCT_MESSAGES_SQL,
+        "payload_text": topic_jobs.PAYLOAD_TEXT_SQL,
+        "duplicate_payload_report": topic_jobs.DUPLICATE_PAYLOAD_REPORT_SQL,
         "oversized_payloads": topic_jobs.OVERSIZED_PAYLOADS_SQL,
         "partition_hourly_rate": topic_jobs.PARTITION_HOURLY_RATE_SQL,
         "partition_lag_report": topic_jobs.PARTITION_LAG_REPORT_SQL,

@@ -370,3 +370,18 @@ FROM parts p
 LEFT JOIN c USING (topic, kafka_partition)
 LEFT JOIN e USING (topic, kafka_partition)
 """
+
+PAYLOAD_TEXT_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts,
+       try(decode(msg_key)) AS key_text,
+       try(decode(msg_value)) AS payload,
+       msg_value IS NULL OR try(decode(msg_value)) IS NOT NULL AS valid_utf8
+FROM payloads
+"""
+
+DUPLICATE_PAYLOAD_REPORT_SQL = """
+WITH m AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, msg_value
+           FROM payloads WHERE msg_value IS NOT NULL)
+SELECT try(decode(msg_value)) AS payload, count(*) AS messages, min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts
+FROM m GROUP BY msg_value HAVING count(*) >= 2
+"""
