@@ -65,15 +65,22 @@ def mixed(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(32))
 
 
+def running_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``total, down`` such that ``(total[b] - total[a]) * down[a]`` depends only on the bytes ``a:b``."""
+    up, down = _powers(1 << max(16, len(data).bit_length()))
+    with np.errstate(over="ignore"):
+        total = np.empty(len(data) + 1, np.uint64)
+        total[0] = 0
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=total[1:])
+    return total, down
+
+
 def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes, the same wherever the word stands.
 
     A running sum of byte times power makes each word one subtraction, so the
     cost is a few operations a byte and none a word.
     """
-    size = 1 << max(16, int(len(words.data)).bit_length())
-    up, down = _powers(size)
+    total, down = running_hashes(words.data)
     with np.errstate(over="ignore"):
-        total = np.concatenate([np.zeros(1, np.uint64),
-                                np.cumsum((words.data.astype(np.uint64) + np.uint64(1)) * up[: len(words.data)])])
         return mixed((total[words.end] - total[words.start]) * down[words.start])
