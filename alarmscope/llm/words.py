@@ -31,11 +31,11 @@ class Words(NamedTuple):
 
 
 def parts(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of ``texts`` of about ``max_bytes`` each, whole texts only."""
+    """Consecutive ranges of ``texts`` of about ``max_bytes`` each, whole texts only; one empty range for none."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     group = np.cumsum(sizes) // max_bytes
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
-    yield from ((int(a), int(b)) for a, b in zip(edges[:-1], edges[1:]) if b > a)
+    yield from ((int(a), int(b)) for a, b in zip(edges[:-1], edges[1:]))
 
 
 def split_words(texts: pa.Array, classes: np.ndarray = WHITESPACE) -> Words:
