@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,17 +30,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage, keep streaming checkpoints or write result tables
     put them under this folder so that any executor can read them back after
-    a failure.  The setting must be present; a job never falls back to a
-    machine-local folder.
+    a failure.  On a cluster the setting must be present; a session on a single
+    machine that names none gets a scratch folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running this job")
-    return root.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a shared folder "
+                    "(for example an object-store or HDFS path) before running this job")
+            root = tempfile.mkdtemp(prefix="alarmscope-checkpoints-")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
