@@ -241,7 +241,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id
     empty line.  Rows without an id keep all lines; rows that share an id are
     one document.
     """
-    elsewhere = index.references.join(index.repeated(), "key").where("doc_id <> first_doc")
+    repeated = saved(index.repeated())  # apart from the references, so that Spark can split a very common line's
+    elsewhere = index.references.join(repeated, "key").where("doc_id <> first_doc")
     by_doc = elsewhere.groupBy("doc_id").agg(F.collect_list("key").alias("dropped")).withColumnRenamed("doc_id", "_of")
     rest = docs.join(by_doc, F.col(id_col) == F.col("_of"), "left") \
         .withColumn("_rest", without_lines(F.col(text_col), F.col("dropped"), index.shortest))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
+from alarmscope.config import checkpoint_root
+
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of ``tables_dir`` with the schema its files carry."""
@@ -13,18 +13,6 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the shared checkpoint folder.
-
-    The copy outlives lost executors.  The folder is the session's
-    ``spark.checkpoint.dir``; only a single-machine session that names none
-    gets a scratch folder of its own.
-    """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="corpus-checkpoints-")
-        context.setCheckpointDir(folder)
+    """``df`` computed once and read back from the shared folder, so that it outlives lost executors."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint()
