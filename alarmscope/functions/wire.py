@@ -56,6 +56,23 @@ def utf8_text(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+# A bare number that the JSON reader would write anew: one with a fraction, an exponent or a minus zero.
+_ODD_NUMBER = r'[:\s]-?[0-9]+[.eE]|[:\s]-0'
+# What may stand before a bare number (texts, names, signs), then the number itself.  Matches follow
+# each other without gaps, so nothing inside a text is ever taken for a number.
+_NEXT_NUMBER = (r'\G((?:"(?:[^"\\]++|\\.)*+"|[A-Za-z_$][0-9A-Za-z_$]*+|[^"0-9A-Za-z_$\-]++)*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)(?![0-9A-Za-z_.+\-])')
+
+
+def with_quoted_numbers(text: Column) -> Column:
+    """``text`` with its bare numbers in quotes where the JSON reader would not keep them as written.
+
+    The reader turns 1.10 into 1.1 and 1e2 into 100.0 even when a field is read
+    as text.  An invalid number stays bare, so the text stays malformed.
+    """
+    return F.when(text.rlike(_ODD_NUMBER), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def wrapped_array(text: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
     """``text`` parsed as the only element of a JSON array.
 

@@ -158,22 +158,15 @@ def partition_lag_report(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     The lag counts distinct messages at or after the commit; partitions in
     either table appear, with NULLs where the other side is missing.
     """
-    commits = offsets.select("topic", "kafka_partition", "next_offset").dropDuplicates()
-    ends = messages.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("end_offset"))
-    behind = (
-        messages.select("topic", "kafka_partition", "kafka_offset")
-        .join(commits, ["topic", "kafka_partition"], "inner")
-        .groupBy("topic", "kafka_partition")
-        .agg(F.count_if(F.col("kafka_offset") >= F.col("next_offset")).alias("_behind"))
-    )
-    return (
-        ends.join(commits, ["topic", "kafka_partition"], "full_outer")
-        .join(behind, ["topic", "kafka_partition"], "left")
-        .select(
-            "topic", "kafka_partition", "next_offset", "end_offset",
-            F.when(F.col("next_offset").isNotNull(), F.coalesce(F.col("_behind"), F.lit(0))).alias("lag"),
-        )
+    partition = ["topic", "kafka_partition"]
+    commits = offsets.select(*partition, "next_offset").dropDuplicates()
+    ends = (
+        messages.select(*MESSAGE_ID).join(commits, partition, "left").groupBy(*partition)
+        .agg((F.max("kafka_offset") + 1).alias("end_offset"),
+             F.count_if(F.col("kafka_offset") >= F.col("next_offset")).alias("_behind"))
     )
+    lag = F.when(F.col("next_offset").isNotNull(), F.coalesce(F.col("_behind"), F.lit(0)))
+    return ends.join(commits, partition, "full_outer").select(*partition, "next_offset", "end_offset", lag.alias("lag"))
 
 
 def payload_error_summary(outcomes: DataFrame) -> DataFrame:
@@ -249,14 +242,15 @@ def approx_alarm_quantiles(alerts: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def event_lag_histogram(alerts_with_time: DataFrame) -> DataFrame:
     """Messages and largest lag per bucket of arrival minus event time."""
-    lag_s = F.floor((F.unix_micros(F.col("kafka_ts")) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000)).cast("bigint")
+    lag_us = F.unix_micros("kafka_ts") - F.unix_micros("event_time")
     bucket = None
     for name, low in reversed(LAG_BUCKETS):
         cond = F.col("lag_s") < 0 if low is None else F.col("lag_s") >= low
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
     return (
         alerts_with_time.where(F.col("event_time").isNotNull())
-        .withColumn("lag_s", lag_s)
+        .withColumn("_us", lag_us)
+        .withColumn("lag_s", F.expr("(_us - pmod(_us, 1000000)) div 1000000"))  # doubles would round large lags
         .groupBy(bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("messages"), F.max("lag_s").alias("max_lag_s"))
     )

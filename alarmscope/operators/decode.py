@@ -38,10 +38,11 @@ def parse_payload(df: DataFrame, text: Column) -> DataFrame:
     # it cannot push a predicate on generated columns below the generator.
     parsed = (
         df.withColumn("payload", text)
-        .withColumn("_arr", wire.wrapped_array(F.col("payload")))
+        .withColumn("_text", wire.with_quoted_numbers(F.col("payload")))
+        .withColumn("_arr", wire.wrapped_array(F.col("_text")))
         .select(
             *[F.col(c) for c in df.columns], "payload",
-            F.explode(F.array(wire.single_object_of(F.col("_arr"), F.col("payload")))).alias("_fields"),
+            F.explode(F.array(wire.single_object_of(F.col("_arr"), F.col("_text")))).alias("_fields"),
         )
     )
     fields = F.col("_fields")
@@ -54,29 +55,13 @@ def parse_payload(df: DataFrame, text: Column) -> DataFrame:
     ).drop("_fields")
 
 
-def spread_for_parse(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before the CPU-heavy JSON parse
-    when the scan yields fewer splits than there are cores.
-
-    Parquet splits at row-group borders, so a small table can arrive as a
-    handful of splits; a large one arrives as thousands and is left as it
-    is (no extra shuffle).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def classify_messages(payloads: DataFrame) -> DataFrame:
     """Every delivered row of the topic with its decoded fields and outcome.
 
     Rows are not deduplicated here; call :func:`distinct_by_message` after
     selecting the columns a job needs.
     """
-    parsed = parse_payload(spread_for_parse(payloads), wire.utf8_text(F.col("msg_value")))
+    parsed = parse_payload(payloads, wire.utf8_text(F.col("msg_value")))
     return parsed.select(
         *payloads.columns,
         "payload",
@@ -197,18 +182,12 @@ def with_event_time(alerts: DataFrame) -> DataFrame:
 def strict_decode_alerts(payloads: DataFrame) -> DataFrame:
     """Strict decoding: any rejected message fails the whole job.
 
-    The check runs inside the same pass that decodes, so a clean input is
-    read once; the first rejected message a task meets raises an error
-    naming its reason and identity, and no partial result is returned.
+    The check runs in the pass that decodes, before copies are removed; the
+    first rejected message a task meets raises an error naming its reason and
+    identity, and no partial result is returned.
     """
-    checked = message_outcomes(payloads, ALERT_COLUMNS).where(
-        F.when(
-            F.col("outcome") != wire.ACCEPTED,
-            F.raise_error(F.concat(
-                F.lit("rejected message ("), F.col("outcome"), F.lit(") at topic="),
-                F.col("topic"), F.lit(" partition="), F.col("kafka_partition").cast("string"),
-                F.lit(" offset="), F.col("kafka_offset").cast("string"),
-            )),
-        ).otherwise(F.lit(True))
-    )
-    return checked.select(*ALERT_COLUMNS)
+    place = F.concat_ws(" ", *(F.concat(F.lit(f"{name}="), F.col(c).cast("string")) for name, c in (
+        ("topic", "topic"), ("partition", "kafka_partition"), ("offset", "kafka_offset"))))
+    error = F.raise_error(F.concat(F.lit("rejected message ("), F.col("outcome"), F.lit(") at "), place))
+    checked = classify_messages(payloads).where(F.when(F.col("outcome") != wire.ACCEPTED, error).otherwise(F.lit(True)))
+    return distinct_by_message(checked.select(*ALERT_COLUMNS))

@@ -5,7 +5,7 @@ a row.  ``rise_count`` is 0 at a server's first message, then grows by one
 whenever the count is strictly above the previous message's and resets to
 0 on a tie or fall; an alert is every message with ``rise_count >= rises``.
 There is no time limit between readings.  The per-server scan runs on
-time slices (see :mod:`alarmscope.operators.sequences`), so a hot server
+slices of busy servers (see :mod:`alarmscope.operators.sequences`), so a hot server
 is spread over many tasks.
 """
 
@@ -23,7 +23,7 @@ ALERT_COLUMNS = (*MESSAGE_ID, "server_id", "kafka_ts", "alarm_count", "rise_coun
 ORDER_TIEBREAK = ("kafka_partition", "kafka_offset", "topic")
 
 
-def with_rises(alerts: DataFrame, slice_seconds: int = sequences.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def with_rises(alerts: DataFrame, rows_per_slice: int = sequences.ROWS_PER_SLICE) -> DataFrame:
     """Keyed alerts with ``prev_value``, ``rise_count`` and ``run_start``.
 
     ``alerts`` may still hold copies of a message; they are dropped inside
@@ -33,21 +33,21 @@ def with_rises(alerts: DataFrame, slice_seconds: int = sequences.DEFAULT_SLICE_S
         *MESSAGE_ID, "server_id", "kafka_ts", "alarm_count")
     return sequences.with_rise_counts(
         keyed, key="server_id", ts="kafka_ts", tiebreak=ORDER_TIEBREAK,
-        value="alarm_count", slice_seconds=slice_seconds, distinct_rows=True)
+        value="alarm_count", rows_per_slice=rows_per_slice, distinct_rows=True)
 
 
 def rising_alarm_alerts(alerts: DataFrame, rises: int = DEFAULT_RISES,
-                        slice_seconds: int = sequences.DEFAULT_SLICE_SECONDS) -> DataFrame:
+                        rows_per_slice: int = sequences.ROWS_PER_SLICE) -> DataFrame:
     """One row per message at which the server's count has risen ``rises`` times in a row."""
     return (
-        with_rises(alerts, slice_seconds)
+        with_rises(alerts, rows_per_slice)
         .where(F.col("rise_count") >= F.lit(int(rises)))
         .select(*ALERT_COLUMNS)
     )
 
 
 def rising_alarm_episodes(alerts: DataFrame, rises: int = DEFAULT_RISES,
-                          slice_seconds: int = sequences.DEFAULT_SLICE_SECONDS) -> DataFrame:
+                          rows_per_slice: int = sequences.ROWS_PER_SLICE) -> DataFrame:
     """One row per uninterrupted run of rises that reached ``rises``.
 
     Only alert rows are grouped: a run's last message is always an alert,
@@ -55,7 +55,7 @@ def rising_alarm_episodes(alerts: DataFrame, rises: int = DEFAULT_RISES,
     strictly along a run, so its last message holds the largest count and
     the latest time: plain ``max`` aggregates, combined map-side.
     """
-    hits = with_rises(alerts, slice_seconds).where(F.col("rise_count") >= F.lit(int(rises)))
+    hits = with_rises(alerts, rows_per_slice).where(F.col("rise_count") >= F.lit(int(rises)))
     return (
         hits.groupBy("server_id", "run_start")
         .agg(
@@ -77,10 +77,10 @@ def rising_alarm_episodes(alerts: DataFrame, rises: int = DEFAULT_RISES,
 
 
 def longest_rise_per_server(alerts: DataFrame, rises: int = DEFAULT_RISES,
-                            slice_seconds: int = sequences.DEFAULT_SLICE_SECONDS) -> DataFrame:
+                            rows_per_slice: int = sequences.ROWS_PER_SLICE) -> DataFrame:
     """Per server: messages, the longest run of rises, and how many alerts it raised."""
     return (
-        with_rises(alerts, slice_seconds)
+        with_rises(alerts, rows_per_slice)
         .groupBy("server_id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -98,10 +98,10 @@ def alerts_per_server_day(rising: DataFrame) -> DataFrame:
     )
 
 
-def alarm_transitions(alerts: DataFrame, slice_seconds: int = sequences.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def alarm_transitions(alerts: DataFrame, rows_per_slice: int = sequences.ROWS_PER_SLICE) -> DataFrame:
     """How often each (previous count, next count) pair follows in a server's messages."""
     return (
-        with_rises(alerts, slice_seconds)
+        with_rises(alerts, rows_per_slice)
         .where(F.col("prev_value").isNotNull())
         .groupBy(F.col("prev_value").alias("prev_count"), F.col("alarm_count").alias("next_count"))
         .agg(F.count(F.lit(1)).alias("pairs"))
@@ -109,7 +109,7 @@ def alarm_transitions(alerts: DataFrame, slice_seconds: int = sequences.DEFAULT_
 
 
 def out_of_order_events(alerts_with_time: DataFrame,
-                        slice_seconds: int = sequences.DEFAULT_SLICE_SECONDS) -> DataFrame:
+                        rows_per_slice: int = sequences.ROWS_PER_SLICE) -> DataFrame:
     """Messages whose event time runs behind the server's earlier maximum.
 
     These are the rows an event-time stream would treat as late.
@@ -118,7 +118,7 @@ def out_of_order_events(alerts_with_time: DataFrame,
         F.col("server_id").isNotNull() & F.col("event_time").isNotNull()
     ).select(*MESSAGE_ID, "server_id", "kafka_ts", "event_time")
     scanned = sequences.with_max_before(
-        timed, "server_id", "kafka_ts", ORDER_TIEBREAK, "event_time", slice_seconds, distinct_rows=True)
+        timed, "server_id", "kafka_ts", ORDER_TIEBREAK, "event_time", rows_per_slice, distinct_rows=True)
     behind = F.unix_seconds(F.col("max_before")) - F.unix_seconds(F.col("event_time"))
     return scanned.where(F.col("event_time") < F.col("max_before")).select(
         *MESSAGE_ID, "server_id", "event_time", behind.alias("behind_s"))

@@ -4,20 +4,18 @@ Rise detection, transitions, silence and out-of-order checks all need a
 server's messages in order: the previous message, the next one, or a run
 of increases.  A plain ``Window.partitionBy(server)`` would put every
 message of a server into one task, and one server may send a third of all
-messages.  These operators therefore cut each server's sequence into time
+messages.  These operators therefore cut the sequence of a busy server into
 slices and scan in two levels:
 
 1. a window over ``(server, slice)`` computes everything that is local to
-   a slice (one bounded task per slice, so a hot server is spread over as
-   many tasks as it has slices);
-2. a one-row-per-slice summary is scanned per server (its size is the
-   number of slices, not the number of messages) to carry values across
-   slice borders;
+   a slice;
+2. a one-row-per-slice summary is scanned per server to carry values across
+   slice borders.  Most servers have one slice, so it has little more rows
+   than there are servers;
 3. the carried values are joined back on ``(server, slice)``.  The rows are
-   already partitioned on that key by step 1, so only the small summary
-   side moves.
+   already partitioned on that key by step 1, so only the summary moves.
 
-The slice width only changes how work is spread, never the result.
+The number of rows in a slice only changes how work is spread, never the result.
 """
 
 from __future__ import annotations
@@ -27,63 +25,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of a time slice.  Each (server, slice) group is one window task,
-# so the width bounds the rows a task holds for the busiest server: five
-# minutes keeps a server sending a million messages a second under about
-# 3e8 rows per task, while a quiet server has one slice per message either
-# way.  Results never depend on it.
-DEFAULT_SLICE_SECONDS = 300
+# A server with more rows than this gets as many slices as its rows fill.
+ROWS_PER_SLICE = 1_000_000
 
 _UNBOUNDED = Window.unboundedPreceding
 _CURRENT = Window.currentRow
 
 
-def time_slice(ts: Column, slice_seconds: float) -> Column:
-    """Index of the fixed-width UTC time slice holding ``ts``.
-
-    Widths below a second are allowed (down to a microsecond) for bursts in
-    which one server sends a large share of all messages within minutes.
-    """
-    unit = max(1, int(round(slice_seconds * 1_000_000)))
-    micros = F.unix_micros(ts)
-    return ((micros - F.pmod(micros, F.lit(unit))) / F.lit(unit)).cast("bigint")
-
-
-def value_slice(value: Column, width: int) -> Column:
-    """Index of the fixed-width bucket of a numeric ordering value."""
-    return ((value - F.pmod(value, F.lit(int(width)))) / F.lit(int(width))).cast("bigint")
-
-
 def _order(ts: str, tiebreak: Sequence[str]) -> list[Column]:
     return [F.col(ts).asc(), *[F.col(c).asc() for c in tiebreak]]
 
 
-def _sliced(df: DataFrame, key: str, slice_col: Column, distinct_rows: bool) -> DataFrame:
-    """Add ``_slice`` and cluster rows by ``(key, _slice)``.
+def _sliced(df: DataFrame, key: str, place: Column, rows_per_slice: int, distinct_rows: bool) -> DataFrame:
+    """Rows with a key, with ``_slice`` and clustered by ``(key, _slice)``.
 
-    With ``distinct_rows`` the input may hold identical copies of a row.
-    They are dropped by an aggregate that combines map-side before its own
-    shuffle, so even a message repeated across a third of the input
-    reaches the slice windows as one row; deduplicating inside the slice
-    shuffle instead would send every copy to one task.
+    ``place`` is the number that orders a key's rows; the span of a busy key is
+    cut into slices of equal width.  Only busy keys are broadcast, of which
+    there are at most as many as all rows fill slices.  With ``distinct_rows``
+    the input may hold identical copies of a row; they are dropped by an
+    aggregate that combines map-side, and both the count and the rows read its
+    one shuffle.
     """
-    sliced = df.withColumn("_slice", slice_col)
+    rows = df.where(F.col(key).isNotNull())
     if distinct_rows:
-        sliced = sliced.dropDuplicates()
-    return sliced.repartition(key, "_slice")
+        rows = rows.dropDuplicates()
+    slices = F.ceil(F.count(F.lit(1)) / F.lit(int(rows_per_slice)))
+    busy = (
+        rows.groupBy(F.col(key).alias("_busy"))
+        .agg(slices.alias("_slices"), F.min(place).alias("_low"), F.max(place).alias("_high"))
+        .where("_slices > 1").select("_busy", "_low", F.expr("(_high - _low) div _slices + 1").alias("_width"))
+    )
+    return (
+        rows.withColumn("_place", place).join(F.broadcast(busy), F.col(key) == F.col("_busy"), "left")
+        .withColumn("_slice", F.coalesce(F.expr("(_place - _low) div _width"), F.lit(0).cast("bigint")))
+        .drop("_place", "_busy", "_low", "_width").repartition(key, "_slice")
+    )
 
 
 def _join_back(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """Join per-slice carries onto the rows.
-
-    Null-safe equality keeps Catalyst from inferring ``IS NOT NULL``
-    filters that it would push into one branch only: both branches then
-    share the same shuffle below, which Spark reuses instead of reading
-    and decoding the input twice.
-    """
+    """Join per-slice carries onto the rows, which are partitioned on these columns already."""
     s = summary.withColumnRenamed(key, "_s_key").withColumnRenamed("_slice", "_s_slice")
-    cond = rows[key].eqNullSafe(s["_s_key"]) & rows["_slice"].eqNullSafe(s["_s_slice"])
-    return rows.join(s, cond, "inner")
+    return rows.join(s, (rows[key] == s["_s_key"]) & (rows["_slice"] == s["_s_slice"]))
 
 
 def with_rise_counts(
@@ -92,7 +74,7 @@ def with_rise_counts(
     ts: str = "kafka_ts",
     tiebreak: Sequence[str] = ("kafka_partition", "kafka_offset", "topic"),
     value: str = "alarm_count",
-    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    rows_per_slice: int = ROWS_PER_SLICE,
     distinct_rows: bool = False,
 ) -> DataFrame:
     """Add the previous value and the length of the current run of rises.
@@ -114,7 +96,7 @@ def with_rise_counts(
     w_run = w.rowsBetween(_UNBOUNDED, _CURRENT)
     ident = F.struct(*[F.col(c) for c in (ts, *tiebreak, value)])
 
-    base = _sliced(df, key, time_slice(F.col(ts), slice_seconds), distinct_rows)
+    base = _sliced(df, key, F.unix_micros(ts), rows_per_slice, distinct_rows)
     rows = (
         base.withColumn("_rn", F.row_number().over(w))
         .withColumn("_lprev", F.lag(value).over(w))
@@ -181,13 +163,13 @@ def with_max_before(
     ts: str,
     tiebreak: Sequence[str],
     value: str,
-    slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    rows_per_slice: int = ROWS_PER_SLICE,
     distinct_rows: bool = False,
 ) -> DataFrame:
     """Add ``max_before``: the largest ``value`` among the key's earlier rows."""
     w = Window.partitionBy(key, "_slice").orderBy(*_order(ts, tiebreak))
     rows = (
-        _sliced(df, key, time_slice(F.col(ts), slice_seconds), distinct_rows)
+        _sliced(df, key, F.unix_micros(ts), rows_per_slice, distinct_rows)
         .withColumn("_lmax", F.max(value).over(w.rowsBetween(_UNBOUNDED, -1)))
     )
     ws_before = Window.partitionBy(key).orderBy("_slice").rowsBetween(_UNBOUNDED, -1)
@@ -204,19 +186,19 @@ def with_next_value(
     df: DataFrame,
     key: str,
     value: str,
-    width: int,
+    rows_per_slice: int = ROWS_PER_SLICE,
     distinct_rows: bool = True,
 ) -> DataFrame:
     """Add ``next_value``: the key's next larger ``value``.
 
     ``value`` is a number (for example epoch milliseconds) used both as the
-    order and as the slicing dimension, ``width`` the slice width in its unit.
+    order and as the slicing dimension.
     Equal ``(key, value)`` rows are merged first unless ``distinct_rows``
     is False (the caller guarantees they are distinct).
     """
     w = Window.partitionBy(key, "_slice").orderBy(value)
     rows = (
-        _sliced(df.select(key, value), key, value_slice(F.col(value), width), distinct_rows)
+        _sliced(df.select(key, value), key, F.col(value), rows_per_slice, distinct_rows)
         .withColumn("_lnext", F.lead(value).over(w))
     )
     ws = Window.partitionBy(key).orderBy("_slice")
@@ -229,7 +211,7 @@ def with_next_value(
         key, value, F.coalesce(F.col("_lnext"), F.col("_next_slice_first")).alias("next_value"))
 
 
-def largest_in_slices(df: DataFrame, key: str, value: str, width: int) -> Column:
+def largest_in_slices(df: DataFrame, key: str, value: str, rows_per_slice: int = ROWS_PER_SLICE) -> Column:
     """Scalar subquery: the largest ``value`` of ``df``, computed from the
     same sliced shuffle as :func:`with_next_value` so Spark reuses it.
 
@@ -237,6 +219,6 @@ def largest_in_slices(df: DataFrame, key: str, value: str, width: int) -> Column
     (an aggregate of ``max`` alone would let it drop it, and the two
     plans would no longer share their shuffle).
     """
-    sliced = _sliced(df.select(key, value), key, value_slice(F.col(value), width), True)
+    sliced = _sliced(df.select(key, value), key, F.col(value), rows_per_slice, True)
     stats = sliced.agg(F.max(value).alias("_max"), F.count(F.lit(1)).alias("_rows"))
     return stats.select(F.when(F.col("_rows") > 0, F.col("_max"))).scalar()

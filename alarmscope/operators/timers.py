@@ -141,7 +141,7 @@ def latest_deadlines(alerts: DataFrame, delay_ms: int = ARRIVAL_DELAY_MS) -> Dat
 
 
 def silent_servers(alerts: DataFrame, delay_ms: int = ARRIVAL_DELAY_MS,
-                   slice_ms: int = sequences.DEFAULT_SLICE_SECONDS * 1000) -> DataFrame:
+                   rows_per_slice: int = sequences.ROWS_PER_SLICE) -> DataFrame:
     """Deadlines that fire because no newer message arrived in time.
 
     Each message sets ``arrival_ms + delay_ms``; the server's next message
@@ -151,15 +151,15 @@ def silent_servers(alerts: DataFrame, delay_ms: int = ARRIVAL_DELAY_MS,
     when the next distinct instant is later than the deadline or absent.
     """
     arrivals = _keyed(alerts).select("server_id", arrival_ms(F.col("kafka_ts")).alias("arrival_ms"))
-    as_of = sequences.largest_in_slices(arrivals, "server_id", "arrival_ms", slice_ms)
-    nxt = sequences.with_next_value(arrivals, "server_id", "arrival_ms", slice_ms)
+    as_of = sequences.largest_in_slices(arrivals, "server_id", "arrival_ms", rows_per_slice)
+    nxt = sequences.with_next_value(arrivals, "server_id", "arrival_ms", rows_per_slice)
     deadline = F.col("arrival_ms") + F.lit(int(delay_ms))
     survives = F.col("next_value").isNull() | (F.col("next_value") > deadline)
     return nxt.where(survives & (deadline <= as_of)).select("server_id", deadline.alias("fire_ms"))
 
 
 def silence_episodes(alerts: DataFrame, delay_ms: int = 3_600_000,
-                     slice_ms: int = sequences.DEFAULT_SLICE_SECONDS * 1000) -> DataFrame:
+                     rows_per_slice: int = sequences.ROWS_PER_SLICE) -> DataFrame:
     """Stretches in which a server sent nothing for longer than ``delay_ms``.
 
     One row per gap between a server's consecutive distinct arrival
@@ -169,8 +169,8 @@ def silence_episodes(alerts: DataFrame, delay_ms: int = 3_600_000,
     ``silent_ms`` measured to the last arrival of any server).
     """
     arrivals = _keyed(alerts).select("server_id", arrival_ms(F.col("kafka_ts")).alias("arrival_ms"))
-    as_of = sequences.largest_in_slices(arrivals, "server_id", "arrival_ms", slice_ms)
-    nxt = sequences.with_next_value(arrivals, "server_id", "arrival_ms", slice_ms)
+    as_of = sequences.largest_in_slices(arrivals, "server_id", "arrival_ms", rows_per_slice)
+    nxt = sequences.with_next_value(arrivals, "server_id", "arrival_ms", rows_per_slice)
     end = F.coalesce(F.col("next_value"), as_of)
     gap = end - F.col("arrival_ms")
     return nxt.where(gap > F.lit(int(delay_ms))).select(
@@ -181,10 +181,10 @@ def silence_episodes(alerts: DataFrame, delay_ms: int = 3_600_000,
     )
 
 
-def timer_messages(firings: DataFrame) -> DataFrame:
-    """The notification text for each fired timer: its instant + the suffix."""
+def timer_messages(firings: DataFrame, *more: str) -> DataFrame:
+    """The notification text for each fired timer: its instant + the suffix, after any ``more`` columns."""
     return firings.select(
-        "server_id", "fire_ms",
+        *more, "server_id", "fire_ms",
         F.concat(F.col("fire_ms").cast("string"), F.lit(TIMER_FIRED_SUFFIX)).alias("message"))
 
 

@@ -11,9 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alarmscope.config import run_folder
 from alarmscope.functions import wire
 from alarmscope.functions.stamps import utc_date
-from alarmscope.operators import audits, decode, feeds, rising, timers
+from alarmscope.operators import audits, decode, feeds, incidents, rising, timers
 from alarmscope.operators.decode import MESSAGE_ID
 from alarmscope.sources import sinks
 from alarmscope.sources.tables import read_table
@@ -110,11 +111,24 @@ def replay_from_time(spark: SparkSession, tables_dir: str, start: dt.datetime =
     return feeds.alarm_count_feed(decode.accepted_messages(payloads, FEED))
 
 
-def resume_from_committed_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Job 1's feed from each partition's committed offset; uncommitted start at latest."""
-    payloads = feeds.from_committed_offsets(
-        _payloads(spark, tables_dir), read_table(spark, tables_dir, "consumer_offsets"))
-    return feeds.alarm_count_feed(decode.accepted_messages(payloads, FEED))
+def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Job 1's feed from each partition's committed offset; uncommitted start at latest.
+
+    Appends the feed and the quarantine under ``path`` (default: a new run
+    folder) and then writes the next commit of every partition to
+    ``<path>/offsets``.  Returns the feed as written.
+    """
+    path = path or run_folder(spark, "resumed_feed")
+    offsets = read_table(spark, tables_dir, "consumer_offsets")
+    payloads = feeds.from_committed_offsets(_payloads(spark, tables_dir), offsets)
+    outcomes = decode.message_outcomes(payloads, (*FEED, "payload"))
+    sinks.write_table(outcomes, f"{path}/messages")
+    messages = spark.read.parquet(f"{path}/messages")
+    sinks.write_table(feeds.alarm_count_feed(messages.where(F.col("outcome") == wire.ACCEPTED)), f"{path}/feed", "append")
+    sinks.write_table(messages.where(F.col("outcome") != wire.ACCEPTED).select(
+        *MESSAGE_ID, F.col("outcome").alias("reason"), "payload"), f"{path}/quarantine", "append")
+    sinks.write_table(feeds.advance_offsets(offsets, messages), f"{path}/offsets")
+    return spark.read.parquet(f"{path}/feed")
 
 
 # Timers ---------------------------------------------------------------------
@@ -164,10 +178,16 @@ def server_silence_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timers.silence_episodes(_rows(spark, tables_dir, ("server_id", "kafka_ts")))
 
 
-def upsert_deadline_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved deadline state merged with the newest deadlines."""
-    return timers.upsert_deadlines(
-        read_table(spark, tables_dir, "deadline_state"), latest_deadlines(spark, tables_dir))
+def upsert_deadline_state(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Saved deadline state merged with the newest deadlines, written to ``path`` (default: a new run folder).
+
+    The merged table replaces ``path`` as a whole; merging the same messages
+    into it again changes nothing.
+    """
+    path = path or run_folder(spark, "deadline_state")
+    merged = timers.upsert_deadlines(read_table(spark, tables_dir, "deadline_state"), latest_deadlines(spark, tables_dir))
+    sinks.write_table(merged, path)
+    return spark.read.parquet(path)
 
 
 # Rising alarms ----------------------------------------------------------------
@@ -207,6 +227,16 @@ def out_of_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rising.out_of_order_events(_timed_rows(spark, tables_dir, ("server_id", "kafka_ts", "ts_raw")))
 
 
+def peak_open_incidents_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most rising-alarm incidents open at one moment of each day."""
+    return incidents.peak_open_daily(rising_alarm_episodes(spark, tables_dir))
+
+
+def server_alarm_time_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each server stood with open alarms, day by day."""
+    return incidents.alarm_time_daily(_rows(spark, tables_dir, SEQUENCE))
+
+
 # Reports ----------------------------------------------------------------------
 
 def current_server_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,16 +347,20 @@ def payload_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.payload_error_summary(outcomes)
 
 
-def alerts_by_event_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded alerts with event time and UTC event day (the table partition key)."""
+def event_day_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded alerts with event time and UTC event day."""
     alerts = _timed_alerts(spark, tables_dir, (*MESSAGE_ID, "server_id", "location", "alarm_count", "ts_raw"))
     return alerts.select(*MESSAGE_ID, "server_id", "location", "alarm_count", "event_time",
                          utc_date(F.col("event_time")).alias("event_day"))
 
 
-def store_alerts_by_event_day(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Write :func:`alerts_by_event_day` partitioned by event day and read it back."""
-    sinks.write_by_day(alerts_by_event_day(spark, tables_dir), path, "event_day")
+def alerts_by_event_day(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the alerts partitioned by event day to ``path`` (default: a new run folder) and read them back.
+
+    A rerun into the same folder replaces only the days that it touches.
+    """
+    path = path or run_folder(spark, "alerts_by_event_day")
+    sinks.write_by_day(event_day_alerts(spark, tables_dir), path, "event_day")
     return spark.read.parquet(path)
 
 

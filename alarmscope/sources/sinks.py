@@ -18,11 +18,11 @@ def write_by_day(df: DataFrame, path: str, day_column: str) -> None:
 
     Dynamic partition overwrite: a rerun over some days rewrites those day
     folders and leaves all others alone; NULL days go to Spark's
-    ``__HIVE_DEFAULT_PARTITION__`` folder.  Rows are clustered by day first
-    so each task writes few files.
+    ``__HIVE_DEFAULT_PARTITION__`` folder.  Rows are rebalanced by day first, so
+    each task writes few files and a large day is spread over many tasks.
     """
     (
-        df.repartition(day_column)
+        df.hint("rebalance", day_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_column)

@@ -7,31 +7,32 @@ job with the same checkpoint continues where it stopped: sinks written
 through ``foreachBatch`` overwrite a folder named after the batch id, so a
 batch that is replayed after a failure replaces its own output instead of
 adding to it.
+
+No job drops a message for arriving late.  Copies of a message are found by
+its identity in an index of the messages seen, kept by arrival day; jobs
+that copies cannot harm (maxima, distinct counts) do without it.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alarmscope.functions import wire
-from alarmscope.functions.stamps import epoch_millis, utc_date
+from alarmscope.functions.stamps import epoch_millis, utc_date, utc_hour
 from alarmscope.operators import decode, feeds, landed, timers
 from alarmscope.operators import readings as readings_ops
 from alarmscope.operators.decode import MESSAGE_ID
 from alarmscope.streaming import processors
 
-# How far broker time may run ahead before copies of a message are no
-# longer recognised as copies.  Copies of one message share ``kafka_ts``.
-DEFAULT_COPY_HORIZON = "1 hour"
-
-
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SEEN_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, batch bigint, arrival_day date"
 
 
 def _use_rocksdb(df: DataFrame) -> None:
@@ -39,96 +40,129 @@ def _use_rocksdb(df: DataFrame) -> None:
     df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def decoded_stream(payloads: DataFrame, columns=decode.ALERT_COLUMNS,
-                   copy_horizon: str | None = DEFAULT_COPY_HORIZON) -> DataFrame:
-    """Messages of a topic stream with outcome and decoded columns.
+def decoded_stream(payloads: DataFrame, columns=decode.ALERT_COLUMNS) -> DataFrame:
+    """Delivered rows of a topic stream with outcome and decoded columns, copies included."""
+    return decode.classify_messages(payloads).select(*dict.fromkeys([*MESSAGE_ID, "kafka_ts", *columns, "outcome"]))
 
-    Copies are dropped with ``dropDuplicatesWithinWatermark`` on the message
-    identity, so the deduplication state only covers ``copy_horizon`` of
-    broker time instead of growing forever.  Jobs that put their own
-    watermark on another column pass ``copy_horizon=None`` and handle
-    copies themselves (a stream may carry only one watermark).
-    """
-    wanted = list(dict.fromkeys([*MESSAGE_ID, "kafka_ts", *columns, "outcome"]))
-    rows = decode.classify_messages(payloads).select(*wanted)
-    if copy_horizon is None:
-        return rows
-    return rows.withWatermark("kafka_ts", copy_horizon).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+
+def _keyed(payloads: DataFrame) -> DataFrame:
+    return decoded_stream(payloads).where((F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull())
+
+
+def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` wrote to ``path``; empty at the first one."""
+    try:
+        return spark.read.schema(schema).parquet(path).where(F.col("batch") < batch_id)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
-def _batch_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
-    """A ``foreachBatch`` function writing several outputs of one micro-batch.
+def unseen_messages(batch: DataFrame, batch_id: int, index_path: str) -> DataFrame:
+    """One row for each message of ``batch`` that no earlier batch brought.
 
-    The batch is persisted once and each output overwrites
-    ``<path>/batch=<id>``, which makes a replayed batch idempotent.
+    Copies of a message share its arrival time, so only the index folders of
+    the days in this batch are read.  The batch's own entries are rewritten,
+    which lets a failed batch run again.  The result is persisted.
     """
+    batch = batch.dropDuplicates().withColumn("arrival_day", utc_date(F.col("kafka_ts")))
+    days = [r[0] for r in batch.select("arrival_day").distinct().collect()]
+    seen = _earlier(batch.sparkSession, index_path, SEEN_SCHEMA, batch_id).where(F.col("arrival_day").isin(days))
+    fresh = batch.join(seen.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti").persist()
+    fresh.select(*MESSAGE_ID, "arrival_day").write.mode("overwrite").partitionBy("arrival_day") \
+        .parquet(f"{index_path}/batch={batch_id}")
+    return fresh
+
+
+def _once_writer(index_path: str, outputs: dict[str, Callable[[DataFrame], DataFrame]]):
+    """A ``foreachBatch`` function writing several outputs (path to builder) of a batch's new messages."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        fresh = unseen_messages(batch, batch_id, index_path)
         try:
-            for path, build in outputs.values():
-                build(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            for path, build in outputs.items():
+                build(fresh).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         finally:
-            batch.unpersist()
+            fresh.unpersist()
     return write
 
 
+def _started(df: DataFrame, write, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _to_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _accepted(b: DataFrame) -> DataFrame:
+    return b.where(F.col("outcome") == wire.ACCEPTED)
+
+
+def _rejected(b: DataFrame) -> DataFrame:
+    return b.where(F.col("outcome") != wire.ACCEPTED).select(*MESSAGE_ID, F.col("outcome").alias("reason"), "payload")
+
+
 def alarm_feed(payloads: DataFrame, feed_path: str, quarantine_path: str, checkpoint: str,
                trigger: dict | None = None) -> StreamingQuery:
     """Job 1 as a stream: the alarm-count feed plus the quarantine of rejected messages."""
     stream = decoded_stream(payloads, (*decode.ALERT_COLUMNS, "payload"))
-    outputs = {
-        "feed": (feed_path, lambda b: feeds.alarm_count_feed(b.where(F.col("outcome") == wire.ACCEPTED))),
-        "quarantine": (quarantine_path, lambda b: b.where(F.col("outcome") != wire.ACCEPTED).select(
-            *MESSAGE_ID, F.col("outcome").alias("reason"), "payload")),
-    }
-    writer = stream.writeStream.foreachBatch(_batch_writer(outputs)).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    outputs = {feed_path: lambda b: feeds.alarm_count_feed(_accepted(b)), quarantine_path: _rejected}
+    return _started(stream, _once_writer(f"{checkpoint}-seen", outputs), checkpoint, trigger)
 
 
 def telemetry_fanout(payloads: DataFrame, out_path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Read and decode once per micro-batch and feed four outputs from it.
+    """Read and decode the topic once and feed all consumers from it.
 
-    Job 1's feed, Job 2's text feed, the quarantine and each message's
-    event-time timer are written from the same persisted batch, so the
-    topic is fetched and parsed once.
+    Writes Job 1's feed, Job 2's text feed, the quarantine, each message's
+    event-time timer and the keyed readings.  :func:`rising_alarms_of`
+    detects rising alarms on the keyed readings without decoding again.
     """
     stream = decoded_stream(payloads, (*decode.ALERT_COLUMNS, "payload"))
-
-    def accepted(b: DataFrame) -> DataFrame:
-        return b.where(F.col("outcome") == wire.ACCEPTED)
-
+    timed = lambda b: decode.with_event_time(_accepted(b)).where("server_id is not null and event_time is not null")
     outputs = {
-        "alarm_count_feed": (f"{out_path}/alarm_count_feed", lambda b: feeds.alarm_count_feed(accepted(b))),
-        "alarm_count_text_feed": (f"{out_path}/alarm_count_text_feed", lambda b: feeds.alarm_text_feed(accepted(b))),
-        "quarantine": (f"{out_path}/quarantine", lambda b: b.where(F.col("outcome") != wire.ACCEPTED).select(
-            *MESSAGE_ID, F.col("outcome").alias("reason"), "payload")),
-        "event_timers_set": (f"{out_path}/event_timers_set", lambda b: decode.with_event_time(accepted(b))
-                             .where(F.col("server_id").isNotNull() & F.col("event_time").isNotNull())
-                             .select(*MESSAGE_ID, "server_id",
-                                     (epoch_millis(F.col("event_time")) + timers.EVENT_DELAY_MS).alias("fire_ms"))),
+        "alarm_count_feed": lambda b: feeds.alarm_count_feed(_accepted(b)),
+        "alarm_count_text_feed": lambda b: feeds.alarm_text_feed(_accepted(b)),
+        "quarantine": _rejected,
+        "event_timers_set": lambda b: timed(b).select(*MESSAGE_ID, "server_id", _event_fire_ms(timers.EVENT_DELAY_MS)),
+        "keyed_readings": lambda b: _accepted(b).where("server_id is not null").select(*processors.KEYED_READING.fieldNames()),
     }
-    writer = stream.writeStream.foreachBatch(_batch_writer(outputs)).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _started(stream, _once_writer(f"{checkpoint}-seen", {f"{out_path}/{n}": b for n, b in outputs.items()}),
+                    checkpoint, trigger)
 
 
-def rising_alarm_alerts(payloads: DataFrame, out_path: str, checkpoint: str, rises: int = 3,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Rising-alarm alerts on the stream, the run state carried per server."""
-    _use_rocksdb(payloads)
-    alerts = decoded_stream(payloads).where(
-        (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull()
-    ).select(*MESSAGE_ID, "server_id", "kafka_ts", "alarm_count")
-    hits = alerts.groupBy("server_id").transformWithStateInPandas(
+def rising_alarms_of(readings: DataFrame, out_path: str, checkpoint: str, rises: int = 3,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Rising-alarm alerts of a stream of decoded, keyed readings, the run state carried per server."""
+    _use_rocksdb(readings)
+    hits = readings.select(*processors.KEYED_READING.fieldNames()).groupBy("server_id").transformWithStateInPandas(
         statefulProcessor=processors.RisingAlarmTracker(rises),
         outputStructType=processors.RISE_OUTPUT,
         outputMode="Append",
         timeMode="None",
     )
-    return (
-        hits.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
-    )
+    return _to_files(hits, out_path, checkpoint, trigger)
+
+
+def rising_alarm_alerts(payloads: DataFrame, out_path: str, checkpoint: str, rises: int = 3,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Rising-alarm alerts on the topic stream; read them with :func:`read_rising_alerts`."""
+    return rising_alarms_of(_keyed(payloads), out_path, checkpoint, rises, trigger)
+
+
+def read_rising_alerts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The alerts that :func:`rising_alarms_of` wrote."""
+    return spark.read.schema(processors.RISE_OUTPUT).parquet(out_path).where("rise_count is not null")
+
+
+def read_overtaken_readings(spark: SparkSession, out_path: str) -> DataFrame:
+    """Readings older than what their server had reported by then, which no run of rises could take in.
+
+    A repeated copy of such a reading is listed once.
+    """
+    rows = spark.read.schema(processors.RISE_OUTPUT).parquet(out_path).where("rise_count is null")
+    return rows.drop("rise_count").distinct()
 
 
 def changelog_writer(table_path: str, columns: list[str]):
@@ -136,8 +170,7 @@ def changelog_writer(table_path: str, columns: list[str]):
 
     The table is a change log: every micro-batch overwrites its own folder
     ``<table_path>/batch=<id>`` with the rows that changed, which keeps a
-    replayed batch idempotent.  :func:`read_latest` folds the log into one
-    row per key.
+    replayed batch idempotent.  Readers fold the log into one row per key.
     """
     def write(changed: DataFrame, batch_id: int) -> None:
         changed.select(*columns).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
@@ -161,9 +194,7 @@ def latest_deadlines(payloads: DataFrame, table_path: str, checkpoint: str,
     deadline changed in each micro-batch; those rows go to a change-log
     table that :func:`read_latest` folds into one row per server.
     """
-    keyed = decoded_stream(payloads).where(
-        (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull())
-    deadlines = keyed.groupBy("server_id").agg(
+    deadlines = _keyed(payloads).groupBy("server_id").agg(
         (F.max(epoch_millis(F.col("kafka_ts"))) + F.lit(int(delay_ms))).alias("deadline_ms"))
     return (
         deadlines.writeStream.outputMode("update")
@@ -180,34 +211,68 @@ def current_status(payloads: DataFrame, table_path: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Each server's most recent decoded reading, kept current as messages arrive.
 
-    A streaming aggregate in update mode keeps, per server, the reading with
-    the largest ``(kafka_ts, kafka_partition, kafka_offset)`` and the running
-    message count, and emits the servers that changed; the change log is
-    folded by :func:`read_current_status`, where an older message never
-    replaces a newer one.
+    Every micro-batch adds, per server, the newest of its new messages and
+    their number to a change log that :func:`read_current_status` folds.
     """
-    keyed = decoded_stream(payloads).where(
-        (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull())
-    order = F.struct(*STATUS_ORDER)
-    status = keyed.groupBy("server_id").agg(
-        F.max_by(F.struct("kafka_ts", "ts_raw", "location", "alarm_count"), order).alias("last"),
-        F.max(order).alias("last_order"),
-        F.count(F.lit(1)).alias("messages"),
-    )
-    return (
-        status.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(table_path, ["server_id", "last", "last_order", "messages"]))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True})).start()
-    )
+    def by_server(fresh: DataFrame) -> DataFrame:
+        order = F.struct(*STATUS_ORDER)
+        return fresh.groupBy("server_id").agg(
+            F.max_by(F.struct("kafka_ts", "ts_raw", "location", "alarm_count"), order).alias("last"),
+            F.max(order).alias("last_order"),
+            F.count(F.lit(1)).alias("messages"),
+        )
+
+    return _started(_keyed(payloads), _once_writer(f"{checkpoint}-seen", {table_path: by_server}), checkpoint, trigger)
 
 
 def read_current_status(spark: SparkSession, table_path: str) -> DataFrame:
     """Fold the status change log into one row per server (newest reading wins)."""
-    newest = F.max(F.struct("last_order", "messages", "last")).alias("_newest")
-    return spark.read.parquet(table_path).groupBy("server_id").agg(newest).select(
-        "server_id", "_newest.last.kafka_ts", "_newest.last.ts_raw", "_newest.last.location",
-        "_newest.last.alarm_count", "_newest.messages")
+    return spark.read.parquet(table_path).groupBy("server_id").agg(
+        F.max_by("last", "last_order").alias("_last"), F.sum("messages").alias("messages")
+    ).select("server_id", "_last.kafka_ts", "_last.ts_raw", "_last.location", "_last.alarm_count", "messages")
+
+
+def hourly_rollup(payloads: DataFrame, table_path: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Alarms and lowest free memory and disk per server and hour of payload time.
+
+    Each micro-batch adds what its new messages contribute, however old their
+    hour is; :func:`read_hourly_rollup` sums the parts.
+    """
+    stream = decoded_stream(payloads, (*decode.ALERT_COLUMNS, "mem_free_text", "disk_free_text")) \
+        .where((F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull())
+
+    def by_hour(fresh: DataFrame) -> DataFrame:
+        timed = decode.with_event_time(fresh).where("event_time is not null")
+        return timed.groupBy("server_id", utc_hour(F.col("event_time")).alias("hour")).agg(
+            F.count(F.lit(1)).alias("messages"), F.sum(F.col("alarm_count").cast("decimal(38,0)")).alias("alarm_sum"),
+            F.max("alarm_count").alias("alarm_max"), F.min(wire.count_value(F.col("mem_free_text"))).alias("mem_min"),
+            F.min(wire.count_value(F.col("disk_free_text"))).alias("disk_min"))
+
+    return _started(stream, _once_writer(f"{checkpoint}-seen", {table_path: by_hour}), checkpoint, trigger)
+
+
+def read_hourly_rollup(spark: SparkSession, table_path: str) -> DataFrame:
+    """One row per server and hour over all micro-batches so far."""
+    return spark.read.parquet(table_path).groupBy("server_id", "hour").agg(
+        F.sum("messages").alias("messages"), F.sum("alarm_sum").cast("decimal(38,0)").alias("alarm_sum"),
+        F.max("alarm_max").alias("alarm_max"), F.min("mem_min").alias("mem_min"), F.min("disk_min").alias("disk_min"))
+
+
+def _event_fire_ms(delay_ms: int) -> Column:
+    return (epoch_millis(F.col("event_time")) + F.lit(int(delay_ms))).alias("fire_ms")
+
+
+def _with_event_clock(payloads: DataFrame, delay_ms: int) -> DataFrame:
+    """Keyed messages with their timer's instant and what they say about the current time.
+
+    A payload time in the future sets a timer there but cannot move the clock
+    past the message's own arrival, or one such message would make all later
+    ones late.
+    """
+    clock = F.greatest(F.least("event_time", "kafka_ts"), F.timestamp_seconds(F.lit(0)))
+    return decode.with_event_time(_keyed(payloads)).where("event_time is not null").select(
+        *MESSAGE_ID, "server_id", _event_fire_ms(delay_ms), clock.alias("clock"))
 
 
 def event_timers(payloads: DataFrame, out_path: str, checkpoint: str,
@@ -215,35 +280,20 @@ def event_timers(payloads: DataFrame, out_path: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Job 2's event-time timers on the stream, with a watermark.
 
-    Rows carry the payload event time; the watermark trails the largest
-    event time by ``lateness``.  Output rows have ``kind`` ``fired`` (a
-    timer passed by the watermark) or ``late`` (a message whose timer was
-    already behind the watermark, kept as a side output).  Copies of a
-    message set the same timer, which registers once; a late copy is
-    listed once per delivery and :func:`late_rows` folds them.
+    The watermark trails the latest payload time, limited to arrival times,
+    by ``lateness``.  Output rows have ``kind`` ``fired`` (a timer passed by
+    the watermark) or ``late`` (a message whose timer was already behind it).
+    Copies of a message set the same timer, which registers once.
     """
     _use_rocksdb(payloads)
-    alerts = decode.with_event_time(decoded_stream(payloads, copy_horizon=None)).where(
-        (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull() & F.col("event_time").isNotNull()
-    ).select(*MESSAGE_ID, "server_id", "event_time").withWatermark("event_time", lateness)
-    out = alerts.groupBy("server_id").transformWithStateInPandas(
-        statefulProcessor=processors.EventTimers(delay_ms),
-        outputStructType=processors.EVENT_TIMER_OUTPUT,
-        outputMode="Append",
-        timeMode="EventTime",
-    )
-    return (
-        out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
-    )
-
-
-def late_rows(spark: SparkSession, out_path: str) -> DataFrame:
-    """The side output of :func:`event_timers`: one row per late message."""
-    return (
-        spark.read.parquet(out_path).where(F.col("kind") == "late")
-        .select(*MESSAGE_ID, "server_id", "fire_ms").dropDuplicates(list(MESSAGE_ID))
-    )
+    out = _with_event_clock(payloads, delay_ms).withWatermark("clock", lateness).groupBy("server_id") \
+        .transformWithStateInPandas(
+            statefulProcessor=processors.EventTimers(),
+            outputStructType=processors.EVENT_TIMER_OUTPUT,
+            outputMode="Append",
+            timeMode="EventTime",
+        )
+    return _to_files(out, out_path, checkpoint, trigger)
 
 
 def late_event_rows(spark: SparkSession, payloads: DataFrame, out_path: str, state_path: str, checkpoint: str,
@@ -254,43 +304,28 @@ def late_event_rows(spark: SparkSession, payloads: DataFrame, out_path: str, sta
     Spark drops rows whose event time is at or behind the watermark before
     they reach a stateful operator, and does not hand them out.  This
     companion query applies the same rule on the same source: the
-    watermark used for micro-batch ``n`` is the largest event time of the
-    batches before it minus ``lateness_ms``, kept as one row per batch in
+    watermark used for micro-batch ``n`` is the latest clock of the batches
+    before it minus ``lateness_ms``, kept as one row per batch in
     ``state_path``.  Each batch writes its late messages to
     ``<out_path>/batch=<id>``; both writes are keyed by batch id, so a
     replayed batch rewrites the same rows.
     """
-    spark_session = spark
-    timed = decode.with_event_time(decoded_stream(payloads, copy_horizon=None)).where(
-        (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull() & F.col("event_time").isNotNull()
-    ).select(*MESSAGE_ID, "server_id", epoch_millis(F.col("event_time")).alias("event_ms"))
-
-    def previous_watermark(batch_id: int) -> int | None:
-        try:
-            marks = spark_session.read.parquet(state_path)
-        except AnalysisException:
-            return None
-        row = marks.where(F.col("batch") < batch_id).agg(F.max("watermark_ms")).first()
-        return None if row is None else row[0]
+    timed = _with_event_clock(payloads, delay_ms).withColumn("clock_ms", epoch_millis(F.col("clock"))).drop("clock")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            watermark = previous_watermark(batch_id)
-            late = batch.where(F.lit(watermark is not None) & (F.col("event_ms") <= F.lit(watermark or 0)))
-            late.select(*MESSAGE_ID, "server_id", (F.col("event_ms") + delay_ms).alias("fire_ms")) \
-                .dropDuplicates(list(MESSAGE_ID)) \
+            marks = _earlier(spark, state_path, "watermark_ms bigint, batch bigint", batch_id)
+            watermark = marks.agg(F.max("watermark_ms")).first()[0]
+            late = batch.where(F.col("clock_ms") <= F.lit(watermark).cast("bigint"))
+            late.select(*MESSAGE_ID, "server_id", "fire_ms").dropDuplicates(list(MESSAGE_ID)) \
                 .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-            top = batch.agg(F.max("event_ms")).first()[0]
-            candidates = [v for v in (watermark, None if top is None else top - lateness_ms) if v is not None]
-            mark = max(candidates) if candidates else None
-            spark_session.range(1).select(F.lit(mark).cast("bigint").alias("watermark_ms")) \
+            batch.agg((F.max("clock_ms") - lateness_ms).alias("watermark_ms")) \
                 .write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
         finally:
             batch.unpersist()
 
-    writer = timed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return _started(timed, write, checkpoint, trigger)
 
 
 def pending_timers(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -306,23 +341,58 @@ def fired_timers(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).where(F.col("kind") == "fired").select("server_id", "fire_ms")
 
 
+TIMER_SCHEMA = "clock string, server_id string, fire_ms bigint, batch bigint"
+
+
+def timer_notifications(payloads: DataFrame, out_path: str, state_path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """The notification text of every timer of both jobs, written once as its clock passes it.
+
+    The arrival clock is the latest arrival and the event clock the latest
+    payload time.  Each micro-batch adds its messages' timers to those still
+    pending, writes the due ones and saves the rest with both clocks under its
+    own batch id, so a restart neither loses nor repeats a notification.  A
+    timer that is set behind its clock fires at once.
+    """
+    arrival, event = epoch_millis(F.col("kafka_ts")), epoch_millis(F.col("event_time"))
+    stream = decode.with_event_time(_keyed(payloads)).select("server_id", arrival.alias("arrival"), event.alias("event"))
+    delays = {"arrival": timers.ARRIVAL_DELAY_MS, "event": timers.EVENT_DELAY_MS}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        told = [F.struct(F.lit(c).alias("clock"), F.col(c).alias("now_ms"), (F.col(c) + ms).alias("fire_ms")) for c, ms in delays.items()]
+        timers_set = batch.select("server_id", F.inline(F.array(*told))).where("fire_ms is not null")
+        new = timers_set.groupBy("clock", "server_id", "fire_ms").agg(F.max("now_ms").alias("now_ms")).persist()
+        clocks = _earlier(spark, f"{state_path}/clocks", "clock string, now_ms bigint, batch bigint", batch_id) \
+            .select("clock", "now_ms").unionByName(new.select("clock", "now_ms")).groupBy("clock").agg(F.max("now_ms").alias("now_ms"))
+        clocks.write.mode("overwrite").parquet(f"{state_path}/clocks/batch={batch_id}")
+        now = {r.clock: r.now_ms for r in spark.read.parquet(f"{state_path}/clocks/batch={batch_id}").collect()}
+        pending = _earlier(spark, f"{state_path}/pending", TIMER_SCHEMA, batch_id).where(F.col("batch") == batch_id - 1)
+        waiting = new.select("clock", "server_id", "fire_ms").unionByName(pending.drop("batch")).distinct()
+        is_due = F.lit(False)
+        for clock, ms in now.items():
+            is_due = is_due | ((F.col("clock") == clock) & (F.col("fire_ms") <= ms))
+        told_before = _earlier(spark, out_path, TIMER_SCHEMA, batch_id).drop("batch")
+        due = waiting.where(is_due).join(told_before, ["clock", "server_id", "fire_ms"], "left_anti")
+        timers.timer_messages(due, "clock").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        waiting.where(~is_due).write.mode("overwrite").parquet(f"{state_path}/pending/batch={batch_id}")
+        new.unpersist()
+
+    return _started(stream, write, checkpoint, trigger)
+
+
 def arrival_timers(payloads: DataFrame, out_path: str, checkpoint: str,
                    delay_ms: int = timers.ARRIVAL_DELAY_MS, cancel: str = "none",
                    trigger: dict | None = None) -> StreamingQuery:
     """Job 1's processing-time timers (``cancel="previous"``: silence alerts)."""
     _use_rocksdb(payloads)
-    keyed = decoded_stream(payloads).where(
-        (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull()).select("server_id", "kafka_ts")
-    out = keyed.groupBy("server_id").transformWithStateInPandas(
+    out = _keyed(payloads).select("server_id", "kafka_ts").groupBy("server_id").transformWithStateInPandas(
         statefulProcessor=processors.ArrivalTimers(delay_ms, cancel),
         outputStructType=processors.TIMER_OUTPUT,
         outputMode="Append",
         timeMode="ProcessingTime",
     )
-    return (
-        out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or {"processingTime": "1 second"})).start()
-    )
+    return _to_files(out, out_path, checkpoint, trigger or {"processingTime": "1 second"})
 
 
 def ingest_landed(lines: DataFrame, alerts_path: str, quarantine_path: str, checkpoint: str,
@@ -334,12 +404,11 @@ def ingest_landed(lines: DataFrame, alerts_path: str, quarantine_path: str, chec
     checkpoint, so a restart skips them.  Typed alerts and rejected lines
     are written per micro-batch, keyed by batch id.
     """
-    outputs = {
-        "alerts": (alerts_path, landed.ingest_landed_lines),
-        "quarantine": (quarantine_path, landed.landed_line_rejects),
-    }
-    writer = lines.writeStream.foreachBatch(_batch_writer(outputs)).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for path, build in ((alerts_path, landed.ingest_landed_lines), (quarantine_path, landed.landed_line_rejects)):
+            build(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return _started(lines, write, checkpoint, trigger)
 
 
 def publish_readings(readings: DataFrame, folder: str, checkpoint: str,
@@ -356,25 +425,27 @@ def publish_readings(readings: DataFrame, folder: str, checkpoint: str,
     )
 
 
-def active_servers_hourly(payloads: DataFrame, out_path: str, checkpoint: str, lg_config_k: int = 14,
+def active_servers_hourly(payloads: DataFrame, table_path: str, checkpoint: str, lg_config_k: int = 14,
                           trigger: dict | None = None) -> StreamingQuery:
     """Approximate distinct reporting servers per hour, continuously.
 
-    Each hour's state is one mergeable HLL sketch, so the state stays a few
-    kilobytes per open hour whatever the traffic; an hour is written once
-    the broker-time watermark (the copy horizon) has passed its end.
+    Each hour's state is one mergeable HLL sketch of a few kilobytes, whatever
+    the traffic.  Hours that a micro-batch changes go to a change log, so open
+    hours and late messages show too; read it with :func:`read_active_servers`.
     """
-    keyed = decoded_stream(payloads).where(
-        (F.col("outcome") == wire.ACCEPTED) & F.col("server_id").isNotNull())
-    hourly = keyed.groupBy(F.window("kafka_ts", "1 hour")).agg(
-        F.hll_sketch_agg("server_id", lg_config_k).alias("_sketch"))
-    out = hourly.select(F.col("window.start").alias("hour"), F.hll_sketch_estimate("_sketch").alias("servers"))
+    hourly = _keyed(payloads).groupBy(utc_hour(F.col("kafka_ts")).alias("hour")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("server_id", lg_config_k)).alias("servers"))
     return (
-        out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+        hourly.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path, ["hour", "servers"]))
+        .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
+def read_active_servers(spark: SparkSession, table_path: str) -> DataFrame:
+    """The last estimate of every hour."""
+    return spark.read.parquet(table_path).groupBy("hour").agg(F.max_by("servers", "batch").alias("servers"))
+
+
 def land_topic(payloads: DataFrame, folder: str, checkpoint: str,
                trigger: dict | None = None) -> StreamingQuery:
     """Land the raw topic as Parquet, partitioned by UTC arrival day.
@@ -384,41 +455,56 @@ def land_topic(payloads: DataFrame, folder: str, checkpoint: str,
     file sink commits each micro-batch once, so a restart neither loses nor
     repeats a message.
     """
-    landed = payloads.withColumn("arrival_day", utc_date(F.col("kafka_ts")))
+    landed_rows = payloads.withColumn("arrival_day", utc_date(F.col("kafka_ts")))
     return (
-        landed.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+        landed_rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
         .partitionBy("arrival_day").outputMode("append")
         .trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
-def console_echo(payloads: DataFrame, num_rows: int = 20) -> list[StreamingQuery]:
-    """Debug taps: decoded alarm counts and raw payload lines on the console."""
-    counts = decoded_stream(payloads).where(F.col("outcome") == wire.ACCEPTED).select("server_id", "alarm_count")
-    lines = payloads.select(wire.utf8_text(F.col("msg_value")).alias("payload"))
-    return [
-        df.writeStream.format("console").option("truncate", "false").option("numRows", int(num_rows))
-        .trigger(availableNow=True).start()
-        for df in (counts, lines)
-    ]
+def console_echo(payloads: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Debug tap: every decoded alarm count and every raw payload line on the executors' console.
 
-
-def run_until_idle(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to finish, failing after ``timeout_s``."""
-    if not query.awaitTermination(timeout_s):
+    What was printed is also kept, as ``tap`` (``count`` or ``line``) and
+    ``text``.
+    """
+    def echo(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                print(text)
+            yield batch
+
+    taps = F.array(F.struct(F.lit("count").alias("tap"), F.col("alarm_count").cast("string").alias("text")),
+                   F.struct(F.lit("line").alias("tap"), F.col("payload").alias("text")))
+    rows = decode.classify_messages(payloads).select(F.inline(taps)).where("text is not null")
+    return _to_files(rows.mapInArrow(echo, "tap string, text string"), out_path, checkpoint, trigger)
+
+
+def run_until_idle(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish; with ``timeout_s``, fail after that time."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
         raise query.exception()
 
 
-def run_for(query: StreamingQuery, seconds: float, settle_s: float = 10.0) -> None:
-    """Let a continuous query run for ``seconds``, then stop it between two
-    micro-batches (waiting up to ``settle_s`` for the running one to end)."""
-    deadline = time.monotonic() + seconds
-    while time.monotonic() < deadline and query.isActive:
-        time.sleep(0.5)
-    settle = time.monotonic() + settle_s
-    while query.isActive and query.status.get("isTriggerActive") and time.monotonic() < settle:
-        time.sleep(0.1)
+def run_until_fired(query: StreamingQuery, delay_ms: int = timers.ARRIVAL_DELAY_MS) -> None:
+    """Let a continuous query read all its input and fire the timers that it set, then stop it.
+
+    Timers last ``delay_ms``; after that time two more micro-batches without
+    input show that the last ones have fired.
+    """
+    query.processAllAvailable()
+    time.sleep(delay_ms / 1000)
+    done = query.lastProgress.batchId if query.lastProgress else -1
+    while query.isActive and (query.lastProgress is None or query.lastProgress.batchId < done + 2):
+        time.sleep(0.2)
+    if query.exception() is not None:
+        raise query.exception()
+    while query.status.get("isTriggerActive"):
+        time.sleep(0.05)
     query.stop()

@@ -31,6 +31,16 @@ RISE_STATE = T.StructType([
     T.StructField("rise", T.LongType()),
 ])
 
+KEYED_READING = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("server_id", T.StringType()),
+    T.StructField("kafka_ts", T.TimestampType()),
+    T.StructField("alarm_count", T.LongType()),
+])
+
+# An alert, or with a NULL rise_count a reading that came too late to count.
 RISE_OUTPUT = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("kafka_partition", T.IntegerType()),
@@ -72,6 +82,10 @@ def _after(pdf: pd.DataFrame, state) -> np.ndarray:
         (off > l_off) | ((off == l_off) & (topic > l_topic))))))
 
 
+def _same_message(pdf: pd.DataFrame, state) -> np.ndarray:
+    return ((pdf["kafka_partition"] == state[1]) & (pdf["kafka_offset"] == state[2]) & (pdf["topic"] == state[3])).to_numpy()
+
+
 def rise_lengths(counts: np.ndarray, prev_count: int | None, carry: int) -> np.ndarray:
     """Run lengths of strict rises for ``counts`` continuing a previous run.
 
@@ -92,9 +106,10 @@ class RisingAlarmTracker(StatefulProcessor):
     """Rising-alarm detection with the run carried across micro-batches.
 
     State per server: the order key of its last message, its count and the
-    current rise count.  Rows at or before the stored order key are
-    replays or copies and are skipped, so a restart or a repeated message
-    never double-counts.
+    current rise count.  A copy of that message is skipped, so a restart never
+    double-counts.  Older readings cannot join a run that has moved on; they
+    come out with a NULL ``rise_count``.  The order needs all of a server's rows
+    of a micro-batch at once, so bound micro-batches at the source.
     """
 
     def __init__(self, rises: int = 3):
@@ -110,7 +125,12 @@ class RisingAlarmTracker(StatefulProcessor):
         pdf = pdf.drop_duplicates(["topic", "kafka_partition", "kafka_offset"], keep="first")
         state = self.run.get() if self.run.exists() else None
         if state is not None:
-            pdf = pdf[_after(pdf, state)]
+            after = _after(pdf, state)
+            overtaken = pdf[~after & ~_same_message(pdf, state)].copy()
+            if not overtaken.empty:
+                overtaken["rise_count"] = pd.array([None] * len(overtaken), dtype="Int64")
+                yield overtaken[[f.name for f in RISE_OUTPUT.fields]]
+            pdf = pdf[after].copy()
         if pdf.empty:
             return
         counts = pdf["alarm_count"].to_numpy(dtype="int64")
@@ -170,33 +190,24 @@ class ArrivalTimers(StatefulProcessor):
 
 
 class EventTimers(StatefulProcessor):
-    """Job 2's event-time timers: ``delay_ms`` after each payload time.
+    """Job 2's event-time timers at each row's ``fire_ms``.
 
-    Each row registers a timer at its event time + delay unless that
-    instant is already behind the watermark; such a row is emitted as
-    ``late`` instead of being silently dropped.  Timers fire (``fired``
-    rows) as the watermark passes them.
+    A row whose instant is already behind the watermark is emitted as ``late``
+    instead of being silently dropped.  Timers fire (``fired`` rows) as the
+    watermark passes them.
     """
 
-    def __init__(self, delay_ms: int = 3000):
-        self.delay_ms = int(delay_ms)
-
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        fire = (_micros(pdf["event_time"]) // 1000 + self.delay_ms).astype("int64")
         watermark = timerValues.getCurrentWatermarkInMs()
-        late = fire <= watermark
-        for value in np.unique(fire[~late]):
-            self.handle.registerTimer(int(value))
-        if late.any():
-            out = pdf.loc[late, ["topic", "kafka_partition", "kafka_offset"]].copy()
-            out.insert(0, "fire_ms", fire[late])
-            out.insert(0, "server_id", key[0])
-            out.insert(0, "kind", "late")
-            yield out[[f.name for f in EVENT_TIMER_OUTPUT.fields]]
+        for pdf in rows:
+            late = (pdf["fire_ms"] <= watermark).to_numpy()
+            for value in np.unique(pdf["fire_ms"].to_numpy()[~late]):
+                self.handle.registerTimer(int(value))
+            if late.any():
+                yield pdf[late].assign(kind="late", server_id=key[0])[[f.name for f in EVENT_TIMER_OUTPUT.fields]]
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
