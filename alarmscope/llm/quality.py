@@ -21,7 +21,7 @@ from alarmscope.llm.words import mixed, parts, split_words, word_hashes
 WEIGHTS = 1 << 18
 # Labelled texts drawn for learning.
 TEXTS = 3000
-PASSES = 3
+PASSES = 6
 THRESHOLD = 0.3
 
 # Here a word is a run of letters and digits or a run of signs: "end!!" is two words.
@@ -41,10 +41,10 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, CLASSES)
     single = word_hashes(words)
     with np.errstate(over="ignore"):
-        pair = mixed(single[:-1] * np.uint64(3) + single[1:]) if len(single) else single
+        pair = mixed(single[1:] - single[:-1])  # the same for all words that repeat the one before
     both = np.empty(2 * len(single), np.uint64)
     both[::2] = single
-    both[1::2] = np.append(pair, single[-1:]) if len(single) else pair
+    both[1::2] = np.append(pair, single[-1:])
     last = words.first[1:][np.diff(words.first) > 0] - 1
     both[2 * last + 1] = single[last]  # a text's last word has no follower and counts twice
     return (both >> np.uint64(64 - WEIGHTS.bit_length() + 1)).astype(np.int64), 2 * words.first
@@ -54,8 +54,8 @@ def _probability(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def train(texts: list[str], labels: list[int], passes: int = PASSES, alpha: float = 0.3, beta: float = 1.0,
-          l1: float = 0.02, l2: float = 0.1, seed: int = 1) -> QualityModel:
+def train(texts: list[str], labels: list[int], passes: int = PASSES, alpha: float = 3.0, beta: float = 0.5,
+          l1: float = 0.01, l2: float = 0.01, seed: int = 1) -> QualityModel:
     """Fit the model to texts labelled 0 or 1, one update a text.
 
     A feature's value is the square root of its count, and each text's values
