@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from alarmscope.operators import landed
+from alarmscope.operators import landed, timers
 from alarmscope.plans import reading_jobs, topic_jobs
 from alarmscope.sources import sinks
 from alarmscope.sources.landed import read_landed_files
@@ -10,14 +10,14 @@ from tests import expected
 
 def test_alerts_by_event_day_round_trip_and_dynamic_overwrite(spark, sf01):
     path = tempfile.mkdtemp(prefix="alarmscope-days-") + "/alerts"
-    back = topic_jobs.store_alerts_by_event_day(spark, sf01, path)
+    back = topic_jobs.alerts_by_event_day(spark, sf01, path)
     cols = ["topic", "kafka_partition", "kafka_offset", "server_id", "location", "alarm_count", "event_time", "event_day"]
     got = {tuple(r) for r in back.select(*cols).collect()}
     assert got == expected.alerts_by_event_day(sf01)
     folders = [f for f in os.listdir(path) if f.startswith("event_day=")]
     assert "event_day=__HIVE_DEFAULT_PARTITION__" in folders and len(folders) > 3
     one_day = sorted(f for f in folders if "HIVE" not in f)[0].split("=")[1]
-    subset = topic_jobs.alerts_by_event_day(spark, sf01).where(f"event_day = DATE'{one_day}'")
+    subset = topic_jobs.event_day_alerts(spark, sf01).where(f"event_day = DATE'{one_day}'")
     sinks.write_by_day(subset, path, "event_day")
     again = {tuple(r) for r in spark.read.parquet(path).select(*cols).collect()}
     assert again == got
@@ -25,8 +25,8 @@ def test_alerts_by_event_day_round_trip_and_dynamic_overwrite(spark, sf01):
 
 def test_tsv_export_files_hold_one_line_per_reading(spark, sf01):
     path = tempfile.mkdtemp(prefix="alarmscope-tsv-") + "/export"
-    reading_jobs.export_readings_tsv(spark, sf01, path)
-    reading_jobs.export_readings_tsv(spark, sf01, path)
+    reading_jobs.publish_readings_tsv(spark, sf01, path)
+    reading_jobs.publish_readings_tsv(spark, sf01, path)
     written = sorted(r.value for r in spark.read.option("lineSep", "\n").text(path).collect())
     want = sorted(line for _, line in expected.encode_tsv(sf01))
     # Values quoted for embedded newlines span lines in a text file, so compare joined text.
@@ -59,3 +59,21 @@ def test_landed_files_reader_numbers_lines(spark):
     assert ok == [("export-1.jsonl", 1, 2), ("export-1.jsonl", 2, 3), ("export-2.jsonl", 1, 4), ("export-3.jsonl", 1, 5)]
     bad = sorted((r.line_no, r.reason) for r in landed.landed_line_rejects(lines).collect())
     assert bad == [(2, "invalid_count"), (4, "malformed_json")]
+
+
+def test_resumed_feed_commits_what_it_wrote(spark, sf01, tmp_path):
+    path = str(tmp_path / "resumed")
+    feed = topic_jobs.resume_from_committed_offsets(spark, sf01, path)
+    assert {tuple(r) for r in feed.collect()} == expected.resume_from_committed_offsets(sf01)
+    written = spark.read.parquet(f"{path}/feed").select("topic", "kafka_partition", "kafka_offset").union(
+        spark.read.parquet(f"{path}/quarantine").select("topic", "kafka_partition", "kafka_offset"))
+    commits = {(r.topic, r.kafka_partition): r.next_offset for r in spark.read.parquet(f"{path}/offsets").collect()}
+    for r in written.groupBy("topic", "kafka_partition").agg({"kafka_offset": "max"}).collect():
+        assert commits[r[0], r[1]] == r[2] + 1
+
+
+def test_deadline_state_merged_twice_changes_nothing(spark, sf01, tmp_path):
+    path = str(tmp_path / "state")
+    first = {tuple(r) for r in topic_jobs.upsert_deadline_state(spark, sf01, path).collect()}
+    again = timers.upsert_deadlines(spark.read.parquet(path), topic_jobs.latest_deadlines(spark, sf01)).collect()
+    assert {r[:2] for r in first} == {tuple(r)[:2] for r in again} and not any(r.changed for r in again)
