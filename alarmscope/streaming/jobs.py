@@ -15,6 +15,7 @@ that copies cannot harm (maxima, distinct counts) do without it.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable, Iterator
 
@@ -495,16 +496,20 @@ def run_until_idle(query: StreamingQuery, timeout_s: float | None = None) -> Non
 def run_until_fired(query: StreamingQuery, delay_ms: int = timers.ARRIVAL_DELAY_MS) -> None:
     """Let a continuous query read all its input and fire the timers that it set, then stop it.
 
-    Timers last ``delay_ms``; after that time two more micro-batches without
-    input show that the last ones have fired.
+    Timers last ``delay_ms``, so the first micro-batch that starts that long
+    after the last one with input has fired them all.
     """
-    query.processAllAvailable()
-    time.sleep(delay_ms / 1000)
-    done = query.lastProgress.batchId if query.lastProgress else -1
-    while query.isActive and (query.lastProgress is None or query.lastProgress.batchId < done + 2):
+    read_at = None
+    while query.isActive:
         time.sleep(0.2)
+        last = query.lastProgress
+        if last is None:
+            continue
+        started = dt.datetime.fromisoformat(last.timestamp).timestamp()
+        if last.numInputRows or read_at is None:
+            read_at = started + last.batchDuration / 1000
+        elif started > read_at + delay_ms / 1000:
+            break
     if query.exception() is not None:
         raise query.exception()
-    while query.status.get("isTriggerActive"):
-        time.sleep(0.05)
     query.stop()
