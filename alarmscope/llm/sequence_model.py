@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +73,28 @@ def token_counts(texts: DataFrame, text_col: str) -> DataFrame:
         .groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
 
 
+def _common_words(counts: DataFrame) -> pd.DataFrame:
+    """The end token and the most frequent words, ``COMMON`` at most, in that order.
+
+    A histogram of the counts in narrow steps tells from which count on they
+    fit, so that no more than these reach the driver.
+    """
+    step = F.floor(F.log2("n") * 16)
+    left, least = COMMON - 1, None
+    for size, words in sorted((tuple(r) for r in counts.groupBy(step).count().collect()), reverse=True):
+        left -= words
+        if left < 0:
+            break
+        least = size
+    frequent = F.lit(False) if least is None else step >= least
+    common = counts.where(frequent | (F.col("word") == 0)).toPandas()
+    return common.assign(other=common["word"] != 0).sort_values(["other", "n", "word"], ascending=[True, False, True])
+
+
 def _class_table(counts: DataFrame) -> LanguageModel:
     """A model without states yet, from the saved counts."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    common = counts.orderBy(F.col("word") != 0, F.desc("n"), "word").limit(COMMON).toPandas()
+    common = _common_words(counts)
     word = common["word"].to_numpy(np.int64).view(np.uint64)
     own = (np.arange(len(word)) < OWN_CLASS - 1) & (word != END)
     classes = np.where(own, np.arange(len(word)), common["class"].to_numpy(np.int64))
