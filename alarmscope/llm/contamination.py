@@ -101,8 +101,8 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_
     shared = marked.select("id", "mark", F.explode("fingerprints").alias("f")).join(wanted, "f") \
         .groupBy("id", "mark").agg(F.collect_set("f").alias("shared"))
 
-    near = _hashed(texts.dropDuplicates(["id", "mark"]).alias("t").join(shared.alias("s"), F.expr("t.id <=> s.id and t.mark = s.mark"))
-                   .select("t.id", "t.mark", "t.text", "s.shared"))
+    near = _hashed(texts.alias("t").join(shared.alias("s"), F.expr("t.id <=> s.id and t.mark = s.mark"))
+                   .select("t.id", "t.mark", "t.text", "s.shared").dropDuplicates(["id", "mark"]))
     grams = F.filter(F.sequence(F.lit(0), F.size("h") - 1), lambda i: F.array_contains("shared", F.get("g", i)))
     around = F.array_distinct(F.flatten(F.transform(grams, lambda i: F.filter(
         F.sequence(i - (WINDOW - 1), i), lambda p: (p >= 0) & (p <= F.size("h") - PASSAGE_WORDS)))))
