@@ -9,6 +9,8 @@ addresses and dates by their range.  Everything runs as DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,22 +35,26 @@ DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 FIRST_DAY, DAYS_SIDE = "1900-01-01", 271
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it, also inside lambdas."""
+    return F.get(F.transform(F.array(value), lambda v: use(v)), F.lit(0))
+
+
 def permuted(values: Column, sizes: Column, kind: str, key: str) -> Column:
     """An array of numbers permuted among all arrays of its shape; ``values[i]`` stays below ``sizes[i]``.
 
     Rounds take turns: each shifts one half of the array by amounts that a keyed
     hash derives from the other half, which the next round leaves alone.
     """
-    half = F.floor(F.size(values) / 2).cast("int")
-
-    def one_round(now: Column, number: Column) -> Column:
-        left = number % 2 == 0
+    def one_round(now: Column, number: Column, size: Column) -> Column:
+        half, left = F.floor(F.size(now) / 2).cast("int"), number % 2 == 0
         other = F.array_join(F.when(left, F.slice(now, half + 1, F.size(now))).otherwise(F.slice(now, 1, half)), ",")
-        shift = lambda i: F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), number, i, other), 256), 1, 12), 16, 10)
-        return F.transform(now, lambda x, i: F.when(
-            (i < half) == left, F.pmod(x + shift(i).cast("long"), F.get(sizes, i))).otherwise(x))
+        shift = lambda i, o: F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), number, i, o), 256), 1, 12), 16, 10)
+        return _let(other, lambda o: F.transform(now, lambda x, i: F.when(
+            (i < half) == left, F.pmod(x + shift(i, o).cast("long"), F.get(size, i))).otherwise(x)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), values.cast("array<bigint>"), one_round)
+    rounds = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
+    return _let(sizes, lambda size: F.aggregate(rounds, values.cast("array<bigint>"), lambda now, number: one_round(now, number, size)))
 
 
 def _symbols(text: Column) -> Column:
@@ -64,36 +70,41 @@ def _refilled(form: Column, symbols: Column) -> Column:
     """``form`` with its letters and digits replaced in turn by ``symbols``."""
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
 
-    def put(done: Column, c: Column) -> Column:
+    def put(done: Column, c: Column, new: Column) -> Column:
         own = c.rlike("[0-9A-Za-z]")
-        return F.struct(F.concat(done["text"], F.when(own, F.get(symbols, done["used"])).otherwise(c)).alias("text"),
+        return F.struct(F.concat(done["text"], F.when(own, F.get(new, done["used"])).otherwise(c)).alias("text"),
                         (done["used"] + own.cast("int")).alias("used"))
 
-    return F.aggregate(F.split(form, ""), start, put, lambda done: done["text"])
+    return _let(symbols, lambda new: F.aggregate(F.split(form, ""), start, lambda done, c: put(done, c, new), lambda done: done["text"]))
 
 
 def _in_kind(text: Column, kind: str, key: str) -> Column:
     """Digits become digits and letters letters of the same case; all else stays in its place."""
-    symbols = _symbols(text)
-    numbers = F.transform(symbols, lambda c: F.ascii(c) - _base(c))
-    sizes = F.transform(symbols, lambda c: F.when(c <= "9", 10).otherwise(26))
-    new = F.zip_with(permuted(numbers, sizes, kind, key), symbols, lambda n, c: F.char(n + _base(c)))
-    return _refilled(text, new)
+    def new(symbols: Column) -> Column:
+        numbers = F.transform(symbols, lambda c: F.ascii(c) - _base(c))
+        sizes = F.transform(symbols, lambda c: F.when(c <= "9", 10).otherwise(26))
+        return F.zip_with(permuted(numbers, sizes, kind, key), symbols, lambda n, c: F.char(n + _base(c)))
+
+    return _refilled(text, _let(_symbols(text), new))
 
 
 def check_sum(digits: Column, last_doubled: bool) -> Column:
     """Sum of an array of digits, every second one doubled and its digits added."""
-    doubled = lambda d, i: (F.size(digits) - i) % 2 == (1 if last_doubled else 0)
-    return F.aggregate(F.transform(digits, lambda d, i: F.when(doubled(d, i), d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d)),
-                       F.lit(0).cast("bigint"), lambda a, d: a + d)
+    def values(all_digits: Column) -> Column:
+        doubled = lambda i: (F.size(all_digits) - i) % 2 == (1 if last_doubled else 0)
+        return F.transform(all_digits, lambda d, i: F.when(doubled(i), d * 2 - F.when(d > 4, 9).otherwise(0)).otherwise(d))
+
+    return F.aggregate(_let(digits, values), F.lit(0).cast("bigint"), lambda a, d: a + d)
 
 
 def _card(text: Column, key: str) -> Column:
-    digits = F.transform(_symbols(text), lambda c: c.cast("bigint"))
-    front = F.slice(digits, 1, F.size(digits) - 1)
-    new = permuted(front, F.transform(front, lambda d: F.lit(10)), "card", key)
-    whole = F.concat(new, F.array(F.pmod(-check_sum(new, last_doubled=True), F.lit(10))))
-    return F.when(check_sum(digits, last_doubled=False) % 10 == 0, _refilled(text, whole.cast("array<string>"))).otherwise(text)
+    def new(digits: Column) -> Column:
+        front = F.slice(digits, 1, F.size(digits) - 1)
+        whole = lambda n: F.concat(n, F.array(F.pmod(-check_sum(n, last_doubled=True), F.lit(10)))).cast("array<string>")
+        changed = _let(permuted(front, F.transform(front, lambda d: F.lit(10)), "card", key), whole)
+        return F.when(check_sum(digits, last_doubled=False) % 10 == 0, _refilled(text, changed)).otherwise(text)
+
+    return _let(F.transform(_symbols(text), lambda c: c.cast("bigint")), new)
 
 
 def _address(text: Column, key: str) -> Column:
@@ -106,8 +117,8 @@ def _date(text: Column, key: str) -> Column:
     for sign, form in DATE_FORMATS.items():
         day = F.date_diff(F.try_to_timestamp(text, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("bigint")
         new = permuted(F.array(F.floor(day / DAYS_SIDE), day % DAYS_SIDE), F.array(F.lit(DAYS_SIDE), F.lit(DAYS_SIDE)), "date", key)
-        moved = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (new[0] * DAYS_SIDE + new[1]).cast("int")), form)
-        out = F.when(text.contains(sign) & (day >= 0) & (day < DAYS_SIDE ** 2), moved).otherwise(out)
+        moved = _let(new, lambda n: F.date_add(F.lit(FIRST_DAY).cast("date"), (n[0] * DAYS_SIDE + n[1]).cast("int")))
+        out = F.when(text.contains(sign) & (day >= 0) & (day < DAYS_SIDE ** 2), F.date_format(moved, form)).otherwise(out)
     return out
 
 
