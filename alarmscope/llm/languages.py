@@ -196,7 +196,10 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` whose text is in one of the languages of ``labelled``; texts without letters go."""
+    """``docs`` whose text is in one of the languages of ``labelled``, or holds a letter if it names none."""
     tagger = train_on(labelled)
-    found = docs.withColumn("_found", text_language(F.col("text"), tagger))
+    texts = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not tagger.languages:
+        return texts
+    found = texts.withColumn("_found", text_language(F.col("text"), tagger))
     return found.where(F.col("_found.lang") != UNKNOWN).drop("_found")

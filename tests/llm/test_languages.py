@@ -54,3 +54,9 @@ def test_odd_rows(spark, make_docs):
     assert languages.with_language(docs, docs).columns == docs.columns
     empty = languages.train_on(make_docs([]))
     assert docs.select(languages.text_language(F.col("text"), empty).alias("f")).where("f.lang = 'und'").count() == 7
+
+
+def test_documents_without_any_label_stay(make_docs):
+    docs = make_docs(["the one and the other", None, "", "12 + 3 = !", "der eine"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = languages.with_language(docs, docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 4}
