@@ -21,6 +21,8 @@ from alarmscope.llm.tables import read_corpus_table, saved
 PASSAGE_WORDS = 10
 GRAM = 4
 WINDOW = PASSAGE_WORDS - GRAM + 1
+# Shorter items are names, numbers and brief answers, which any text may hold.
+TELLING_WORDS = 6
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Fingerprints and passages of the items are broadcast up to this many rows (about 10 MB and 100 MB).
 BROADCAST_FINGERPRINTS = 500_000
@@ -118,21 +120,30 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_
     return found.select(F.col("m.id").alias(id_col), "m.mark", "n_words", "hits", "items")
 
 
+def _n_covered() -> Column:
+    """How many words of a text lie in its ``hits``."""
+    return F.size(F.array_distinct(F.flatten(F.transform("hits", lambda p: F.sequence(p["at"], p["at"] + p["length"] - 1)))))
+
+
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document how many of its words lie in passages of benchmark items, and of which items."""
     found = contaminated_passages(*(read_corpus_table(spark, tables_dir, t) for t in ("documents", "benchmark")))
-    covered = F.array_distinct(F.flatten(F.transform("hits", lambda p: F.sequence(p["at"], p["at"] + p["length"] - 1))))
     names = F.array_sort(F.col("items").cast("array<string>"))
     return found.select(
         "doc_id", "n_words",
-        F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce(_n_covered(), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join(names, ","), F.lit("")), 256).alias("items_sha256"),
         F.col("hits").isNotNull().alias("contaminated"))
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that repeat a passage of an evaluation item."""
-    found = contaminated_passages(docs, items, id_col, text_col).where("hits is not null") \
+    """``docs`` without the documents that repeat a passage of an evaluation item.
+
+    Items of fewer than ``TELLING_WORDS`` words only remove documents that
+    consist of nothing but items.
+    """
+    telling = F.exists("hits", lambda p: p["length"] >= TELLING_WORDS) | (_n_covered() == F.col("n_words"))
+    found = contaminated_passages(docs, items, id_col, text_col).where(F.col("hits").isNotNull() & telling) \
         .select(F.col(id_col).alias("_id"), F.col("mark").alias("_mark")).distinct()
     return docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_mark")), "left_anti")
