@@ -25,14 +25,19 @@ EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])"
 DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
 CARD = r"(?:[0-9]{13,19}|[0-9]{4} [0-9]{4} [0-9]{4} [0-9]{1,7}|[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{1,7})"
-PHONE = (r"(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,3}"
-         r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4})")
+# National forms with a fixed first digit: 06 12 34 56 78, 030 12345678, 0171/2345678, (030) 123456, 020 7946 0958, 612 345 678.
+NATIONAL = (r"(?:0[0-9](?:[ .-]?[0-9]{2}){4}|0[0-9]{10}|0[0-9]{2,4}[ /-][0-9]{5,8}|\(0[0-9]{1,4}\) ?[0-9]{3,8}(?: [0-9]{2,4}){0,3}"
+            r"|0[0-9]{2,4} [0-9]{3,4} [0-9]{3,4}|[6-9][0-9]{2} [0-9]{3} [0-9]{3}|[6-9][0-9]{2}(?: [0-9]{2}){3}|9[0-9] [0-9]{3} [0-9]{2} [0-9]{2})")
+PHONE = (r"(?:\+[0-9]{1,3}[ .-]?(?:\(0\) ?)?(?:(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,4}|[0-9](?:[ .-]?[0-9]{2,4}){3,4})"
+         rf"|\([0-9]{{3}}\) ?[0-9]{{3}}-[0-9]{{4}}|[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}|[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}|{NATIONAL})")
 PERSONAL = f"{EMAIL}|{ADDRESS}|" + "|".join(f"{_NO_WORD_BEFORE}{x}{_NO_WORD_AFTER}" for x in (CARD, DATE)) + \
     f"|(?<![0-9A-Za-z+]){PHONE}{_NO_WORD_AFTER}"
 
 DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 # Dates are permuted among the 271 * 271 days from here on, up to January 2101.
 FIRST_DAY, DAYS_SIDE = "1900-01-01", 271
+# Slashed dates with a day over 12 first are permuted among the 211 * 211 such days, up to March 2101.
+LATE_DAYS_SIDE = 211
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -112,8 +117,28 @@ def _address(text: Column, key: str) -> Column:
     return F.array_join(permuted(octets, F.array(*[F.lit(256)] * 4), "address", key).cast("array<string>"), ".")
 
 
+def _late_day(number: Column) -> Column:
+    """The day with this number (from 0) among those after the 12th of their month."""
+    months = lambda day: (F.year(day) - int(FIRST_DAY[:4])) * 12 + F.month(day) - 1
+    day = lambda month: F.date_add(F.lit(FIRST_DAY).cast("date"), (number + 12 * (month + 1)).cast("int"))
+    guess = F.floor(number / 18.437).cast("int")  # such days in a month, on average
+    fits = lambda month: (months(day(month)) == month) & (F.dayofmonth(day(month)) > 12)
+    return day(F.get(F.filter(F.sequence(guess - 1, guess + 1), fits), F.lit(0)))
+
+
+def _day_first(text: Column, key: str) -> Column:
+    """A slashed date that can only be read day first, as another such date."""
+    day = F.try_to_timestamp(text, F.lit("dd/MM/yyyy")).cast("date")
+    months = (F.year(day) - int(FIRST_DAY[:4])) * 12 + F.month(day)
+    number = F.date_diff(day, F.lit(FIRST_DAY).cast("date")).cast("bigint") - 12 * months
+    side = F.lit(LATE_DAYS_SIDE)
+    new = permuted(F.array(F.floor(number / side), number % side), F.array(side, side), "day first", key)
+    moved = _let(new, lambda n: _let(n[0] * side + n[1], _late_day))
+    return F.when((F.dayofmonth(day) > 12) & (number >= 0) & (number < LATE_DAYS_SIDE ** 2), F.date_format(moved, "dd/MM/yyyy")).otherwise(text)
+
+
 def _date(text: Column, key: str) -> Column:
-    out = text
+    out = F.when(text.rlike("^(?:1[3-9]|[23][0-9])/"), _day_first(text, key)).otherwise(text)
     for sign, form in DATE_FORMATS.items():
         day = F.date_diff(F.try_to_timestamp(text, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("bigint")
         new = permuted(F.array(F.floor(day / DAYS_SIDE), day % DAYS_SIDE), F.array(F.lit(DAYS_SIDE), F.lit(DAYS_SIDE)), "date", key)
@@ -126,8 +151,9 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that matches ``PERSONAL``; unchanged if its check fails."""
     digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
     local = F.substring_index(value, "@", 1)
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    number = F.substr(value, F.length(country) + 1)
+    country = F.when(value.rlike(rf"^{NATIONAL}$"), F.regexp_extract(value, r"^\(?[0-9]", 0)) \
+        .otherwise(F.regexp_extract(value, r"^\+[0-9]{1,3}(?:[ .-]?\(0\)|(?=[ .(-]))", 0))
+    number = F.substr(value, F.length(country) + 1)  # what stands before it stays
     return (
         F.when(value.contains("@"), F.concat(_in_kind(local, "email", key), F.substr(value, F.length(local) + 1)))
         .when(value.rlike(rf"^{ADDRESS}$"), _address(value, key))
