@@ -196,10 +196,13 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` whose text is in one of the languages of ``labelled``, or holds a letter if it names none."""
+    """``docs`` whose text holds a letter, each without a ``lang`` given the one found.
+
+    Languages are learned from ``labelled``; if it names none, ``lang`` stays as it is.
+    """
     tagger = train_on(labelled)
     texts = docs.where(F.col("text").rlike(r"\p{L}"))
     if not tagger.languages:
         return texts
-    found = texts.withColumn("_found", text_language(F.col("text"), tagger))
-    return found.where(F.col("_found.lang") != UNKNOWN).drop("_found")
+    unnamed = F.when(F.col("lang").isNull(), F.col("text"))  # the others are not searched
+    return texts.withColumn("lang", F.coalesce("lang", text_language(unnamed, tagger)["lang"]))

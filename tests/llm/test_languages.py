@@ -60,3 +60,9 @@ def test_documents_without_any_label_stay(make_docs):
     docs = make_docs(["the one and the other", None, "", "12 + 3 = !", "der eine"]).withColumn("lang", F.lit(None).cast("string"))
     kept = languages.with_language(docs, docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 4}
+
+
+def test_missing_labels_are_filled_in(make_docs):
+    texts = ["the one and the other of them", "der eine und der andere", "the other one and the one", "der andere und der eine", "12"]
+    docs = make_docs(texts).withColumn("lang", F.when(F.col("doc_id") == 0, "en").when(F.col("doc_id") == 1, "de"))
+    assert {r.doc_id: r.lang for r in languages.with_language(docs, docs).collect()} == {0: "en", 1: "de", 2: "en", 3: "de"}
