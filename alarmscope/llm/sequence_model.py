@@ -1,22 +1,25 @@
 """Text likelihoods under a hidden Markov language model trained on the corpus.
 
-Latent states emit words by way of word classes: each of the most frequent
-words is a class of its own, all others share classes by their ending, and a
-word's part in its class follows from its exact count.  So the tables that
-training passes around have a fixed size, whatever the vocabulary.  Baum-Welch
-counts are summed over all partitions of the corpus, and the scaled forward
-recursion gives the exact probability of a text.
+Every word of the corpus has its own emission probability in every latent
+state.  These are kept in a table by word, which grows with the vocabulary and
+never lies in one process: the corpus is cut into blocks of texts, each block
+gets the rows of its own words by a join, and the Baum-Welch counts of all
+blocks are summed by word again.  The scaled forward recursion gives the exact
+probability of a text.
+
+A state's emissions are held as lifts: how much likelier the state makes a word
+than its count alone does.  Each word counts once more than it was seen, shared
+out among the states as all tokens are; a word never seen has a lift of 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmscope.llm.chains import forward_backward
@@ -24,205 +27,200 @@ from alarmscope.llm.tables import read_corpus_table, saved
 from alarmscope.llm.words import parts, split_words, word_hashes
 
 STATES = 8
-OWN_CLASS = 2048  # words with a class of their own
-SHARED_CLASSES = 512
-COMMON = 1 << 16  # words whose counts every task holds; the others are joined
+BLOCK_BYTES = 24_000_000  # of text; larger blocks repeat fewer words
+SLICE_TOKENS = 1 << 19  # of a block that are in work at a time
 START_TEXTS = 1000  # texts that the first guess of the states is drawn from
 START_ROUNDS = 12
-ROUNDS = 2  # Baum-Welch rounds over the whole corpus
+SETTLED = 0.002  # Baum-Welch ends once a round adds less to the mean log10 probability of a token
 END = np.uint64(0)
 
+_SUMS = [f"s{k}" for k in range(STATES)]
+# Rows of summed counts that belong to no word: transitions from each state, first states, all tokens, log10 likelihood.
+_STARTS, _TOTALS, _LIKELIHOOD = STATES + 1, STATES + 2, STATES + 3
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sizes of the training corpus, its common words (sorted hashes), and the learned states."""
+    """Sizes of the training corpus, and how states follow each other."""
 
     tokens: int
     distinct: int
-    words: np.ndarray
-    log_counts: np.ndarray
-    classes: np.ndarray
-    log_shared: np.ndarray  # log10 of each shared class's tokens, words and 1
-    emit: np.ndarray
     move: np.ndarray
     start: np.ndarray
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an end token after each text, shared class of each, and where texts begin."""
-    words = split_words(texts)
-    ending = words.data[words.end - 1].astype(np.int64) * 263 + np.where(
-        words.end - words.start > 1, words.data[words.end - 2], 0)
-    hashes = np.insert(word_hashes(words), words.first[1:], END)
-    shared = np.insert(ending * 40503 // 64 % SHARED_CLASSES, words.first[1:], 0)
-    return hashes, shared + OWN_CLASS, words.first + np.arange(len(words.first))
-
-
-def token_counts(texts: DataFrame, text_col: str) -> DataFrame:
-    """``word`` (hash), ``class``, ``n`` over all tokens of the column, one row for each different token."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in parts(batch.column(0)):
-                hashes, shared, _ = _tokens(batch.column(0)[a:b])
-                word, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(shared[at].astype(np.int32)), pa.array(n)],
-                                                 ["word", "class", "n"])
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes with an end token after each text, and where texts begin."""
+    hashes, sizes = [], []
+    for a, b in parts(texts):
+        words = split_words(texts[a:b])
+        hashes.append(np.insert(word_hashes(words), words.first[1:], END))
+        sizes.append(np.diff(words.first) + 1)
+    return np.concatenate(hashes), np.concatenate([[0], *sizes]).cumsum()
 
-    return texts.select(text_col).mapInArrow(count, "word long, class int, n long") \
-        .groupBy("word").agg(F.min("class").alias("class"), F.sum("n").alias("n"))
 
+def _in_blocks(text: Column, row: Column) -> Column:
+    """``block, codes, words, counts``: a text's tokens as places in the list of its block's different words.
 
-def _common_words(counts: DataFrame) -> pd.DataFrame:
-    """The end token and the most frequent words, ``COMMON`` at most, in that order.
-
-    A histogram of the counts in narrow steps tells from which count on they
-    fit, so that no more than these reach the driver.
+    The first text of a block carries that list.  ``row`` numbers the rows.
     """
-    step = F.floor(F.log2("n") * 16)
-    left, least = COMMON - 1, None
-    for size, words in sorted((tuple(r) for r in counts.groupBy(step).count().collect()), reverse=True):
-        left -= words
-        if left < 0:
-            break
-        least = size
-    frequent = F.lit(False) if least is None else step >= least
-    common = counts.where(frequent | (F.col("word") == 0)).toPandas()
-    return common.assign(other=common["word"] != 0).sort_values(["other", "n", "word"], ascending=[True, False, True])
-
-
-def _class_table(counts: DataFrame) -> LanguageModel:
-    """A model without states yet, from the saved counts."""
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    common = _common_words(counts)
-    word = common["word"].to_numpy(np.int64).view(np.uint64)
-    own = (np.arange(len(word)) < OWN_CLASS - 1) & (word != END)
-    classes = np.where(own, np.arange(len(word)), common["class"].to_numpy(np.int64))
-    classes[word == END] = OWN_CLASS - 1
-    sizes = np.ones(SHARED_CLASSES)
-    for row in counts.groupBy("class").agg(F.sum("n"), F.count("n")).collect():
-        sizes[row[0] - OWN_CLASS] += row[1] + row[2]
-    alone = classes < OWN_CLASS
-    np.subtract.at(sizes, common["class"].to_numpy(np.int64)[alone] - OWN_CLASS, common["n"].to_numpy(np.float64)[alone] + 1)
-    order = np.argsort(word)
-    flat = np.ones((OWN_CLASS + SHARED_CLASSES, STATES)) / (OWN_CLASS + SHARED_CLASSES)
-    return LanguageModel(
-        int(total[0]), int(total[1]), word[order], np.log10(common["n"].to_numpy(np.float64) + 1)[order], classes[order],
-        np.log10(sizes), flat, np.full((STATES, STATES), 1 / STATES), np.full(STATES, 1 / STATES))
-
-
-def _look_up(model: LanguageModel, hashes: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether each token is a common word, its place among them, and its class."""
-    if not len(model.words):
-        return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64), np.where(hashes == END, OWN_CLASS - 1, shared)
-    at = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-    common = model.words[at] == hashes
-    return common, at, np.where(common, model.classes[at], np.where(hashes == END, OWN_CLASS - 1, shared))
-
-
-def _expected(model: LanguageModel, texts: pa.Array) -> np.ndarray:
-    """Baum-Welch counts of some texts: emissions by class, then transitions, then first states."""
-    hashes, shared, first = _tokens(texts)
-    _, _, classes = _look_up(model, hashes, shared)
-    chains = forward_backward(model.emit.astype(np.float32)[classes], first, model.move, model.start.astype(np.float32), moves=True)
-    emitted = np.stack([np.bincount(classes, chains.likely[:, k], len(model.emit)) for k in range(STATES)], axis=1)
-    return np.concatenate([emitted, chains.moves, chains.likely[first[:-1]].sum(axis=0, dtype=np.float64)[None]])
-
-
-def _with_states(model: LanguageModel, counts: np.ndarray) -> LanguageModel:
-    """The model re-estimated from Baum-Welch counts; no probability becomes zero."""
-    emitted, moved, begun = np.split(counts, [len(model.emit), len(model.emit) + STATES])
-    usual = (emitted.sum(axis=1, keepdims=True) + 0.1) / (emitted.sum() + 0.1 * len(emitted))
-    emit = emitted + 5 * usual
-    move, start = moved + 0.1, begun[0] + 0.1
-    return replace(model, emit=emit / emit.sum(axis=0), move=move / move.sum(axis=1, keepdims=True), start=start / start.sum())
-
-
-def _first_guess(model: LanguageModel, texts: pa.Array, seed: int = 1) -> LanguageModel:
-    """States learned from a few texts, each text starting out in a state of its own choice."""
-    hashes, shared, first = _tokens(texts)
-    _, _, classes = _look_up(model, hashes, shared)
-    dice = np.random.default_rng(seed)
-    belief = np.repeat(dice.dirichlet(np.full(STATES, 0.3), len(texts)), np.diff(first), axis=0)
-    emitted = np.stack([np.bincount(classes, belief[:, k], len(model.emit)) for k in range(STATES)], axis=1)
-    stay = len(hashes) * (0.1 / STATES + 0.9 * np.eye(STATES)) / STATES
-    model = _with_states(model, np.concatenate([emitted, stay, np.ones((1, STATES))]))
-    for _ in range(START_ROUNDS):
-        model = _with_states(model, sum(_expected(model, texts[a:b]) for a, b in parts(texts)))
-    return model
-
-
-def train(texts: DataFrame, text_col: str = "text", rounds: int = ROUNDS) -> tuple[LanguageModel, DataFrame]:
-    """Train on all rows of ``texts``; returns the model and the saved table of all token counts.
+
+    @F.arrow_udf("block long, codes binary, words array<long>, counts array<long>")
+    def encoded(texts: pa.Array, rows: pa.Array) -> pa.Array:
+        done = []
+        for a, b in parts(texts, BLOCK_BYTES):
+            if a == b:
+                continue
+            hashes, first = _tokens(texts[a:b])
+            words, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            codes = codes.astype(np.min_scalar_type(len(words)))
+            alone = lambda x: pa.array([x, *[None] * (b - a - 1)], pa.list_(pa.int64()))
+            done.append(pa.StructArray.from_arrays(
+                [pa.array(np.full(b - a, rows[a].as_py())), pa.array([codes[i:j].tobytes() for i, j in zip(first[:-1], first[1:])], pa.binary()),
+                 alone(words.view(np.int64)), alone(counts)], ["block", "codes", "words", "counts"]))
+        return pa.concat_arrays(done) if done else pa.array([], pa.struct(
+            [("block", pa.int64()), ("codes", pa.binary()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]))
+
+    return encoded(text, row)
+
+
+def _block_words(rows: DataFrame) -> DataFrame:
+    """``block, at, word, seen`` of each block's different words."""
+    return rows.where("words is not null").select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")) \
+        .select("block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("seen"))
+
+
+def _with_lifts(rows: DataFrame, table: DataFrame, *more: str) -> DataFrame:
+    """Each block's words with their ``lift`` and ``more`` columns of ``table``; 1 and 0 for words that it lacks."""
+    found = _block_words(rows).drop("seen").join(table, "word", "left")
+    own = F.col("block").alias("block")  # else a cogroup could not tell it from that of ``rows``
+    return found.select(own, "at", "word", F.coalesce("lift", F.array(*[F.lit(1.0).cast("float")] * STATES)).alias("lift"),
+                        *(F.coalesce(c, F.lit(0)).alias(c) for c in more))
+
+
+def _block(texts: pa.Table, words: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Table, np.ndarray]:
+    """Tokens of a block, where its texts begin, its words in their order, and these words' lifts."""
+    words = words.sort_by("at").combine_chunks()
+    raw = texts.column("codes").to_pylist()
+    kind = np.min_scalar_type(len(words))
+    first = np.cumsum([0, *(len(x) // kind.itemsize for x in raw)])
+    lifts = words.column("lift").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(raw), kind), first, words, lifts.astype(np.float32).reshape(-1, STATES)
+
+
+def _slices(first: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of whole texts of about ``SLICE_TOKENS`` each."""
+    edges = [0, *(np.flatnonzero(np.diff(first[:-1] // SLICE_TOKENS)) + 1).tolist(), len(first) - 1]
+    return ((a, b) for a, b in zip(edges[:-1], edges[1:]) if b > a)
+
+
+def _expected(codes: np.ndarray, first: np.ndarray, lifts: np.ndarray, move: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Baum-Welch counts of some texts: of each word, and those that belong to no word."""
+    emitted, others = np.zeros(lifts.shape), np.zeros((_LIKELIHOOD, STATES))
+    for a, b in _slices(first):
+        own, begin = codes[first[a]:first[b]], first[a:b + 1] - first[a]
+        chains = forward_backward(lifts[own], begin, move, start.astype(np.float32), moves=True)
+        for k in range(STATES):
+            emitted[:, k] += np.bincount(own, chains.likely[:, k], len(lifts))
+        others[:STATES] += chains.moves
+        others[_STARTS - 1] += chains.likely[begin[:-1]].sum(axis=0, dtype=np.float64)
+        others[_LIKELIHOOD - 1, 0] += chains.log_sum.sum() / np.log(10)
+    others[_TOTALS - 1] = emitted.sum(axis=0)
+    return emitted, others
+
+
+def _chain(others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Transitions, first states and the states' shares of all tokens; no probability becomes zero."""
+    move, start, share = others[:STATES] + 0.1, others[_STARTS - 1] + 0.1, others[_TOTALS - 1] + 1e-9
+    return move / move.sum(axis=1, keepdims=True), start / start.sum(), share / share.sum()
+
+
+def _first_guess(texts: pa.Array, seed: int = 1) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """Lifts, transitions and first states learned from a few texts, each starting out in a state of its own choice."""
+    hashes, first = _tokens(texts)
+    words, codes, n = np.unique(hashes, return_inverse=True, return_counts=True)
+    belief = np.repeat(np.random.default_rng(seed).dirichlet(np.full(STATES, 0.3), len(texts)), np.diff(first), axis=0)
+    emitted = np.stack([np.bincount(codes, belief[:, k], len(words)) for k in range(STATES)], axis=1)
+    others = np.ones((_LIKELIHOOD, STATES))
+    others[:STATES] = len(hashes) * (0.1 / STATES + 0.9 * np.eye(STATES)) / STATES
+    others[_TOTALS - 1] = emitted.sum(axis=0)
+    for left in range(START_ROUNDS, -1, -1):
+        move, start, share = _chain(others)
+        lifts = ((1 + emitted / share) / (1 + n[:, None])).astype(np.float32)
+        if left:
+            emitted, others = _expected(codes, first, lifts, move, start)
+    table = pa.table([words.view(np.int64), pa.FixedSizeListArray.from_arrays(lifts.ravel(), STATES).cast(pa.list_(pa.float32()))], names=["word", "lift"])
+    return table, move, start
+
+
+def train(texts: DataFrame, text_col: str = "text", rounds: int | None = None) -> tuple[LanguageModel, DataFrame]:
+    """Train on all rows of ``texts``; returns the model and the saved table ``word, n, lift`` of all words.
 
     Null texts count as empty ones, which are an end token alone.  Only the
-    first guess of the states comes from a bounded draw of texts; counts and
-    every Baum-Welch round cover the whole table.
+    first guess of the states comes from a bounded draw of texts; every
+    Baum-Welch round covers the whole table.  They go on until the likelihood
+    has settled, or for a given number of ``rounds``.
     """
-    counts = saved(token_counts(texts, text_col))
-    model = _class_table(counts)
-    if not model.tokens:
-        return model, counts
-    texts_n = texts.count()
+    spark = texts.sparkSession
+    rows = saved(texts.select(_in_blocks(F.col(text_col), F.monotonically_increasing_id()).alias("p")).select("p.*"))
+    counts = saved(_block_words(rows).groupBy("word").agg(F.sum("seen").alias("n")))
+    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     draw = F.pmod(F.xxhash64(F.col(text_col), F.lit("states")), F.lit(1 << 30)) / (1 << 30)
-    drawn = sorted(r[0] for r in texts.where(F.col(text_col).isNotNull() & (draw < START_TEXTS / texts_n)).select(text_col).distinct().collect())
-    model = _first_guess(model, pa.array(drawn or [""], pa.string()))
-    for _ in range(rounds):
-        shared = texts.sparkSession.sparkContext.broadcast(model)  # of a fixed size
-
-        def expected(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = 0
-            for batch in batches:
-                for a, b in parts(batch.column(0)):
-                    total = total + _expected(shared.value, batch.column(0)[a:b])
-            if not isinstance(total, int):
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["slot", "n"])
-
-        summed = texts.select(text_col).mapInArrow(expected, "slot long, n double").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-        size = (len(model.emit) + STATES + 1, STATES)
-        model = _with_states(model, np.bincount(summed["slot"], summed["n"], size[0] * size[1]).reshape(size))
-    return model, counts
-
-
-_SCORED = "tokens long, known long, base double, own double, rare array<long>"
+    share = START_TEXTS / max(1, rows.count())
+    drawn = sorted(r[0] for r in texts.where(F.col(text_col).isNotNull() & (draw < share)).select(text_col).distinct().collect())
+    guess, move, start = _first_guess(pa.array(drawn or [""], pa.string()))
+    lifts = spark.createDataFrame(guess, "word long, lift array<float>")
+    before, done = -np.inf, 0
+    while tokens and (rounds is None or done < rounds):
+
+        def expected(texts: pa.Table, words: pa.Table) -> pa.Table:
+            codes, first, words, lift = _block(texts, words)
+            emitted, others = _expected(codes, first, lift, move, start)
+            word = np.concatenate([words.column("word").to_numpy(), np.zeros(len(others), np.int64)])
+            slot = np.concatenate([np.zeros(len(words), np.int32), np.arange(1, len(others) + 1, dtype=np.int32)])
+            sums = np.concatenate([emitted, others]).astype(np.float32)
+            return pa.table([word, slot, *sums.T.copy()], names=["word", "slot", *_SUMS])
+
+        found = rows.select("block", "codes").groupBy("block").cogroup(_with_lifts(rows, lifts).groupBy("block")) \
+            .applyInArrow(expected, "word long, slot int, " + ", ".join(f"{s} float" for s in _SUMS))
+        summed = saved(found.groupBy("word", "slot").agg(*(F.sum(s).alias(s) for s in _SUMS)))
+        others = np.array([r[2:] for r in summed.where("slot > 0").orderBy("slot").collect()])
+        move, start, share = _chain(others)
+        seen = sum(F.col(s) for s in _SUMS)
+        lifts = summed.where("slot = 0").select("word", F.array(
+            *(((1 + F.col(s) / float(p)) / (1 + seen)).cast("float") for s, p in zip(_SUMS, share))).alias("lift"))
+        now, done = others[_LIKELIHOOD - 1, 0] / tokens, done + 1
+        if rounds is None and now - before < SETTLED:
+            break
+        before = now
+    return LanguageModel(int(tokens), int(distinct), move, start), saved(counts.join(lifts, "word"))
 
 
 def text_likelihood(docs: DataFrame, model: LanguageModel, counts: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without the text and with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is log10 of a text's probability under the model and
-    ``base_score`` under single-word counts with one added to each.  Common
-    words are looked up in place; the others go through a join with the counts.
+    ``base_score`` under single-word counts with one added to each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf(_SCORED)
-    def partly(texts: pa.Array) -> pa.Array:
-        m, done = shared.value, []
-        for a, b in parts(texts):
-            hashes, ending, first = _tokens(texts[a:b])
-            common, at, classes = _look_up(m, hashes, ending)
-            chains = forward_backward(m.emit[classes], first, m.move, m.start, backward=False)
-            by_text = lambda x: np.add.reduceat(x, first[:-1])
-            base = np.where(common, m.log_counts[at], 0.0) if len(m.words) else np.zeros(len(hashes))
-            in_shared = classes >= OWN_CLASS
-            within = np.where(in_shared, base - m.log_shared[np.maximum(classes - OWN_CLASS, 0)], 0.0)
-            ends = np.concatenate([[0], np.cumsum(by_text((~common).astype(np.int64)))]).astype(np.int32)
-            rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[~common].view(np.int64)))
-            done.append(pa.StructArray.from_arrays(
-                [pa.array(np.diff(first)), pa.array(by_text(common.astype(np.int64))), pa.array(by_text(base)),
-                 pa.array(chains.log_sum / np.log(10) + by_text(within)), rare], ["tokens", "known", "base", "own", "rare"]))
-        return pa.concat_arrays(done)
-
-    others = [c for c in docs.columns if c != text_col]
-    rows = saved(docs.withColumn("_p", partly(F.col(text_col))).drop(text_col).withColumn("_row", F.monotonically_increasing_id()))
-    rare = rows.select("_row", F.explode("_p.rare").alias("word")).join(counts.select("word", "n"), "word") \
-        .groupBy("_row").agg(F.count("n").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_log"))
-    known, log = (F.coalesce(F.col(c), F.lit(0)) for c in ("_known", "_log"))
-    return rows.join(rare, "_row", "left").select(
-        *(F.col(f"`{c}`") for c in others), F.col("_p.tokens").alias("n_tokens"), (F.col("_p.known") + known).alias("n_known"),
-        (F.col("_p.base") + log - F.col("_p.tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
-        (F.col("_p.own") + log).alias("score"))
+    each = float(np.log10(model.tokens + model.distinct + 1))
+
+    def scores(texts: pa.Table, words: pa.Table) -> pa.Table:
+        codes, first, words, lifts = _block(texts, words)
+        n, done = words.column("n").to_numpy(), []
+        for a, b in _slices(first):
+            own, begin = codes[first[a]:first[b]], first[a:b + 1] - first[a]
+            chains = forward_backward(lifts[own].astype(np.float64), begin, model.move, model.start, backward=False)
+            base = np.add.reduceat(np.log10(n + 1)[own], begin[:-1]) - np.diff(begin) * each
+            done.append((np.diff(begin), np.add.reduceat((n > 0).astype(np.int64)[own], begin[:-1]), base, base + chains.log_sum / np.log(10)))
+        return pa.table([texts.column("_row"), *map(np.concatenate, zip(*done))], names=["_row", "n_tokens", "n_known", "base_score", "score"])
+
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id())
+                 .select(*others, "_row", _in_blocks(F.col(text_col), F.col("_row")).alias("_p")))
+    found = rows.select("_row", "_p.block", "_p.codes").groupBy("block") \
+        .cogroup(_with_lifts(rows.select("_p.*"), counts, "n").groupBy("block")) \
+        .applyInArrow(scores, "_row long, n_tokens long, n_known long, base_score double, score double")
+    return rows.join(found, "_row").select(*others, "n_tokens", "n_known", "base_score", "score")
 
 
 def likelihood_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,15 +32,19 @@ def test_report_has_exact_counts_and_beats_them_on_held_out_texts(spark, sf001,
 
 def test_probabilities_of_all_words_sum_to_one(spark, sf001):
     model, counts = sequence_model.train(spark.read.parquet(f"{sf001}/documents.parquet"), rounds=1)
-    assert np.allclose(model.emit.sum(axis=0), 1) and np.allclose(model.move.sum(axis=1), 1) and np.isclose(model.start.sum(), 1)
+    assert np.allclose(model.move.sum(axis=1), 1) and np.isclose(model.start.sum(), 1)
     table = counts.toPandas()
-    assert table["n"].sum() == model.tokens and len(table) == model.distinct > sequence_model.OWN_CLASS
-    hashes = table["word"].to_numpy().view(np.uint64)
-    _, _, classes = sequence_model._look_up(model, hashes, table["class"].to_numpy())
-    part = 10 ** (np.log10(table["n"] + 1) - model.log_shared[np.maximum(classes - sequence_model.OWN_CLASS, 0)])
-    for k in range(sequence_model.SHARED_CLASSES):  # the words of a class, and one unseen
-        assert np.isclose(part[classes == k + sequence_model.OWN_CLASS].sum() + 10 ** -model.log_shared[k], 1)
-    assert len(set(classes[classes < sequence_model.OWN_CLASS])) == (classes < sequence_model.OWN_CLASS).sum()
+    assert table["n"].sum() == model.tokens and len(table) == table["word"].nunique() == model.distinct
+    emit = (table["n"].to_numpy()[:, None] + 1) * np.stack(table["lift"]) / (model.tokens + model.distinct + 1)
+    assert np.allclose(emit.sum(axis=0) + 1 / (model.tokens + model.distinct + 1), 1, atol=1e-4)  # with one word unseen
+
+
+def test_rare_words_have_emissions_of_their_own(make_docs):
+    # Made-up words that end alike, each seen a few times on one of two subjects.
+    texts = [" ".join(f"{'sea' if i % 2 else 'hill'}{(i * 7 + j) % 3000}ing" for j in range(60)) for i in range(400)]
+    model, counts = sequence_model.train(make_docs(texts), rounds=1)
+    assert model.distinct > 2500
+    assert len({tuple(np.round(r.lift, 5)) for r in counts.where("n < 10").collect()}) > 1000
 
 
 def test_odd_rows(make_docs):
