@@ -61,13 +61,16 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``source, target, n``: pages of one host that link to another; ``pages`` has the column ``host``.
 
-    A host also counts as linked with the host that its name is a subdomain of.
+    A host also counts as linked with the nearest host that its name is a subdomain of.
     """
     targets = F.array_distinct(F.transform(F.regexp_extract_all(F.col(html_col), F.lit(LINK), F.lit(1)), _lower))
     written = pages.select(F.col("host").alias("source"), F.explode_outer(targets).alias("target"))  # explode would search each page twice
     hosts = pages.select("host").where("host <> ''").distinct()
-    parent = hosts.select(F.col("host").alias("source"), F.regexp_replace("host", r"^[^.]*\.?", "").alias("target"))
-    owned = parent.join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target")
+    names = F.split("host", r"\.")
+    above = F.transform(names, lambda _, i: F.array_join(F.slice(names, i + 1, F.size(names)), "."))
+    parents = hosts.select(F.col("host").alias("source"), F.explode(above).alias("target")).where("source <> target")
+    owned = parents.join(hosts.select(F.col("host").alias("target")), "target", "left_semi") \
+        .groupBy("source").agg(F.max_by("target", F.length("target")).alias("target"))
     both = owned.unionByName(owned.select(F.col("target").alias("source"), F.col("source").alias("target")))
     return written.unionByName(both).where("source <> target and source <> '' and target <> ''") \
         .groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))

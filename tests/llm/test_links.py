@@ -63,3 +63,10 @@ def test_hosts_without_rules_and_odd_rows(spark):
     assert by_id[9] == ("notexample.com", "/en/a", "com/", "allow")
     assert by_id[None][:2] == ("a", "/b://c.com/")
     assert links.judge_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_hosts_are_tied_to_their_nearest_ancestor_with_pages(spark):
+    hosts = ["example.com", "a.b.example.com", "x.a.b.example.com", "other.org"]
+    got = links.host_links(spark.createDataFrame([(h, None) for h in hosts], "host string, html string"))
+    ties = {("a.b.example.com", "example.com"), ("x.a.b.example.com", "a.b.example.com")}
+    assert {(r.source, r.target) for r in got.collect()} == ties | {(b, a) for a, b in ties}
