@@ -22,17 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alarmscope.config import run_folder
-from alarmscope.llm.tables import read_corpus_table, saved
+from alarmscope.llm.packed import bucket_edges, buckets_for, summed
+from alarmscope.llm.tables import Rounds, read_corpus_table, saved
 from alarmscope.llm.words import mixed, parts, split_words, word_hashes
 
 MAX_WORDS = 3
 MIN_COUNT = 10
 ENCLOSED_PERCENT = 50
 TOP = 2000
-SHARDS = 4
+SHARDS = 3
 BITMAP_BITS = 1 << 24
 PART_BYTES = 8_000_000  # of text that a task counts at a time
+HELD = 4_000_000  # counts that a merging task holds besides twice those that it keeps
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -51,17 +52,15 @@ def _places(texts: pa.Array, langs: pa.Array) -> Iterator[tuple]:
         yield lang[a:b], words, mixed(word_hashes(words) ^ np.repeat(lang[a:b], np.diff(words.first))), near
 
 
-def _longer(phrase: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def _longer(phrase: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Keys of phrases with one more word each."""
-    return (phrase << np.uint64(_TURN) | phrase >> np.uint64(64 - _TURN)) ^ keys
+    return (phrase << np.uint64(_TURN) | phrase >> np.uint64(64 - _TURN)) ^ words
 
 
-def _key(words: list[Column]) -> Column:
-    """The same key as a column."""
-    key = words[0]
-    for w in words[1:]:
-        key = F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN)).bitwiseXOR(w)
-    return key
+def _key(words: Column) -> Column:
+    """The key of a phrase given as an array of its words' keys."""
+    turned = lambda key: F.shiftleft(key, _TURN).bitwiseOR(F.shiftrightunsigned(key, 64 - _TURN))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda key, word: turned(key).bitwiseXOR(word))
 
 
 def _marked(bitmap: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -69,19 +68,32 @@ def _marked(bitmap: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _counted(batches: Iterator[pa.RecordBatch], max_words: int, words_too: bool, now: np.ndarray, cycle_ago: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Active phrases ``size, w0, w1, ..., n``; size 0 stands for all words of the language ``w0``."""
-    def rows(size: int, words: list[np.ndarray], n: np.ndarray) -> pa.RecordBatch:
-        columns = [w.view(np.int64) for w in words] + [np.zeros(len(n), np.int64)] * (max_words - len(words))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(len(n), size, np.int32), *columns, n.astype(np.int64))],
-                                          ["size", *(f"w{i}" for i in range(max_words)), "n"])
+_COUNTS = "size int, bucket int, phrases binary, counts binary"
 
+
+def _count_rows(size: int, phrases: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Sorted phrases and their counts, one row a bucket."""
+    edges = bucket_edges(phrases, buckets)
+    filled = np.flatnonzero(np.diff(edges))
+    n = n.astype(np.min_scalar_type(n.max(initial=0)))
+    cut = lambda x: pa.array([x[edges[b]: edges[b + 1]].tobytes() for b in filled], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(filled), size, np.int32)), pa.array(filled.astype(np.int32)), cut(phrases), cut(n)],
+                                      ["size", "bucket", "phrases", "counts"])
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    phrases = np.frombuffer(row["phrases"], np.uint64)
+    return phrases, np.frombuffer(row["counts"], f"u{len(row['counts']) // len(phrases)}").astype(np.int64)
+
+
+def _counted(batches: Iterator[pa.RecordBatch], max_words: int, buckets: int, words_too: bool, now: np.ndarray,
+             cycle_ago: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Active phrases by size; size 0 stands for all words of a language."""
     for batch in batches:
         for lang, words, keys, near in _places(batch["text"], batch["lang_key"]):
             if words_too:
-                yield rows(0, [lang], np.diff(words.first))
-                found, n = np.unique(keys, return_counts=True)
-                yield rows(1, [found], n)
+                yield _count_rows(0, *summed(lang, np.diff(words.first)), buckets)
+                yield _count_rows(1, *np.unique(keys, return_counts=True), buckets)
             phrase, whole = keys, np.ones(len(keys), bool)
             for size in range(2, max_words + 1):
                 if len(phrase) < 2:
@@ -89,21 +101,43 @@ def _counted(batches: Iterator[pa.RecordBatch], max_words: int, words_too: bool,
                 hits = [(m := _marked(bitmap, phrase))[:-1] & m[1:] for bitmap in (now, cycle_ago)]
                 whole = whole[:-1] & near[size - 2: size - 2 + len(whole) - 1]
                 phrase = _longer(phrase[:-1], keys[size - 1:])
-                at = np.flatnonzero(whole & hits[0] & ~hits[1])
-                if len(at):
-                    _, first, n = np.unique(phrase[at], return_index=True, return_counts=True)
-                    yield rows(size, [keys[at[first] + i] for i in range(size)], n)
-
-
-def _bitmap(counts: DataFrame, min_count: int, max_words: int, bits: int) -> np.ndarray:
-    """All phrases seen often enough that could be part of a longer one, as set bits."""
-    key = F.col("w0")
-    for size in range(2, max_words):
-        key = F.when(F.col("size") < size, key).otherwise(_key([F.col(f"w{i}") for i in range(size)]))
-    place = key.bitwiseAND(F.lit(bits - 1))
-    bit = F.expr("shiftleft(1L, cast(place & 63 as int))")
-    rows = counts.where((F.col("size").between(1, max_words - 1)) & (F.col("n") >= min_count)).select(place.alias("place")) \
-        .groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+                yield _count_rows(size, *np.unique(phrase[whole & hits[0] & ~hits[1]], return_counts=True), buckets)
+
+
+def _merged(batches: Iterator[pa.RecordBatch], min_count: int, complete: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """One row for the rows of a bucket; phrases of a complete size stay only if they are frequent."""
+    held, rows, size = [], 0, 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            size = row["size"]
+            held.append(_unpacked(row))
+            rows += len(held[-1][0])
+            if rows > 2 * len(held[0][0]) + HELD:
+                held = [summed(*map(np.concatenate, zip(*held)))]
+                rows = len(held[0][0])
+    phrases, n = summed(*map(np.concatenate, zip(*held)))
+    stay = (n >= min_count) | (size > complete) | (size == 0)
+    yield _count_rows(size, phrases[stay], n[stay], buckets)
+
+
+def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
+    """``size, key, n`` of the phrases seen often enough, and of all languages as size 0."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                phrases, n = _unpacked(row)
+                stay = (n >= min_count) | (row["size"] == 0)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(stay.sum(), row["size"], np.int32)), pa.array(phrases[stay].view(np.int64)),
+                                                  pa.array(n[stay])], ["size", "key", "n"])
+
+    return counts.mapInArrow(rows, "size int, key long, n long")
+
+
+def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
+    """The rows' ``key`` as set bits; what reaches this process has a fixed size."""
+    place = F.col("key").bitwiseAND(F.lit(bits - 1))
+    rows = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(bits // 64, np.uint64)
     bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return bitmap
@@ -111,47 +145,57 @@ def _bitmap(counts: DataFrame, min_count: int, max_words: int, bits: int) -> np.
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, shards: int = SHARDS,
                   bitmap_bits: int = BITMAP_BITS) -> DataFrame:
-    """``size, w0, w1, ..., n``: all phrases of ``docs`` (``text, lang_key``) that occur ``min_count`` times or more.
+    """``size, key, n``: all phrases of ``docs`` (``text, lang_key``) that occur ``min_count`` times or more.
 
-    ``w0`` and so on are the words' keys; size 0 gives the number of words of
-    the language ``w0``.
+    Size 0 gives the number of words of the language ``key``.
     """
-    spark, keys = docs.sparkSession, ["size", *(f"w{i}" for i in range(max_words))]
-    schema = "size int, " + ", ".join(f"{k} long" for k in (*keys[1:], "n"))
-    folder = run_folder(spark, "phrase_shards")
-    docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))).write.partitionBy("shard").parquet(folder)
-    dealt = spark.read.schema("text string, lang_key long, shard int").parquet(folder)
-
-    counts, bitmaps, step = spark.createDataFrame([], schema), [np.zeros(bitmap_bits // 64, np.uint64)], 0
-    while step < shards or not np.array_equal(bitmaps[-1], bitmaps[0]):
-        now, cycle_ago = bitmaps[-1], bitmaps[0] if step >= shards else np.zeros_like(bitmaps[0])
-        words_too = step < shards
-        found = dealt.where(F.col("shard") == step % shards).select("text", "lang_key").mapInArrow(
-            lambda batches: _counted(batches, max_words, words_too, now, cycle_ago), schema)
-        counts = counts.unionByName(found).groupBy(*keys).agg(F.sum("n").alias("n"))
-        step += 1
-        # After so many cycles, phrases of this size have completed theirs.
-        done = step // shards if step % shards == 0 else 0
-        counts = saved(counts.where((F.col("n") >= min_count) | (F.col("size") > done) | (F.col("size") == 0)))
-        bitmaps = [*bitmaps, _bitmap(counts, min_count, max_words, bitmap_bits)][-shards - 1:]
-    return counts.where((F.col("n") >= min_count) | (F.col("size") == 0))
-
-
-def _spelled(docs: DataFrame, wanted: DataFrame, bitmap_bits: int) -> DataFrame:
-    """``word, lang_key, spelling`` of the wanted words (``size, w0, n``)."""
-    bitmap = _bitmap(wanted, 0, 2, bitmap_bits)
-
+    spark = docs.sparkSession
+    buckets = buckets_for(docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
+    counts, bitmaps, step = spark.createDataFrame([], _COUNTS), [np.zeros(bitmap_bits // 64, np.uint64)], 0
+    with Rounds(spark, "phrase_shards") as shard_files, Rounds(spark, "phrase_counts") as rounds:
+        dealt = shard_files.keep(docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")), "shard")
+        while step < shards or not np.array_equal(bitmaps[-1], bitmaps[0]):
+            now, cycle_ago = bitmaps[-1], bitmaps[0] if step >= shards else np.zeros_like(bitmaps[0])
+            words_too = step < shards
+            found = dealt.where(F.col("shard") == step % shards).select("text", "lang_key").mapInArrow(
+                lambda batches: _counted(batches, max_words, buckets, words_too, now, cycle_ago), _COUNTS)
+            step += 1
+            complete = step // shards  # sizes whose last phrases have had their cycle
+
+            def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                return _merged(batches, min_count, complete, buckets)
+
+            counts = rounds.keep(counts.unionByName(found).groupBy("size", "bucket").applyInArrow(merge, _COUNTS))
+            growing = _frequent(counts.where(F.col("size").between(1, max_words - 1)), min_count)
+            bitmaps = [*bitmaps, _bitmap(growing, bitmap_bits)][-shards - 1:]
+        shard_files.clear()
+    return _frequent(counts, min_count)
+
+
+def _spelled(docs: DataFrame, bitmap: np.ndarray, max_words: int) -> DataFrame:
+    """``key, lang_key, words, phrase`` of all phrases of several words that ``bitmap`` marks, and perhaps others."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = [np.zeros(0, np.uint64)] * (max_words + 1)
         for batch in batches:
-            for lang, words, keys, _ in _places(batch["text"], batch["lang_key"]):
-                at = np.flatnonzero(_marked(bitmap, keys))
-                found, first = np.unique(keys[at], return_index=True)
-                at, raw = at[first], words.data.tobytes()
-                text = pa.array([raw[a:b] for a, b in zip(words.start[at], words.end[at])], pa.binary()).cast(pa.string(), safe=False)
-                of = lang[np.searchsorted(words.first, at, side="right") - 1]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(of.view(np.int64)), text], ["word", "lang_key", "spelling"])
-
-    return docs.mapInArrow(spell, "word long, lang_key long, spelling string").distinct()
+            for lang, words, keys, near in _places(batch["text"], batch["lang_key"]):
+                raw, phrase, whole = words.data.tobytes(), keys, np.ones(len(keys), bool)
+                for size in range(2, min(max_words, len(keys)) + 1):
+                    whole = whole[:-1] & near[size - 2: size - 2 + len(whole) - 1]
+                    phrase = _longer(phrase[:-1], keys[size - 1:])
+                    at = np.flatnonzero(whole & _marked(bitmap, phrase))
+                    new, first = np.unique(phrase[at], return_index=True)
+                    fresh = ~np.isin(new, told[size], assume_unique=True)
+                    new, at = new[fresh], at[first[fresh]]
+                    told[size] = np.concatenate([told[size], new])
+                    text = [b" ".join([raw[words.start[i]: words.end[i]] for i in range(a, a + size)]) for a in at.tolist()]
+                    of = lang[np.searchsorted(words.first, at, side="right") - 1]
+                    parts_of = pa.ListArray.from_arrays(pa.array(np.arange(0, size * len(at) + 1, size, dtype=np.int32)),
+                                                        pa.array(keys[at[:, None] + np.arange(size)].view(np.int64).ravel()))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(new.view(np.int64)), pa.array(of.view(np.int64)), parts_of, pa.array(text, pa.binary()).cast(pa.string(), safe=False)],
+                        ["key", "lang_key", "words", "phrase"])
+
+    return docs.mapInArrow(spell, "key long, lang_key long, words array<long>, phrase string").distinct()
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS, min_count: int = MIN_COUNT,
@@ -170,32 +214,27 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     lang = F.coalesce(F.col(lang_col), F.lit("und"))
     rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.xxhash64(lang).alias("lang_key"))
     found = phrase_counts(rows, max_words, min_count, shards, bitmap_bits)
-    words = F.slice(F.array(*(f"w{i}" for i in range(max_words))), 1, F.col("size"))
-    counts = found.where("size > 0").select(words.alias("words"), "n")
-    phrases = counts.where("size(words) > 1").withColumnRenamed("n", "a")
-
-    cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
-    part = lambda words, count: counts.select(F.col("words").alias(words), F.col("n").alias(count))
-    scored = cuts.withColumn("first", F.slice("words", 1, F.col("k"))).withColumn("rest", F.slice("words", F.col("k") + 1, max_words)) \
+    counts = saved(found)
+    several = counts.where("size > 1")
+    phrases = saved(_spelled(rows, _bitmap(several, bitmap_bits), max_words).join(several.select("key", F.col("n").alias("a")), "key"))
+
+    cuts = phrases.select("key", "words", "a", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
+    part = lambda key, count: counts.where("size > 0").select(F.col("key").alias(key), F.col("n").alias(count))
+    scored = cuts.withColumn("first", _key(F.slice("words", F.lit(1), F.col("k")))) \
+        .withColumn("rest", _key(F.slice("words", F.col("k") + 1, F.lit(max_words)))) \
         .join(part("first", "l"), "first").join(part("rest", "r"), "rest") \
         .withColumn("score", F.expr("cast(1000000 as decimal(38,0)) * cast(a as decimal(19,0)) * cast(a as decimal(19,0)) "
                                     "div (cast(l as decimal(19,0)) * cast(r as decimal(19,0)))")) \
-        .groupBy("words", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+        .groupBy("key").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     spans = F.flatten(F.transform(F.sequence(F.lit(2), F.size("words") - 1), lambda size: F.transform(
-        F.sequence(F.lit(1), F.size("words") - size + 1), lambda at: F.slice("words", at, size))))
-    enclosing = phrases.where("size(words) > 2").select(F.explode(spans).alias("words"), "a").groupBy("words").agg(F.max("a").alias("longer"))
-    kept = saved(scored.join(enclosing, "words", "left").where(F.expr(f"longer is null or 100 * longer < {int(enclosed_percent)} * a"))
-                 .select("words", "a", "cut.*"))
-
-    wanted = kept.select(F.explode("words").alias("w0")).distinct().select(F.lit(1).alias("size"), "w0", F.lit(1).alias("n"))
-    spelled = saved(_spelled(rows, wanted, bitmap_bits))
-    for i in range(max_words):
-        one = spelled.select(F.col("word").alias(f"w{i}"), F.col("spelling").alias(f"s{i}"), *(["lang_key"] if i == 0 else []))
-        kept = kept.withColumn(f"w{i}", F.get("words", F.lit(i))).join(one, f"w{i}", "left")
+        F.sequence(F.lit(1), F.size("words") - size + 1), lambda at: _key(F.slice("words", at, size)))))
+    enclosing = phrases.where("size(words) > 2").select(F.explode(spans).alias("key"), "a").groupBy("key").agg(F.max("a").alias("longer"))
     langs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key")).distinct()
-    totals = found.where("size = 0").select(F.col("w0").alias("lang_key"), "n").join(langs, "lang_key")
+    totals = counts.where("size = 0").select(F.col("key").alias("lang_key"), "n").join(langs, "lang_key")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return kept.withColumn("phrase", F.concat_ws(" ", *(f"s{i}" for i in range(max_words)))).join(totals, "lang_key") \
+    return phrases.join(scored, "key").join(enclosing, "key", "left") \
+        .where(F.expr(f"longer is null or 100 * longer < {int(enclosed_percent)} * a")).join(totals, "lang_key") \
+        .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score") \
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top) \
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
