@@ -1,11 +1,11 @@
 """Text likelihoods under a hidden Markov language model trained on the corpus.
 
 Every word of the corpus has its own emission probability in every latent
-state.  These are kept in a table by word, which grows with the vocabulary and
-never lies in one process: the corpus is cut into blocks of texts, each block
-gets the rows of its own words by a join, and the Baum-Welch counts of all
-blocks are summed by word again.  The scaled forward recursion gives the exact
-probability of a text.
+state.  The corpus is cut into blocks of texts, and a Baum-Welch round goes from
+blocks to words and back: each block counts how often its words stood in which
+state, the counts of all blocks are summed by word, and every block gets the
+sums of its own words for the next round.  So no process ever holds the whole
+vocabulary.  The scaled forward recursion gives the exact probability of a text.
 
 A state's emissions are held as lifts: how much likelier the state makes a word
 than its count alone does.  Each word counts once more than it was seen, shared
@@ -19,34 +19,40 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmscope.llm.chains import forward_backward
-from alarmscope.llm.tables import read_corpus_table, saved
+from alarmscope.llm.packed import bucket_edges, buckets_for
+from alarmscope.llm.tables import Rounds, read_corpus_table
 from alarmscope.llm.words import parts, split_words, word_hashes
 
 STATES = 8
 BLOCK_BYTES = 24_000_000  # of text; larger blocks repeat fewer words
-SLICE_TOKENS = 1 << 19  # of a block that are in work at a time
+STRETCH_TOKENS = 256  # that are learned from at a time; likelihoods are of whole texts
+SLICE_TOKENS = 1 << 20  # of a block that are in work at a time
 START_TEXTS = 1000  # texts that the first guess of the states is drawn from
 START_ROUNDS = 12
 SETTLED = 0.002  # Baum-Welch ends once a round adds less to the mean log10 probability of a token
 END = np.uint64(0)
 
-_SUMS = [f"s{k}" for k in range(STATES)]
-# Rows of summed counts that belong to no word: transitions from each state, first states, all tokens, log10 likelihood.
-_STARTS, _TOTALS, _LIKELIHOOD = STATES + 1, STATES + 2, STATES + 3
+# Sums that belong to no word: transitions from each state, first states, all tokens, log10 likelihood.
+_STARTS, _TOTALS, _REST = STATES, STATES + 1, STATES + 2
+_SHARE = (1 << 24) - 1  # shares of states are told as whole numbers up to this, three bytes each
+_NO_WORD = -1  # bucket of those sums
+_MESSAGE = "block long, bucket int, words binary, seen binary, shares binary, known long, others binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sizes of the training corpus, and how states follow each other."""
+    """Sizes of the training corpus, how states follow each other and how many tokens each has."""
 
     tokens: int
     distinct: int
     move: np.ndarray
     start: np.ndarray
+    share: np.ndarray
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,175 +65,264 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate([[0], *sizes]).cumsum()
 
 
-def _in_blocks(text: Column, row: Column) -> Column:
-    """``block, codes, words, counts``: a text's tokens as places in the list of its block's different words.
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of the rows ``text, learn, own``: ``own`` as a list, all else packed.
 
-    The first text of a block carries that list.  ``row`` numbers the rows.
+    Tokens are places in the sorted list of the block's different words; a null
+    text is empty.
     """
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for a, b in parts(batch["text"], BLOCK_BYTES):
+                if a == b:
+                    continue
+                hashes, first = _tokens(batch["text"][a:b])
+                words, codes = np.unique(hashes, return_inverse=True)
+                packed = (np.diff(first), batch["learn"][a:b].to_numpy(zero_copy_only=False), codes.astype(np.uint32), words)
+                own = pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch["own"][a:b])
+                yield pa.RecordBatch.from_arrays([pa.array([number]), own, *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
+                                                 ["block", "own", "sizes", "learn", "codes", "words"])
+                number += 1
 
-    @F.arrow_udf("block long, codes binary, words array<long>, counts array<long>")
-    def encoded(texts: pa.Array, rows: pa.Array) -> pa.Array:
-        done = []
-        for a, b in parts(texts, BLOCK_BYTES):
-            if a == b:
-                continue
-            hashes, first = _tokens(texts[a:b])
-            words, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-            codes = codes.astype(np.min_scalar_type(len(words)))
-            alone = lambda x: pa.array([x, *[None] * (b - a - 1)], pa.list_(pa.int64()))
-            done.append(pa.StructArray.from_arrays(
-                [pa.array(np.full(b - a, rows[a].as_py())), pa.array([codes[i:j].tobytes() for i, j in zip(first[:-1], first[1:])], pa.binary()),
-                 alone(words.view(np.int64)), alone(counts)], ["block", "codes", "words", "counts"]))
-        return pa.concat_arrays(done) if done else pa.array([], pa.struct(
-            [("block", pa.int64()), ("codes", pa.binary()), ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))]))
+    own = docs.schema["own"].dataType.simpleString()
+    return docs.mapInArrow(blocks, f"block long, own array<{own}>, sizes binary, learn binary, codes binary, words binary")
 
-    return encoded(text, row)
 
+def _slices(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of texts of similar length, of about ``SLICE_TOKENS`` each."""
+    order = np.argsort(sizes, kind="stable")
+    yield from np.split(order, np.flatnonzero(np.diff(np.cumsum(sizes[order]) // SLICE_TOKENS)) + 1)
 
-def _block_words(rows: DataFrame) -> DataFrame:
-    """``block, at, word, seen`` of each block's different words."""
-    return rows.where("words is not null").select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")) \
-        .select("block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("seen"))
 
+def _tokens_of(texts: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of all tokens of some texts."""
+    begin = np.cumsum(sizes[texts]) - sizes[texts]
+    return np.repeat(first[texts] - begin, sizes[texts]) + np.arange(sizes[texts].sum())
 
-def _with_lifts(rows: DataFrame, table: DataFrame, *more: str) -> DataFrame:
-    """Each block's words with their ``lift`` and ``more`` columns of ``table``; 1 and 0 for words that it lacks."""
-    found = _block_words(rows).drop("seen").join(table, "word", "left")
-    own = F.col("block").alias("block")  # else a cogroup could not tell it from that of ``rows``
-    return found.select(own, "at", "word", F.coalesce("lift", F.array(*[F.lit(1.0).cast("float")] * STATES)).alias("lift"),
-                        *(F.coalesce(c, F.lit(0)).alias(c) for c in more))
 
-
-def _block(texts: pa.Table, words: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Table, np.ndarray]:
-    """Tokens of a block, where its texts begin, its words in their order, and these words' lifts."""
-    words = words.sort_by("at").combine_chunks()
-    raw = texts.column("codes").to_pylist()
-    kind = np.min_scalar_type(len(words))
-    first = np.cumsum([0, *(len(x) // kind.itemsize for x in raw)])
-    lifts = words.column("lift").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return np.frombuffer(b"".join(raw), kind), first, words, lifts.astype(np.float32).reshape(-1, STATES)
-
-
-def _slices(first: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts of about ``SLICE_TOKENS`` each."""
-    edges = [0, *(np.flatnonzero(np.diff(first[:-1] // SLICE_TOKENS)) + 1).tolist(), len(first) - 1]
-    return ((a, b) for a, b in zip(edges[:-1], edges[1:]) if b > a)
-
-
-def _expected(codes: np.ndarray, first: np.ndarray, lifts: np.ndarray, move: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _expected(codes: np.ndarray, sizes: np.ndarray, lifts: np.ndarray, move: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Baum-Welch counts of some texts: of each word, and those that belong to no word."""
-    emitted, others = np.zeros(lifts.shape), np.zeros((_LIKELIHOOD, STATES))
-    for a, b in _slices(first):
-        own, begin = codes[first[a]:first[b]], first[a:b + 1] - first[a]
-        chains = forward_backward(lifts[own], begin, move, start.astype(np.float32), moves=True)
+    emitted, others = np.zeros(lifts.shape), np.zeros((_REST + 1, STATES))
+    # Long texts are learned from in stretches, so that all sequences in work take a similar number of steps.
+    pieces = -(-sizes // STRETCH_TOKENS)
+    first = np.cumsum(sizes) - sizes
+    within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begins = np.append(np.repeat(first, pieces) + within * STRETCH_TOKENS, sizes.sum())
+    for a in range(0, len(begins) - 1, SLICE_TOKENS // STRETCH_TOKENS):
+        here = begins[a: a + SLICE_TOKENS // STRETCH_TOKENS + 1]
+        own = codes[here[0]: here[-1]]
+        chains = forward_backward(lifts[own], here - here[0], move, start.astype(np.float32), moves=True)
         for k in range(STATES):
             emitted[:, k] += np.bincount(own, chains.likely[:, k], len(lifts))
         others[:STATES] += chains.moves
-        others[_STARTS - 1] += chains.likely[begin[:-1]].sum(axis=0, dtype=np.float64)
-        others[_LIKELIHOOD - 1, 0] += chains.log_sum.sum() / np.log(10)
-    others[_TOTALS - 1] = emitted.sum(axis=0)
+        others[_STARTS] += chains.likely[here[:-1] - here[0]].sum(axis=0, dtype=np.float64)
+        others[_REST, 0] += chains.log_sum.sum() / np.log(10)
+    others[_TOTALS] = emitted.sum(axis=0)
     return emitted, others
 
 
 def _chain(others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Transitions, first states and the states' shares of all tokens; no probability becomes zero."""
-    move, start, share = others[:STATES] + 0.1, others[_STARTS - 1] + 0.1, others[_TOTALS - 1] + 1e-9
+    move, start, share = others[:STATES] + 0.1, others[_STARTS] + 0.1, others[_TOTALS] + 1e-9
     return move / move.sum(axis=1, keepdims=True), start / start.sum(), share / share.sum()
 
 
-def _first_guess(texts: pa.Array, seed: int = 1) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """Lifts, transitions and first states learned from a few texts, each starting out in a state of its own choice."""
+def _lifts(seen: np.ndarray, shares: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Lifts of words seen so often, in states by these ``shares`` of them; ``share`` is that of all tokens."""
+    n = seen[:, None].astype(np.float32)
+    return (1 + n * shares / share.astype(np.float32)) / (1 + n)
+
+
+def _first_guess(texts: pa.Array, seed: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, their lifts, transitions and first states learned from a few texts, each starting out in a state of its own choice."""
     hashes, first = _tokens(texts)
     words, codes, n = np.unique(hashes, return_inverse=True, return_counts=True)
     belief = np.repeat(np.random.default_rng(seed).dirichlet(np.full(STATES, 0.3), len(texts)), np.diff(first), axis=0)
     emitted = np.stack([np.bincount(codes, belief[:, k], len(words)) for k in range(STATES)], axis=1)
-    others = np.ones((_LIKELIHOOD, STATES))
+    others = np.ones((_REST + 1, STATES))
     others[:STATES] = len(hashes) * (0.1 / STATES + 0.9 * np.eye(STATES)) / STATES
-    others[_TOTALS - 1] = emitted.sum(axis=0)
+    others[_TOTALS] = emitted.sum(axis=0)
     for left in range(START_ROUNDS, -1, -1):
         move, start, share = _chain(others)
-        lifts = ((1 + emitted / share) / (1 + n[:, None])).astype(np.float32)
+        lifts = _lifts(n, (emitted / n[:, None]).astype(np.float32), share)
         if left:
-            emitted, others = _expected(codes, first, lifts, move, start)
-    table = pa.table([words.view(np.int64), pa.FixedSizeListArray.from_arrays(lifts.ravel(), STATES).cast(pa.list_(pa.float32()))], names=["word", "lift"])
-    return table, move, start
+            emitted, others = _expected(codes, np.diff(first), lifts, move, start)
+    return words, lifts, move, start
+
+
+def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _told(shares: np.ndarray) -> np.ndarray:
+    """Numbers from 0 to 1 as three bytes each."""
+    return np.rint(np.minimum(shares, 1) * _SHARE).astype("<u4").view(np.uint8).reshape(len(shares), STATES, 4)[:, :, :3]
+
 
+def _heard(column: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of :func:`_told`, a row for each word."""
+    raw = _numbers(column, np.uint8).reshape(-1, STATES, 3)
+    wide = np.zeros((len(raw), STATES, 4), np.uint8)
+    wide[:, :, :3] = raw
+    return (wide.view("<u4")[:, :, 0] / _SHARE).astype(np.float32)
 
-def train(texts: DataFrame, text_col: str = "text", rounds: int | None = None) -> tuple[LanguageModel, DataFrame]:
-    """Train on all rows of ``texts``; returns the model and the saved table ``word, n, lift`` of all words.
 
-    Null texts count as empty ones, which are an end token alone.  Only the
-    first guess of the states comes from a bounded draw of texts; every
-    Baum-Welch round covers the whole table.  They go on until the likelihood
-    has settled, or for a given number of ``rounds``.
+def _counts_by_word(block: int, words: np.ndarray, seen: np.ndarray, emitted: np.ndarray, others: np.ndarray, buckets: int) -> pa.Table:
+    """What a block tells the buckets of its words."""
+    edges = bucket_edges(words, buckets)
+    filled = np.flatnonzero(np.diff(edges))
+    shares = _told(emitted / np.maximum(seen, 1)[:, None])
+    cut = lambda x: [*(x[edges[b]: edges[b + 1]].tobytes() for b in filled), b""]
+    return pa.table([pa.array(np.full(len(filled) + 1, block)), pa.array([*filled, _NO_WORD], pa.int32()), cut(words), cut(seen.astype(np.uint32)),
+                     cut(shares), pa.array([0] * (len(filled) + 1)), [*[b""] * len(filled), others.tobytes()]],
+                    names=["block", "bucket", "words", "seen", "shares", "known", "others"])
+
+
+def _summed_by_word(bucket: pa.Table) -> pa.Table:
+    """Answers each block of a bucket with the sums over all blocks; without a word, the sums themselves."""
+    if bucket.column("bucket")[0].as_py() == _NO_WORD:
+        total = _numbers(bucket.column("others"), np.float64).reshape(-1, (_REST + 1) * STATES).sum(axis=0)
+        return bucket.slice(0, 1).set_column(6, "others", pa.array([total.tobytes()], pa.binary()))
+    seen = _numbers(bucket.column("seen"), np.uint32).astype(np.float64)
+    shares = _heard(bucket.column("shares"))
+    found, at = np.unique(_numbers(bucket.column("words"), np.uint64), return_inverse=True)
+    n = np.bincount(at, seen, len(found))
+    summed = np.stack([np.bincount(at, seen * shares[:, k], len(found)) for k in range(STATES)], axis=1)
+    shares = _told(summed / np.maximum(n, 1)[:, None])
+    edges = np.cumsum([0, *(len(x) // 8 for x in bucket.column("words").to_pylist())])
+    answers = [at[a:b] for a, b in zip(edges[:-1], edges[1:])]
+    known = [np.count_nonzero(n), *[0] * (len(answers) - 1)]  # different words learned from, told to one block only
+    return pa.table([bucket.column("block"), bucket.column("bucket"), bucket.column("words"),
+                     pa.array([n[x].astype(np.int64).tobytes() for x in answers], pa.binary()),
+                     pa.array([shares[x].tobytes() for x in answers], pa.binary()), pa.array(known), bucket.column("others")], names=bucket.column_names)
+
+
+def _answered(sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word of a block was seen in all, and in which states."""
+    sums = sums.sort_by("bucket")
+    return _numbers(sums.column("seen"), np.int64), _heard(sums.column("shares"))
+
+
+def train(blocks: DataFrame, first_texts: list[str], buckets: int, folder: Rounds, rounds: int | None = None) -> tuple[LanguageModel, DataFrame]:
+    """Train on the texts of ``blocks`` that are marked for it; returns the model and, for each block, the sums of its words.
+
+    Only the first guess of the states comes from the few ``first_texts``; every
+    Baum-Welch round covers all texts.  They go on until the likelihood has
+    settled, or for a given number of ``rounds``.
     """
-    spark = texts.sparkSession
-    rows = saved(texts.select(_in_blocks(F.col(text_col), F.monotonically_increasing_id()).alias("p")).select("p.*"))
-    counts = saved(_block_words(rows).groupBy("word").agg(F.sum("seen").alias("n")))
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    draw = F.pmod(F.xxhash64(F.col(text_col), F.lit("states")), F.lit(1 << 30)) / (1 << 30)
-    share = START_TEXTS / max(1, rows.count())
-    drawn = sorted(r[0] for r in texts.where(F.col(text_col).isNotNull() & (draw < share)).select(text_col).distinct().collect())
-    guess, move, start = _first_guess(pa.array(drawn or [""], pa.string()))
-    lifts = spark.createDataFrame(guess, "word long, lift array<float>")
-    before, done = -np.inf, 0
-    while tokens and (rounds is None or done < rounds):
-
-        def expected(texts: pa.Table, words: pa.Table) -> pa.Table:
-            codes, first, words, lift = _block(texts, words)
-            emitted, others = _expected(codes, first, lift, move, start)
-            word = np.concatenate([words.column("word").to_numpy(), np.zeros(len(others), np.int64)])
-            slot = np.concatenate([np.zeros(len(words), np.int32), np.arange(1, len(others) + 1, dtype=np.int32)])
-            sums = np.concatenate([emitted, others]).astype(np.float32)
-            return pa.table([word, slot, *sums.T.copy()], names=["word", "slot", *_SUMS])
-
-        found = rows.select("block", "codes").groupBy("block").cogroup(_with_lifts(rows, lifts).groupBy("block")) \
-            .applyInArrow(expected, "word long, slot int, " + ", ".join(f"{s} float" for s in _SUMS))
-        summed = saved(found.groupBy("word", "slot").agg(*(F.sum(s).alias(s) for s in _SUMS)))
-        others = np.array([r[2:] for r in summed.where("slot > 0").orderBy("slot").collect()])
+    known, known_lifts, move, start = _first_guess(pa.array(first_texts or [""], pa.string()))
+    share, sums, before, done = None, blocks.sparkSession.createDataFrame([], _MESSAGE), -np.inf, 0
+    while True:
+
+        def expected(block: pa.Table, sums: pa.Table) -> pa.Table:
+            row = block.drop_columns("own").to_pylist()[0]
+            words, codes, sizes = (np.frombuffer(row[c], k) for c, k in (("words", np.uint64), ("codes", np.uint32), ("sizes", np.int64)))
+            if share is None:
+                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                lifts = np.where((known[at] == words)[:, None], known_lifts[at], np.float32(1))
+            else:
+                lifts = _lifts(*_answered(sums), share)
+            learn = np.frombuffer(row["learn"], bool)
+            codes = codes[np.repeat(learn, sizes)]
+            emitted, others = _expected(codes, sizes[learn], lifts, move, start)
+            return _counts_by_word(row["block"], words, np.bincount(codes, minlength=len(words)), emitted, others, buckets)
+
+        told = blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(expected, _MESSAGE)
+        sums = folder.keep(told.groupBy("bucket").applyInArrow(_summed_by_word, _MESSAGE))
+        row = sums.where(F.col("bucket") == _NO_WORD).select("others").first()
+        others = np.frombuffer(row[0]).reshape(-1, STATES) if row else np.zeros((_REST + 1, STATES))
+        sums, tokens, done = sums.where(F.col("bucket") != _NO_WORD), round(others[_TOTALS].sum()), done + 1
         move, start, share = _chain(others)
-        seen = sum(F.col(s) for s in _SUMS)
-        lifts = summed.where("slot = 0").select("word", F.array(
-            *(((1 + F.col(s) / float(p)) / (1 + seen)).cast("float") for s, p in zip(_SUMS, share))).alias("lift"))
-        now, done = others[_LIKELIHOOD - 1, 0] / tokens, done + 1
-        if rounds is None and now - before < SETTLED:
+        now = others[_REST, 0] / max(1, tokens)
+        if not tokens or (now - before < SETTLED if rounds is None else done == rounds):
             break
         before = now
-    return LanguageModel(int(tokens), int(distinct), move, start), saved(counts.join(lifts, "word"))
-
+    distinct = sums.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
+    return LanguageModel(tokens, distinct, move, start, share), sums
 
-def text_likelihood(docs: DataFrame, model: LanguageModel, counts: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` without the text and with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``score`` is log10 of a text's probability under the model and
-    ``base_score`` under single-word counts with one added to each.
+@dataclass(frozen=True)
+class Trained:
+    """A model with the texts that it was made from and what each of their words contributes."""
+
+    model: LanguageModel
+    blocks: DataFrame
+    sums: DataFrame
+
+    def emissions(self) -> DataFrame:
+        """``word, n, lift`` of all words learned: how often each was seen and how much likelier each state makes it."""
+        share = self.model.share
+
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sums = pa.Table.from_batches([batch])
+                n, shares = _answered(sums)
+                words, lifts = _numbers(sums.sort_by("bucket").column("words"), np.int64), _lifts(n, shares, share)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(lifts[n > 0].astype(np.float32).ravel()), STATES).cast(pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays([pa.array(words[n > 0]), pa.array(n[n > 0]), lists], ["word", "n", "lift"])
+
+        return self.sums.mapInArrow(rows, "word long, n long, lift array<float>").dropDuplicates(["word"])
+
+    def scores(self) -> DataFrame:
+        """``own, n_tokens, n_known, base_score, score`` of every text."""
+        model = self.model
+        each = float(np.log10(model.tokens + model.distinct + 1))
+
+        def scores(block: pa.Table, sums: pa.Table) -> pa.Table:
+            row = block.drop_columns("own").to_pylist()[0]
+            codes, sizes = np.frombuffer(row["codes"], np.uint32), np.frombuffer(row["sizes"], np.int64)
+            n, shares = _answered(sums)
+            lifts, first, chance = _lifts(n, shares, model.share).astype(np.float64), np.cumsum(sizes) - sizes, np.empty(len(sizes))
+            for texts in _slices(sizes):
+                own = codes[_tokens_of(texts, first, sizes)]
+                chance[texts] = forward_backward(lifts[own], np.cumsum([0, *sizes[texts]]), model.move, model.start, backward=False).log_sum
+            base = np.add.reduceat(np.log10(n + 1)[codes], first) - sizes * each
+            known = np.add.reduceat((n > 0).astype(np.int64)[codes], first)
+            return pa.table([block.column("own").combine_chunks().flatten(), sizes, known, base, base + chance / np.log(10)],
+                            names=["own", "n_tokens", "n_known", "base_score", "score"])
+
+        own = self.blocks.schema["own"].dataType.elementType.simpleString()
+        return self.blocks.groupBy("block").cogroup(self.sums.groupBy("block")) \
+            .applyInArrow(scores, f"own {own}, n_tokens long, n_known long, base_score double, score double")
+
+
+def trained(docs: DataFrame, learn: Column, text_col: str = "text", keep: tuple[str, ...] = (), rounds: int | None = None) -> Trained:
+    """A model of the rows that ``learn`` holds for, ready to score all rows of ``docs``, which ``own`` then tells apart.
+
+    ``own`` holds the columns ``keep`` under their numbers, so that their names cannot clash.
+    """
+    spark = docs.sparkSession
+    bytes_of, rows = docs.agg(F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)), F.count(F.lit(1))).first()
+    draw = F.pmod(F.xxhash64(F.col(text_col), F.lit("states")), F.lit(1 << 30)) / (1 << 30)
+    few = docs.where(learn & F.col(text_col).isNotNull() & (draw < START_TEXTS / max(1, rows))).select(text_col).distinct()
+    own = F.struct(F.lit(0).alias("row"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)))
+    with Rounds(spark, "text_blocks") as texts, Rounds(spark, "word_sums") as folder:
+        blocks = texts.keep(_in_blocks(docs.select(F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), own.alias("own"))))
+        model, sums = train(blocks, sorted(r[0] for r in few.collect()), buckets_for(bytes_of), folder, rounds)
+    return Trained(model, blocks, sums)
+
+
+def text_likelihood(docs: DataFrame, learn: Column, text_col: str = "text", rounds: int | None = None) -> DataFrame:
+    """Every row of ``docs`` without its text, scored by a model of the rows that ``learn`` holds for.
+
+    Adds ``n_tokens`` (words and an end), ``n_known`` (of them seen in
+    training), ``train_tokens``, ``base_score`` and ``score``, in place of columns
+    of these names.  ``score`` is log10 of a text's probability under the model
+    and ``base_score`` under single-word counts with one added to each.  A null
+    text is an empty one, which is an end token alone; repeated rows count each
+    time.  Texts of any length are scored as a whole.
     """
-    each = float(np.log10(model.tokens + model.distinct + 1))
-
-    def scores(texts: pa.Table, words: pa.Table) -> pa.Table:
-        codes, first, words, lifts = _block(texts, words)
-        n, done = words.column("n").to_numpy(), []
-        for a, b in _slices(first):
-            own, begin = codes[first[a]:first[b]], first[a:b + 1] - first[a]
-            chains = forward_backward(lifts[own].astype(np.float64), begin, model.move, model.start, backward=False)
-            base = np.add.reduceat(np.log10(n + 1)[own], begin[:-1]) - np.diff(begin) * each
-            done.append((np.diff(begin), np.add.reduceat((n > 0).astype(np.int64)[own], begin[:-1]), base, base + chains.log_sum / np.log(10)))
-        return pa.table([texts.column("_row"), *map(np.concatenate, zip(*done))], names=["_row", "n_tokens", "n_known", "base_score", "score"])
-
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id())
-                 .select(*others, "_row", _in_blocks(F.col(text_col), F.col("_row")).alias("_p")))
-    found = rows.select("_row", "_p.block", "_p.codes").groupBy("block") \
-        .cogroup(_with_lifts(rows.select("_p.*"), counts, "n").groupBy("block")) \
-        .applyInArrow(scores, "_row long, n_tokens long, n_known long, base_score double, score double")
-    return rows.join(found, "_row").select(*others, "n_tokens", "n_known", "base_score", "score")
+    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    keep = tuple(c for c in docs.columns if c != text_col and c not in added)
+    model = trained(docs, learn, text_col, keep, rounds)
+    return model.scores().withColumn("train_tokens", F.lit(model.model.tokens).cast("long")) \
+        .select(*(F.col(f"own.c{i}").alias(c) for i, c in enumerate(keep)), *added)
 
 
 def likelihood_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is under a model that has not seen a seventh of them by id."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    model, counts = train(docs.where("not held_out"))
-    scored = text_likelihood(docs, model, counts)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-                         "base_score", "score")
+    return text_likelihood(docs, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,8 +1,11 @@
 import math
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from alarmscope.llm import sequence_model
 
@@ -31,9 +34,9 @@ def test_report_has_exact_counts_and_beats_them_on_held_out_texts(spark, sf001,
 
 
 def test_probabilities_of_all_words_sum_to_one(spark, sf001):
-    model, counts = sequence_model.train(spark.read.parquet(f"{sf001}/documents.parquet"), rounds=1)
+    trained = sequence_model.trained(spark.read.parquet(f"{sf001}/documents.parquet"), F.lit(True), rounds=1)
+    model, table = trained.model, trained.emissions().toPandas()
     assert np.allclose(model.move.sum(axis=1), 1) and np.isclose(model.start.sum(), 1)
-    table = counts.toPandas()
     assert table["n"].sum() == model.tokens and len(table) == table["word"].nunique() == model.distinct
     emit = (table["n"].to_numpy()[:, None] + 1) * np.stack(table["lift"]) / (model.tokens + model.distinct + 1)
     assert np.allclose(emit.sum(axis=0) + 1 / (model.tokens + model.distinct + 1), 1, atol=1e-4)  # with one word unseen
@@ -42,17 +45,58 @@ def test_probabilities_of_all_words_sum_to_one(spark, sf001):
 def test_rare_words_have_emissions_of_their_own(make_docs):
     # Made-up words that end alike, each seen a few times on one of two subjects.
     texts = [" ".join(f"{'sea' if i % 2 else 'hill'}{(i * 7 + j) % 3000}ing" for j in range(60)) for i in range(400)]
-    model, counts = sequence_model.train(make_docs(texts), rounds=1)
-    assert model.distinct > 2500
-    assert len({tuple(np.round(r.lift, 5)) for r in counts.where("n < 10").collect()}) > 1000
+    trained = sequence_model.trained(make_docs(texts), F.lit(True), rounds=1)
+    assert trained.model.distinct > 2500
+    assert len({tuple(np.round(r.lift, 5)) for r in trained.emissions().where("n < 10").collect()}) > 1000
+
+
+def test_score_equals_summing_over_all_paths(make_docs):
+    texts = ["a b a", "b", "c a", "a a b c", "b c", ""]
+    docs = make_docs(texts)
+    trained = sequence_model.trained(docs, F.lit(True), keep=("doc_id",), rounds=2)
+    model, emit = trained.model, {}
+    for r in trained.emissions().collect():
+        emit[r.word] = (r.n + 1) * np.array(r.lift, float) / (model.tokens + model.distinct + 1)
+    for r in trained.scores().collect():
+        hashes = sequence_model._tokens(pa.array([texts[r.own.c0]]))[0].view(np.int64)
+        total = 0.0
+        for path in product(range(sequence_model.STATES), repeat=len(hashes)):
+            chance = model.start[path[0]] * emit[hashes[0]][path[0]]
+            for i in range(1, len(path)):
+                chance *= model.move[path[i - 1], path[i]] * emit[hashes[i]][path[i]]
+            total += chance
+        assert math.isclose(r.score, math.log10(total), rel_tol=1e-5)
+
+
+def test_one_round_counts_like_a_plain_forward_backward_pass():
+    dice = np.random.default_rng(4)
+    sizes, words, k = np.array([3, 1, 5]), 6, sequence_model.STATES
+    codes, lifts = dice.integers(0, words, 9), dice.uniform(0.5, 2, (words, k)).astype(np.float32)
+    move, start = dice.dirichlet(np.ones(k), k), dice.dirichlet(np.ones(k))
+    emitted, others = sequence_model._expected(codes, sizes, lifts, move, start)
+    want, moves, starts, log = np.zeros((words, k)), np.zeros((k, k)), np.zeros(k), 0.0
+    for own in np.split(codes, np.cumsum(sizes)[:-1]):
+        ahead, back = [start * lifts[own[0]]], [np.ones(k)]
+        for w in own[1:]:
+            ahead.append(ahead[-1] @ move * lifts[w])
+        for w in own[:0:-1]:
+            back.insert(0, move @ (lifts[w] * back[0]))
+        total = ahead[-1].sum()
+        log += math.log10(total)
+        starts += ahead[0] * back[0] / total
+        for i, w in enumerate(own):
+            want[w] += ahead[i] * back[i] / total
+            if i:
+                moves += np.outer(ahead[i - 1], lifts[w] * back[i]) * move / total
+    assert np.allclose(emitted, want, atol=1e-4) and np.allclose(others[:k], moves, atol=1e-4)
+    assert np.allclose(others[k], starts, atol=1e-4) and np.allclose(others[k + 1], want.sum(axis=0), atol=1e-4) and math.isclose(others[k + 2, 0], log, rel_tol=1e-4)
 
 
 def test_odd_rows(make_docs):
-    docs = make_docs([None, "", "one two", "one two", "unseen"]).select("doc_id", "text", "lang")
-    model, counts = sequence_model.train(docs.where("doc_id < 4"))
-    rows = {r.doc_id: r for r in sequence_model.text_likelihood(docs, model, counts).collect()}
+    docs = make_docs([None, "", "one two", "one two", "unseen"]).select("doc_id", "text", "lang").selectExpr("*", "'mine' as score", "'x' as own", "'y' as `a.b`")
+    rows = {r.doc_id: r for r in sequence_model.text_likelihood(docs, F.col("doc_id") < 4).collect()}
     assert [rows[i].n_tokens for i in range(5)] == [1, 1, 3, 3, 2] and rows[0].score == rows[1].score and rows[2].score == rows[3].score
-    assert rows[4].n_known == 1 and rows[4].lang == "en"
-    nothing, counts = sequence_model.train(docs.where("false"))
-    rows = sequence_model.text_likelihood(docs, nothing, counts).collect()
+    assert rows[4].n_known == 1 and (rows[4].lang, rows[4].own, rows[4]["a.b"]) == ("en", "x", "y")
+    rows = sequence_model.text_likelihood(docs, F.lit(False)).collect()
     assert {(r.base_score, r.n_known) for r in rows} == {(0.0, 0)} and all(np.isfinite(r.score) for r in rows)
+    assert sequence_model.text_likelihood(docs.where("false"), F.lit(True)).count() == 0
