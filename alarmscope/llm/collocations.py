@@ -32,7 +32,7 @@ ENCLOSED_PERCENT = 50
 TOP = 2000
 SHARDS = 3
 BITMAP_BITS = 1 << 24
-PART_BYTES = 8_000_000  # of text that a task counts at a time
+PART_BYTES = 3_000_000  # of text that a task counts at a time
 HELD = 4_000_000  # counts that a merging task holds besides twice those that it keeps
 
 BREAKS = np.zeros(256, bool)

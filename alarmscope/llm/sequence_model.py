@@ -30,8 +30,8 @@ from alarmscope.llm.words import parts, split_words, word_hashes
 
 STATES = 8
 BLOCK_BYTES = 24_000_000  # of text; larger blocks repeat fewer words
-STRETCH_TOKENS = 256  # that are learned from at a time; likelihoods are of whole texts
-SLICE_TOKENS = 1 << 20  # of a block that are in work at a time
+STRETCH_TOKENS = 128  # that are learned from at a time; likelihoods are of whole texts
+SLICE_TOKENS = 1 << 19  # of a block that are in work at a time
 START_TEXTS = 1000  # texts that the first guess of the states is drawn from
 START_ROUNDS = 12
 SETTLED = 0.002  # Baum-Welch ends once a round adds less to the mean log10 probability of a token
@@ -39,7 +39,7 @@ END = np.uint64(0)
 
 # Sums that belong to no word: transitions from each state, first states, all tokens, log10 likelihood.
 _STARTS, _TOTALS, _REST = STATES, STATES + 1, STATES + 2
-_SHARE = (1 << 24) - 1  # shares of states are told as whole numbers up to this, three bytes each
+_SHARE = 65535  # the square roots of states' shares are told as whole numbers up to this
 _NO_WORD = -1  # bucket of those sums
 _MESSAGE = "block long, bucket int, words binary, seen binary, shares binary, known long, others binary"
 
@@ -101,23 +101,53 @@ def _tokens_of(texts: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.nd
     return np.repeat(first[texts] - begin, sizes[texts]) + np.arange(sizes[texts].sum())
 
 
-def _expected(codes: np.ndarray, sizes: np.ndarray, lifts: np.ndarray, move: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Baum-Welch counts of some texts: of each word, and those that belong to no word."""
+def _pass(codes: np.ndarray, lifts: np.ndarray, move: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Forward and backward over stretches of one length, one a column of ``codes``.
+
+    Returns the chances of each state at each place, the expected transitions
+    and the natural logarithm of all likelihoods together.
+    """
+    emit, ones, log = lifts[codes], np.ones(STATES, np.float32), 0.0
+    likely, moves = np.empty_like(emit), np.zeros((STATES, STATES))
+    for t in range(len(codes)):
+        now = emit[t] * share if t == 0 else np.multiply(likely[t - 1] @ move, emit[t])
+        scale = now @ ones
+        log += np.log(scale).sum(dtype=np.float64)
+        np.divide(now, scale[:, None], out=likely[t])
+    back = emit[-1]
+    for t in range(len(codes) - 1, 0, -1):
+        before = back @ move.T
+        ahead = likely[t - 1]
+        weight = 1 / np.multiply(ahead, before).dot(ones)[:, None]
+        ahead *= weight
+        moves += ahead.T @ back
+        ahead *= before
+        back = np.multiply(before * weight, emit[t - 1])  # any factor will do
+    return likely, moves * move, log
+
+
+def _expected(codes: np.ndarray, sizes: np.ndarray, lifts: np.ndarray, move: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Baum-Welch counts of some texts: of each word, and those that belong to no word.
+
+    The texts, each with its end token, are learned from as one stream that is
+    cut into stretches of equal length, so that all take the same steps.
+    """
     emitted, others = np.zeros(lifts.shape), np.zeros((_REST + 1, STATES))
-    # Long texts are learned from in stretches, so that all sequences in work take a similar number of steps.
-    pieces = -(-sizes // STRETCH_TOKENS)
-    first = np.cumsum(sizes) - sizes
-    within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    begins = np.append(np.repeat(first, pieces) + within * STRETCH_TOKENS, sizes.sum())
-    for a in range(0, len(begins) - 1, SLICE_TOKENS // STRETCH_TOKENS):
-        here = begins[a: a + SLICE_TOKENS // STRETCH_TOKENS + 1]
-        own = codes[here[0]: here[-1]]
-        chains = forward_backward(lifts[own], here - here[0], move, start.astype(np.float32), moves=True)
+    begins = np.zeros(len(codes), bool)
+    begins[(np.cumsum(sizes) - sizes)] = True
+    move, share = move.astype(np.float32), share.astype(np.float32)
+    whole = len(codes) - len(codes) % STRETCH_TOKENS
+    for a, b in [*((a, min(a + SLICE_TOKENS, whole)) for a in range(0, whole, SLICE_TOKENS)), (whole, len(codes))]:
+        if a == b:
+            continue
+        length = STRETCH_TOKENS if a < whole else b - a
+        own = np.ascontiguousarray(codes[a:b].reshape(-1, length).T)
+        likely, moves, log = _pass(own, lifts, move, share)
         for k in range(STATES):
-            emitted[:, k] += np.bincount(own, chains.likely[:, k], len(lifts))
-        others[:STATES] += chains.moves
-        others[_STARTS] += chains.likely[here[:-1] - here[0]].sum(axis=0, dtype=np.float64)
-        others[_REST, 0] += chains.log_sum.sum() / np.log(10)
+            emitted[:, k] += np.bincount(own.ravel(), likely[:, :, k].ravel(), len(lifts))
+        others[:STATES] += moves
+        others[_STARTS] += likely[begins[a:b].reshape(-1, length).T].sum(axis=0, dtype=np.float64)
+        others[_REST, 0] += log / np.log(10)
     others[_TOTALS] = emitted.sum(axis=0)
     return emitted, others
 
@@ -135,7 +165,7 @@ def _lifts(seen: np.ndarray, shares: np.ndarray, share: np.ndarray) -> np.ndarra
 
 
 def _first_guess(texts: pa.Array, seed: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, their lifts, transitions and first states learned from a few texts, each starting out in a state of its own choice."""
+    """Words, their lifts, transitions and the states' shares learned from a few texts, each starting out in a state of its own choice."""
     hashes, first = _tokens(texts)
     words, codes, n = np.unique(hashes, return_inverse=True, return_counts=True)
     belief = np.repeat(np.random.default_rng(seed).dirichlet(np.full(STATES, 0.3), len(texts)), np.diff(first), axis=0)
@@ -147,8 +177,8 @@ def _first_guess(texts: pa.Array, seed: int = 1) -> tuple[np.ndarray, np.ndarray
         move, start, share = _chain(others)
         lifts = _lifts(n, (emitted / n[:, None]).astype(np.float32), share)
         if left:
-            emitted, others = _expected(codes, np.diff(first), lifts, move, start)
-    return words, lifts, move, start
+            emitted, others = _expected(codes, np.diff(first), lifts, move, share)
+    return words, lifts, move, share
 
 
 def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -156,16 +186,13 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _told(shares: np.ndarray) -> np.ndarray:
-    """Numbers from 0 to 1 as three bytes each."""
-    return np.rint(np.minimum(shares, 1) * _SHARE).astype("<u4").view(np.uint8).reshape(len(shares), STATES, 4)[:, :, :3]
+    """Numbers from 0 to 1 in two bytes each, small ones the most exactly."""
+    return np.rint(np.sqrt(np.minimum(shares, 1)) * _SHARE).astype(np.uint16)
 
 
 def _heard(column: pa.ChunkedArray) -> np.ndarray:
     """The numbers of :func:`_told`, a row for each word."""
-    raw = _numbers(column, np.uint8).reshape(-1, STATES, 3)
-    wide = np.zeros((len(raw), STATES, 4), np.uint8)
-    wide[:, :, :3] = raw
-    return (wide.view("<u4")[:, :, 0] / _SHARE).astype(np.float32)
+    return (_numbers(column, np.uint16).astype(np.float32).reshape(-1, STATES) / _SHARE) ** 2
 
 
 def _counts_by_word(block: int, words: np.ndarray, seen: np.ndarray, emitted: np.ndarray, others: np.ndarray, buckets: int) -> pa.Table:
@@ -211,21 +238,21 @@ def train(blocks: DataFrame, first_texts: list[str], buckets: int, folder: Round
     Baum-Welch round covers all texts.  They go on until the likelihood has
     settled, or for a given number of ``rounds``.
     """
-    known, known_lifts, move, start = _first_guess(pa.array(first_texts or [""], pa.string()))
-    share, sums, before, done = None, blocks.sparkSession.createDataFrame([], _MESSAGE), -np.inf, 0
+    known, known_lifts, move, share = _first_guess(pa.array(first_texts or [""], pa.string()))
+    sums, before, done = blocks.sparkSession.createDataFrame([], _MESSAGE), -np.inf, 0
     while True:
 
         def expected(block: pa.Table, sums: pa.Table) -> pa.Table:
             row = block.drop_columns("own").to_pylist()[0]
             words, codes, sizes = (np.frombuffer(row[c], k) for c, k in (("words", np.uint64), ("codes", np.uint32), ("sizes", np.int64)))
-            if share is None:
+            if not sums.num_rows:
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 lifts = np.where((known[at] == words)[:, None], known_lifts[at], np.float32(1))
             else:
                 lifts = _lifts(*_answered(sums), share)
             learn = np.frombuffer(row["learn"], bool)
             codes = codes[np.repeat(learn, sizes)]
-            emitted, others = _expected(codes, sizes[learn], lifts, move, start)
+            emitted, others = _expected(codes, sizes[learn], lifts, move, share)
             return _counts_by_word(row["block"], words, np.bincount(codes, minlength=len(words)), emitted, others, buckets)
 
         told = blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(expected, _MESSAGE)

@@ -44,7 +44,7 @@ class Rounds:
     def keep(self, df: DataFrame, *partitions: str) -> DataFrame:
         """``df`` written, in folders by ``partitions``, and read back."""
         old, self.written = self.written, self.written + 1
-        df.write.partitionBy(*partitions).parquet(f"{self.folder}/{self.written}")
+        df.write.partitionBy(*partitions).option("compression", "zstd").parquet(f"{self.folder}/{self.written}")
         self._remove(old)
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{self.written}")
 

@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from alarmscope.llm import sequence_model
@@ -68,24 +69,28 @@ def test_score_equals_summing_over_all_paths(make_docs):
         assert math.isclose(r.score, math.log10(total), rel_tol=1e-5)
 
 
-def test_one_round_counts_like_a_plain_forward_backward_pass():
+@pytest.mark.parametrize("stretch", [4, 128])
+def test_one_round_counts_like_a_plain_forward_backward_pass(monkeypatch, stretch):
+    monkeypatch.setattr(sequence_model, "STRETCH_TOKENS", stretch)
+    monkeypatch.setattr(sequence_model, "SLICE_TOKENS", 2 * stretch)
     dice = np.random.default_rng(4)
-    sizes, words, k = np.array([3, 1, 5]), 6, sequence_model.STATES
-    codes, lifts = dice.integers(0, words, 9), dice.uniform(0.5, 2, (words, k)).astype(np.float32)
-    move, start = dice.dirichlet(np.ones(k), k), dice.dirichlet(np.ones(k))
-    emitted, others = sequence_model._expected(codes, sizes, lifts, move, start)
+    sizes, words, k = np.array([3, 1, 5, 4]), 6, sequence_model.STATES
+    codes, lifts = dice.integers(0, words, 13), dice.uniform(0.5, 2, (words, k)).astype(np.float32)
+    move, share = dice.dirichlet(np.ones(k), k), dice.dirichlet(np.ones(k))
+    emitted, others = sequence_model._expected(codes, sizes, lifts, move, share)
     want, moves, starts, log = np.zeros((words, k)), np.zeros((k, k)), np.zeros(k), 0.0
-    for own in np.split(codes, np.cumsum(sizes)[:-1]):
-        ahead, back = [start * lifts[own[0]]], [np.ones(k)]
+    for at in range(0, 13, stretch):
+        own = codes[at: at + stretch]
+        ahead, back = [share * lifts[own[0]]], [np.ones(k)]
         for w in own[1:]:
             ahead.append(ahead[-1] @ move * lifts[w])
         for w in own[:0:-1]:
             back.insert(0, move @ (lifts[w] * back[0]))
         total = ahead[-1].sum()
         log += math.log10(total)
-        starts += ahead[0] * back[0] / total
         for i, w in enumerate(own):
             want[w] += ahead[i] * back[i] / total
+            starts += ahead[i] * back[i] / total * (at + i in (0, 3, 4, 9))
             if i:
                 moves += np.outer(ahead[i - 1], lifts[w] * back[i]) * move / total
     assert np.allclose(emitted, want, atol=1e-4) and np.allclose(others[:k], moves, atol=1e-4)
