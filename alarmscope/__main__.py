@@ -6,7 +6,7 @@
 JOB is the name of a function in ``alarmscope.plans.topic_jobs``,
 ``reading_jobs`` or ``landed_jobs`` (for example ``rising_alarm_alerts``);
 ``reports`` runs the decode-once report plan.  Results are written as
-Parquet, replacing OUT_DIR.  Spark settings come from ``spark-submit`` or
+Parquet, replacing OUT_DIR; jobs with several outputs write one folder each under it.  Spark settings come from ``spark-submit`` or
 the environment as usual.
 """
 
@@ -26,7 +26,7 @@ def available_jobs() -> dict:
     for module in (topic_jobs, reading_jobs, landed_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "tables_dir"]:
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
                 jobs[name] = fn
     return jobs
 
@@ -45,7 +45,11 @@ def main(argv: list[str] | None = None) -> None:
         for name, path in reports.publish_reports(spark, args.tables_dir, args.out_dir).items():
             print(f"{name}\t{path}")
     else:
-        jobs[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
+        job = jobs[args.job]
+        if "path" in inspect.signature(job).parameters:
+            job(spark, args.tables_dir, path=args.out_dir)
+        else:
+            job(spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
         print(args.out_dir)
 
 

@@ -51,6 +51,18 @@ def tsv_line(values: list[Column]) -> Column:
     return F.concat_ws("\t", *[tsv_field(v) for v in values])
 
 
+# One field as tsv_field writes it: without tabs, line ends and quotes, or in quotes because it has some.
+_TSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^\t\r\n"]*+)'
+
+
+def tsv_fields(line: Column, size: int) -> Column:
+    """The ``size`` values of a line that :func:`tsv_line` wrote, empty ones NULL; NULL if it is no such line."""
+    lead = F.concat(F.lit("\t"), line)  # so that every field has a tab before it
+    found = F.regexp_extract_all(lead, F.lit(rf"\G\t({_TSV_FIELD})"), F.lit(1))
+    values = F.transform(found, lambda v: F.when(v != "", unquote_csv(v)))
+    return F.when(line.contains("\t") & lead.rlike(rf"^(?:\t{_TSV_FIELD}){{{size}}}\z"), values)
+
+
 def unquote_csv(text: Column) -> Column:
     """Undo CSV quoting of a whole value.
 

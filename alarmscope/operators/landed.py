@@ -24,11 +24,15 @@ def prepared_text(line):
     return codec.unquote_csv(no_cr)
 
 
+def nonblank_lines(lines: DataFrame) -> DataFrame:
+    """The prepared ``text`` of every line that is not blank."""
+    prepared = lines.select(*LINE_ID, prepared_text(F.col("line")).alias("text"))
+    return prepared.where(~F.col("text").rlike("^\\s*\\z"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line with its prepared text, fields and outcome."""
-    prepared = lines.select(*LINE_ID, prepared_text(F.col("line")).alias("text"))
-    nonblank = prepared.where(~F.col("text").rlike("^\\s*\\z"))
-    return parse_payload(nonblank, F.col("text"))
+    return parse_payload(nonblank_lines(lines), F.col("text"))
 
 
 def ingest_landed_lines(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from alarmscope.config import run_folder
 from alarmscope.operators import landed
+from alarmscope.sources import sinks
 from alarmscope.sources.tables import read_table
 
 
@@ -17,14 +19,19 @@ def repair_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.repair_payloads(_lines(spark, tables_dir))
 
 
-def ingest_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed alerts from landed lines."""
-    return landed.ingest_landed_lines(_lines(spark, tables_dir))
+def ingest_landed_files(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Typed alerts from landed lines, written with their quarantine under ``path`` (default: a new run folder).
 
+    :func:`alarmscope.streaming.jobs.ingest_landed` does the same for new files only.
+    """
+    path = path or run_folder(spark, "landed_alerts")
+    sinks.write_table(landed.landed_line_rejects(_lines(spark, tables_dir)), f"{path}/quarantine")
+    return sinks.stored(landed.ingest_landed_lines(_lines(spark, tables_dir)), f"{path}/alerts")
 
-def landed_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines that cannot be decoded, with reason."""
-    return landed.landed_line_rejects(_lines(spark, tables_dir))
+
+def landed_line_rejects(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Landed lines that cannot be decoded, with reason, written to ``path`` (default: a new run folder)."""
+    return sinks.stored(landed.landed_line_rejects(_lines(spark, tables_dir)), path or run_folder(spark, "landed_line_rejects"))
 
 
 def landed_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

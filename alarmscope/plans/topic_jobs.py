@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from alarmscope.config import run_folder
 from alarmscope.functions import wire
 from alarmscope.functions.stamps import utc_date
-from alarmscope.operators import audits, decode, feeds, incidents, rising, timers
+from alarmscope.operators import audits, decode, feeds, history, incidents, rising, timers
 from alarmscope.operators.decode import MESSAGE_ID
-from alarmscope.sources import sinks
+from alarmscope.sources import runs, sinks
 from alarmscope.sources.tables import read_table
 
 REPLAY_START = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
@@ -58,9 +58,9 @@ def payload_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.distinct_by_message(audits.payload_text(_payloads(spark, tables_dir)))
 
 
-def distinct_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic copy compacted to one row per message."""
-    return _messages(spark, tables_dir)
+def distinct_messages(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The topic copy compacted to one row per message, written to ``path`` (default: a new run folder)."""
+    return sinks.stored(_messages(spark, tables_dir), path or run_folder(spark, "distinct_messages"))
 
 
 def decode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +68,9 @@ def decode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.decode_alerts(_payloads(spark, tables_dir))
 
 
-def rejected_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine of rejected messages with reason and text."""
-    return decode.rejected_payloads(_payloads(spark, tables_dir))
+def rejected_payloads(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Quarantine of rejected messages with reason and text, written to ``path`` (default: a new run folder)."""
+    return sinks.stored(decode.rejected_payloads(_payloads(spark, tables_dir)), path or run_folder(spark, "rejected_payloads"))
 
 
 def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,9 +78,19 @@ def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.extract_fields(_payloads(spark, tables_dir))
 
 
-def recovered_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined CSV-quoted messages that decode once unwrapped."""
-    return decode.recovered_payloads(_payloads(spark, tables_dir))
+def recovered_payloads(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Quarantined CSV-quoted messages that decode once unwrapped.
+
+    Under ``path`` (default: a new run folder), ``recovered`` holds them, ``feed``
+    the accepted messages with them and ``quarantine`` the rejected ones without.
+    """
+    path = path or run_folder(spark, "recovered_payloads")
+    payloads = _payloads(spark, tables_dir)
+    recovered = sinks.stored(decode.recovered_payloads(payloads), f"{path}/recovered")
+    feed = feeds.alarm_count_feed(_alerts(spark, tables_dir, FEED)).unionByName(feeds.alarm_count_feed(recovered))
+    sinks.write_table(feed, f"{path}/feed")
+    sinks.write_table(decode.rejected_payloads(payloads).join(recovered.select(*MESSAGE_ID), list(MESSAGE_ID), "left_anti"), f"{path}/quarantine")
+    return recovered
 
 
 def fail_fast_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,30 +115,43 @@ def alarm_count_text_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.alarm_text_feed(_alerts(spark, tables_dir, FEED))
 
 
-def replay_from_time(spark: SparkSession, tables_dir: str, start: dt.datetime = REPLAY_START) -> DataFrame:
-    """Job 1's feed for every message that arrived at or after ``start``."""
+def replay_from_time(spark: SparkSession, tables_dir: str, path: str | None = None, start: dt.datetime = REPLAY_START) -> DataFrame:
+    """Job 1's feed for every message that arrived at or after ``start``.
+
+    Written with its quarantine under ``path`` (default: a new run folder).
+    """
+    path = path or run_folder(spark, "replayed_feed")
     payloads = feeds.from_instant(_payloads(spark, tables_dir), start)
-    return feeds.alarm_count_feed(decode.accepted_messages(payloads, FEED))
+    sinks.write_table(decode.rejected_payloads(payloads), f"{path}/quarantine")
+    return sinks.stored(feeds.alarm_count_feed(decode.accepted_messages(payloads, FEED)), f"{path}/feed")
 
 
 def resume_from_committed_offsets(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Job 1's feed from each partition's committed offset; uncommitted start at latest.
+    """Job 1's feed from each partition's committed offset; uncommitted partitions start at their end.
 
-    Appends the feed and the quarantine under ``path`` (default: a new run
-    folder) and then writes the next commit of every partition to
-    ``<path>/offsets``.  Returns the feed as written.
+    Every call with the same ``path`` (default: a new run folder) goes on where
+    the last one committed, so that the feed and the quarantine there hold each
+    message once, also after a run that was stopped (see
+    :mod:`alarmscope.sources.runs`).  Returns the feed of all runs.
     """
     path = path or run_folder(spark, "resumed_feed")
-    offsets = read_table(spark, tables_dir, "consumer_offsets")
-    payloads = feeds.from_committed_offsets(_payloads(spark, tables_dir), offsets)
-    outcomes = decode.message_outcomes(payloads, (*FEED, "payload"))
-    sinks.write_table(outcomes, f"{path}/messages")
-    messages = spark.read.parquet(f"{path}/messages")
-    sinks.write_table(feeds.alarm_count_feed(messages.where(F.col("outcome") == wire.ACCEPTED)), f"{path}/feed", "append")
-    sinks.write_table(messages.where(F.col("outcome") != wire.ACCEPTED).select(
-        *MESSAGE_ID, F.col("outcome").alias("reason"), "payload"), f"{path}/quarantine", "append")
-    sinks.write_table(feeds.advance_offsets(offsets, messages), f"{path}/offsets")
-    return spark.read.parquet(f"{path}/feed")
+    runs.run_once(_payloads(spark, tables_dir), read_table(spark, tables_dir, "consumer_offsets"), path, {
+        "feed": lambda due: feeds.alarm_count_feed(decode.accepted_messages(due, FEED)),
+        "quarantine": decode.rejected_payloads,
+    })
+    return runs.read_committed(spark, path, "feed")
+
+
+def telemetry_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Every reading of the topic and the landed files, in any of the producer's formats, typed and kept once.
+
+    Under ``path`` (default: a new run folder), ``readings`` is the table and
+    ``quarantine`` holds the texts that are no reading.  A rerun replaces both.
+    """
+    path = path or run_folder(spark, "telemetry_history")
+    messages, lines = history.topic_readings(_payloads(spark, tables_dir)), history.file_readings(read_table(spark, tables_dir, "landed_lines"))
+    sinks.write_table(history.unread_texts(messages, lines), f"{path}/quarantine")
+    return sinks.stored(history.telemetry_history(messages, lines), f"{path}/readings")
 
 
 # Timers ---------------------------------------------------------------------
@@ -153,9 +176,9 @@ def event_timer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timers.event_timer_totals(_timed_alerts(spark, tables_dir, ("server_id", "ts_raw")))
 
 
-def timer_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Notification text for each fired event-time timer."""
-    return timers.timer_messages(event_timer_firings(spark, tables_dir))
+def timer_messages(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Notification text for each fired event-time timer, written to ``path`` (default: a new run folder)."""
+    return sinks.stored(timers.timer_messages(event_timer_firings(spark, tables_dir)), path or run_folder(spark, "timer_messages"))
 
 
 def latest_deadlines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,12 +387,6 @@ def alerts_by_event_day(spark: SparkSession, tables_dir: str, path: str | None =
     return spark.read.parquet(path)
 
 
-def store_distinct_messages(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Write the compacted topic copy (a rerun gives the same table) and read it back."""
-    sinks.write_table(distinct_messages(spark, tables_dir), path)
-    return spark.read.parquet(path)
-
-
 # DuckDB statements of the jobs that need no JSON decoding, over views
 # ``payloads`` and ``consumer_offsets``.  Copies of a message are identical
 # rows, so SELECT DISTINCT keeps one row per message.

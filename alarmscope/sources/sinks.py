@@ -13,6 +13,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path``, in place of what an earlier run wrote there, and read back."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_by_day(df: DataFrame, path: str, day_column: str) -> None:
     """Write a table partitioned by ``day_column``, replacing only the days present.
 

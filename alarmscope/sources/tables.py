@@ -6,6 +6,7 @@ drifting file fails loudly instead of silently changing column types.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,6 +67,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A Parquet table, or no rows if nothing has been written to ``path`` yet; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of ``tables_dir`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

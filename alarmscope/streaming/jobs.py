@@ -20,7 +20,6 @@ import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +29,7 @@ from alarmscope.functions.stamps import epoch_millis, utc_date, utc_hour
 from alarmscope.operators import decode, feeds, landed, timers
 from alarmscope.operators import readings as readings_ops
 from alarmscope.operators.decode import MESSAGE_ID
+from alarmscope.sources.tables import read_if_present
 from alarmscope.streaming import processors
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,10 +52,7 @@ def _keyed(payloads: DataFrame) -> DataFrame:
 
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """What the batches before ``batch_id`` wrote to ``path``; empty at the first one."""
-    try:
-        return spark.read.schema(schema).parquet(path).where(F.col("batch") < batch_id)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_if_present(spark, path, schema).where(F.col("batch") < batch_id)
 
 
 def unseen_messages(batch: DataFrame, batch_id: int, index_path: str) -> DataFrame:

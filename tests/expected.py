@@ -676,3 +676,50 @@ def landed_file_duplicates(d):
         for p in paths[1:]:
             out.add((p, paths[0], len(files[p])))
     return out
+
+
+def _tsv_fields(text):
+    """Seven fields as the exporter writes them, read character by character; None for anything else."""
+    fields, i = [], 0
+    while True:
+        quoted, field = text[i:i + 1] == '"', ""
+        if quoted:
+            i += 1
+            while True:
+                if i >= len(text):
+                    return None
+                if text[i] == '"':
+                    if text[i + 1:i + 2] != '"':
+                        i += 1
+                        break
+                    i += 1
+                field += text[i]
+                i += 1
+        else:
+            while i < len(text) and text[i] not in '\t\r\n"':
+                field += text[i]
+                i += 1
+        fields.append(field or None)
+        if i == len(text):
+            return fields if len(fields) == 7 else None
+        if text[i] != "\t":
+            return None
+        i += 1
+
+
+def _reading(text):
+    """The seven values of a text that holds a reading, else None."""
+    count = lambda t: int(t) if t is not None and re.fullmatch("[+-]?[0-9]+", t) and -2 ** 63 <= int(t) < 2 ** 63 else None
+    if text is None:
+        return None
+    fields = P.field_texts(text)
+    values = list(fields.values()) if fields is not None else _tsv_fields(text)
+    if values is None or count(values[6]) is None:
+        return None
+    return (values[0], values[1], *map(count, values[2:5]), values[5], count(values[6]))
+
+
+def telemetry_history(d):
+    topic = Counter(_reading(unquote(m["payload"])) for m in messages(d) if m["payload"] is not None)
+    files = Counter(_reading(t) for _, t in _prepared(d))
+    return {(*r, parse_event_time(r[0]), topic[r], files[r]) for r in {*topic, *files} if r is not None}

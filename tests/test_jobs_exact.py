@@ -21,7 +21,7 @@ EXACT = {
         "key_payload_mismatch", "rekey_topic_by_server", "duplicate_payload_report", "oversized_payloads",
         "extra_field_report", "partition_hourly_rate", "partition_lag_report", "payload_error_summary",
         "payload_text", "distinct_messages", "replay_from_time", "resume_from_committed_offsets",
-        "alerts_by_event_day", "recovered_payloads", "server_silence_episodes", "partition_skew_report"]},
+        "alerts_by_event_day", "recovered_payloads", "telemetry_history", "server_silence_episodes", "partition_skew_report"]},
     **{name: reading_jobs for name in [
         "encode_json", "encode_tsv", "stamp_epoch", "stamp_date", "publish_readings_json",
         "publish_readings_tsv", "readings_double_sent", "readings_out_of_domain", "json_roundtrip_mismatches"]},

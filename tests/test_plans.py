@@ -4,14 +4,27 @@ import re
 
 import pytest
 
-from alarmscope.plans import landed_jobs, reading_jobs, topic_jobs
+from alarmscope.operators import decode, feeds, landed
+from alarmscope.plans import reading_jobs, topic_jobs
+from alarmscope.sources.tables import read_table
+
+
+class Unwritten:
+    """Jobs that write their result and read it back, up to the writing."""
+
+    def rejected_payloads(spark, tables_dir):
+        return decode.rejected_payloads(read_table(spark, tables_dir, "payloads"))
+
+    def ingest_landed_files(spark, tables_dir):
+        return landed.ingest_landed_lines(read_table(spark, tables_dir, "landed_lines"))
+
 
 BATCH_JOBS = [
-    (topic_jobs, "alarm_count_feed"), (topic_jobs, "decode_alerts"), (topic_jobs, "rejected_payloads"),
+    (topic_jobs, "alarm_count_feed"), (topic_jobs, "decode_alerts"), (Unwritten, "rejected_payloads"),
     (topic_jobs, "rising_alarm_alerts"), (topic_jobs, "event_timer_firings"), (topic_jobs, "silent_servers"),
     (topic_jobs, "server_alarm_stats"), (topic_jobs, "out_of_order_events"), (topic_jobs, "payload_error_summary"),
     (topic_jobs, "extra_field_report"), (reading_jobs, "encode_json"), (reading_jobs, "json_roundtrip_mismatches"),
-    (landed_jobs, "ingest_landed_files"),
+    (Unwritten, "ingest_landed_files"),
 ]
 
 
@@ -44,7 +57,7 @@ def test_scans_read_only_needed_columns(spark, sf01, capsys):
 
 
 def test_replay_filter_reaches_the_scan(spark, sf01, capsys):
-    plan = _plan(capsys, topic_jobs.replay_from_time(spark, sf01))
+    plan = _plan(capsys, decode.accepted_messages(feeds.from_instant(read_table(spark, sf01, "payloads"), topic_jobs.REPLAY_START), topic_jobs.FEED))
     assert re.search(r"PushedFilters: \[[^\]]*kafka_ts", plan)
 
 

@@ -1,10 +1,15 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from alarmscope.functions import codec
 from alarmscope.operators import landed, timers
-from alarmscope.plans import reading_jobs, topic_jobs
-from alarmscope.sources import sinks
+from alarmscope.plans import landed_jobs, reading_jobs, topic_jobs
+from alarmscope.sources import runs, sinks
 from alarmscope.sources.landed import read_landed_files
+from alarmscope.sources.tables import read_table
 from tests import expected
 
 
@@ -61,15 +66,74 @@ def test_landed_files_reader_numbers_lines(spark):
     assert bad == [(2, "invalid_count"), (4, "malformed_json")]
 
 
-def test_resumed_feed_commits_what_it_wrote(spark, sf01, tmp_path):
-    path = str(tmp_path / "resumed")
-    feed = topic_jobs.resume_from_committed_offsets(spark, sf01, path)
-    assert {tuple(r) for r in feed.collect()} == expected.resume_from_committed_offsets(sf01)
-    written = spark.read.parquet(f"{path}/feed").select("topic", "kafka_partition", "kafka_offset").union(
-        spark.read.parquet(f"{path}/quarantine").select("topic", "kafka_partition", "kafka_offset"))
-    commits = {(r.topic, r.kafka_partition): r.next_offset for r in spark.read.parquet(f"{path}/offsets").collect()}
-    for r in written.groupBy("topic", "kafka_partition").agg({"kafka_offset": "max"}).collect():
-        assert commits[r[0], r[1]] == r[2] + 1
+def test_resumed_feed_delivers_each_message_once(spark, sf01, tmp_path, monkeypatch):
+    """Two runs, with more messages for the second, which is stopped once before its commit."""
+    tables, later, path = str(tmp_path / "tables"), str(tmp_path / "later"), str(tmp_path / "resumed")
+    first_partition = read_table(spark, sf01, "payloads")
+    # A made-up second partition, which has no commit.
+    payloads = first_partition.unionByName(first_partition.where("kafka_offset % 5 = 0").withColumn("kafka_partition", F.lit(1)))
+    ends = payloads.groupBy("topic", "kafka_partition").agg(F.max("kafka_offset").alias("last"))
+    early = payloads.join(ends, ["topic", "kafka_partition"]).where("kafka_offset <= last - 40").select(*payloads.columns)
+    offsets = read_table(spark, sf01, "consumer_offsets")
+    for folder in (tables, later):
+        offsets.write.parquet(f"{folder}/consumer_offsets.parquet")
+    early.write.parquet(f"{tables}/payloads.parquet")
+    first = {tuple(r) for r in topic_jobs.resume_from_committed_offsets(spark, tables, path).collect()}
+    assert first == expected.resume_from_committed_offsets(tables)
+    assert sorted(topic_jobs.resume_from_committed_offsets(spark, tables, path).collect()) == sorted(first)
+
+    payloads.write.parquet(f"{later}/payloads.parquet")
+    write = runs.write_table
+
+    def stopped_before_commit(df, folder):
+        if "/commits/" in folder:
+            raise RuntimeError("stopped")
+        write(df, folder)
+
+    monkeypatch.setattr(runs, "write_table", stopped_before_commit)
+    with pytest.raises(RuntimeError):
+        topic_jobs.resume_from_committed_offsets(spark, later, path)
+    monkeypatch.undo()
+    assert {tuple(r) for r in runs.read_committed(spark, path, "feed").collect()} == first
+    feed = [tuple(r) for r in topic_jobs.resume_from_committed_offsets(spark, later, path).collect()]
+    # The first run set the partition without a commit to its end; from there it is read like all others.
+    starts = {(r.topic, r.kafka_partition): r.next_offset for r in offsets.collect()}
+    starts |= {("etl", 1): early.where("kafka_partition = 1").agg(F.max("kafka_offset") + 1).first()[0]}
+    want = {r for r in expected.alarm_count_feed(later) if r[2] >= starts[r[:2]]}
+    assert len(feed) == len(set(feed)) and set(feed) == want and {r[1] for r in feed} == {0, 1} and first < want
+    after = {(r.topic, r.kafka_partition): r.next_offset for r in runs.positions(spark, path).collect()}
+    assert after == {(r.topic, r.kafka_partition): r.last + 1 for r in ends.collect()}
+
+
+def test_jobs_write_what_they_return_and_may_run_again(spark, sf001, tmp_path):
+    read = lambda path: sorted(map(repr, spark.read.parquet(path).collect()))
+    for job, output in ((topic_jobs.distinct_messages, ""), (topic_jobs.rejected_payloads, ""), (topic_jobs.timer_messages, ""),
+                        (topic_jobs.replay_from_time, "/feed"), (topic_jobs.recovered_payloads, "/recovered"),
+                        (topic_jobs.telemetry_history, "/readings"), (landed_jobs.landed_line_rejects, ""),
+                        (landed_jobs.ingest_landed_files, "/alerts"), (reading_jobs.readings_out_of_domain, "/quarantine")):
+        path = str(tmp_path / job.__name__)
+        first = sorted(map(repr, job(spark, sf001, path).collect()))
+        assert first == read(path + output), job.__name__
+        assert first == sorted(map(repr, job(spark, sf001, path).collect())) == read(path + output), job.__name__
+    count = lambda *parts: spark.read.parquet("/".join([str(tmp_path), *parts])).count()
+    recovered = count("recovered_payloads", "recovered")
+    assert recovered and count("recovered_payloads", "quarantine") == count("rejected_payloads") - recovered
+    assert count("recovered_payloads", "feed") == len(expected.alarm_count_feed(sf001)) + recovered
+    assert count("readings_out_of_domain", "publishable") + count("readings_out_of_domain", "quarantine") == read_table(spark, sf001, "readings").count()
+
+
+def test_tab_separated_lines_are_read_back_as_written(spark):
+    """Made-up values with everything that needs quoting."""
+    rows = [("7", 'say "hi"', "a\tb", None, "", "x\r\ny", '"'), (None,) * 7, ("1", "2", "3", "4", "5", " 6 ", '""')]
+    written = spark.createDataFrame(rows, ", ".join(f"c{i} string" for i in range(7))).withColumn("line", codec.tsv_line([F.col(f"c{i}") for i in range(7)]))
+    got = [tuple(r.v) for r in written.select(codec.tsv_fields(F.col("line"), 7).alias("v")).collect()]
+    assert got == [tuple(v or None for v in r) for r in rows]
+    # Too few fields, a quote within a field, text after a quoted one, an open quote; all made up.
+    broken = ["a\tb", 'a"b\t2\t3\t4\t5\t6\t7', '"a"b\t2\t3\t4\t5\t6\t7', '"a\t2\t3\t4\t5\t6\t7', "", "1\t2\t3\t4\t5\t6\t7\t8"]
+    lines = spark.createDataFrame([(b,) for b in broken], "line string")
+    assert lines.where(codec.tsv_fields(F.col("line"), 7).isNotNull()).count() == 0
+    long = spark.range(1).select(F.concat(F.lit('"'), F.repeat(F.lit('ab""c\t'), 200_000), F.lit('"\t\t\t\t\t\t1')).alias("line"))
+    assert long.select(F.length(codec.tsv_fields(F.col("line"), 7)[0])).first()[0] == 1_000_000
 
 
 def test_deadline_state_merged_twice_changes_nothing(spark, sf01, tmp_path):
