@@ -31,6 +31,7 @@ from alarmscope.operators import readings as readings_ops
 from alarmscope.operators.decode import MESSAGE_ID
 from alarmscope.sources.tables import read_if_present
 from alarmscope.streaming import processors
+from alarmscope.streaming.changes import ChangeTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SEEN_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, batch bigint, arrival_day date"
@@ -83,6 +84,17 @@ def _once_writer(index_path: str, outputs: dict[str, Callable[[DataFrame], DataF
     return write
 
 
+def _changes_writer(index_path: str, table: ChangeTable, path: str, build: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function adding what a batch's new messages change to a table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen_messages(batch, batch_id, index_path)
+        try:
+            table.write(build(fresh), path, batch_id)
+        finally:
+            fresh.unpersist()
+    return write
+
+
 def _started(df: DataFrame, write, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -163,25 +175,8 @@ def read_overtaken_readings(spark: SparkSession, out_path: str) -> DataFrame:
     return rows.drop("rise_count").distinct()
 
 
-def changelog_writer(table_path: str, columns: list[str]):
-    """A ``foreachBatch`` function appending each batch's changed rows to a keyed table.
-
-    The table is a change log: every micro-batch overwrites its own folder
-    ``<table_path>/batch=<id>`` with the rows that changed, which keeps a
-    replayed batch idempotent.  Readers fold the log into one row per key.
-    """
-    def write(changed: DataFrame, batch_id: int) -> None:
-        changed.select(*columns).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
-    return write
-
-
-def read_latest(spark: SparkSession, table_path: str, key: str, value: str) -> DataFrame:
-    """One row per key with its largest value over the whole change log.
-
-    Values only move forward, so an older change never overwrites a newer
-    one, whatever order the batches were written in.
-    """
-    return spark.read.parquet(table_path).groupBy(key).agg(F.max(value).alias(value))
+# Values only move forward, so an older change never overwrites a newer one.
+DEADLINES = ChangeTable("server_id string, deadline_ms long", lambda rows: rows.groupBy("server_id").agg(F.max("deadline_ms").alias("deadline_ms")))
 
 
 def latest_deadlines(payloads: DataFrame, table_path: str, checkpoint: str,
@@ -189,20 +184,30 @@ def latest_deadlines(payloads: DataFrame, table_path: str, checkpoint: str,
     """Job 1's per-server deadline kept current as an upserted table.
 
     A streaming aggregate in update mode emits only the servers whose
-    deadline changed in each micro-batch; those rows go to a change-log
-    table that :func:`read_latest` folds into one row per server.
+    deadline changed in each micro-batch; read the table with
+    :func:`read_deadlines`.
     """
     deadlines = _keyed(payloads).groupBy("server_id").agg(
         (F.max(epoch_millis(F.col("kafka_ts"))) + F.lit(int(delay_ms))).alias("deadline_ms"))
     return (
         deadlines.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(table_path, ["server_id", "deadline_ms"]))
+        .foreachBatch(lambda changed, batch_id: DEADLINES.write(changed, table_path, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
+def read_deadlines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The last deadline of every server."""
+    return DEADLINES.read(spark, table_path)
+
+
 STATUS_ORDER = ("kafka_ts", "kafka_partition", "kafka_offset", "topic")
+STATUS = ChangeTable(
+    "server_id string, last struct<kafka_ts: timestamp, ts_raw: string, location: string, alarm_count: long>, "
+    "last_order struct<kafka_ts: timestamp, kafka_partition: int, kafka_offset: long, topic: string>, messages long",
+    lambda rows: rows.groupBy("server_id").agg(F.max_by("last", "last_order").alias("last"), F.max("last_order").alias("last_order"),
+                                               F.sum("messages").alias("messages")))
 
 
 def current_status(payloads: DataFrame, table_path: str, checkpoint: str,
@@ -210,7 +215,7 @@ def current_status(payloads: DataFrame, table_path: str, checkpoint: str,
     """Each server's most recent decoded reading, kept current as messages arrive.
 
     Every micro-batch adds, per server, the newest of its new messages and
-    their number to a change log that :func:`read_current_status` folds.
+    their number; read the table with :func:`read_current_status`.
     """
     def by_server(fresh: DataFrame) -> DataFrame:
         order = F.struct(*STATUS_ORDER)
@@ -220,14 +225,19 @@ def current_status(payloads: DataFrame, table_path: str, checkpoint: str,
             F.count(F.lit(1)).alias("messages"),
         )
 
-    return _started(_keyed(payloads), _once_writer(f"{checkpoint}-seen", {table_path: by_server}), checkpoint, trigger)
+    return _started(_keyed(payloads), _changes_writer(f"{checkpoint}-seen", STATUS, table_path, by_server), checkpoint, trigger)
 
 
 def read_current_status(spark: SparkSession, table_path: str) -> DataFrame:
-    """Fold the status change log into one row per server (newest reading wins)."""
-    return spark.read.parquet(table_path).groupBy("server_id").agg(
-        F.max_by("last", "last_order").alias("_last"), F.sum("messages").alias("messages")
-    ).select("server_id", "_last.kafka_ts", "_last.ts_raw", "_last.location", "_last.alarm_count", "messages")
+    """One row per server (newest reading wins)."""
+    return STATUS.read(spark, table_path).select("server_id", "last.*", "messages")
+
+
+HOURS = ChangeTable(
+    "server_id string, hour timestamp, messages long, alarm_sum decimal(38,0), alarm_max long, mem_min long, disk_min long",
+    lambda rows: rows.groupBy("server_id", "hour").agg(
+        F.sum("messages").alias("messages"), F.sum("alarm_sum").cast("decimal(38,0)").alias("alarm_sum"),
+        F.max("alarm_max").alias("alarm_max"), F.min("mem_min").alias("mem_min"), F.min("disk_min").alias("disk_min")))
 
 
 def hourly_rollup(payloads: DataFrame, table_path: str, checkpoint: str,
@@ -243,18 +253,16 @@ def hourly_rollup(payloads: DataFrame, table_path: str, checkpoint: str,
     def by_hour(fresh: DataFrame) -> DataFrame:
         timed = decode.with_event_time(fresh).where("event_time is not null")
         return timed.groupBy("server_id", utc_hour(F.col("event_time")).alias("hour")).agg(
-            F.count(F.lit(1)).alias("messages"), F.sum(F.col("alarm_count").cast("decimal(38,0)")).alias("alarm_sum"),
+            F.count(F.lit(1)).alias("messages"), F.sum(F.col("alarm_count").cast("decimal(38,0)")).cast("decimal(38,0)").alias("alarm_sum"),
             F.max("alarm_count").alias("alarm_max"), F.min(wire.count_value(F.col("mem_free_text"))).alias("mem_min"),
             F.min(wire.count_value(F.col("disk_free_text"))).alias("disk_min"))
 
-    return _started(stream, _once_writer(f"{checkpoint}-seen", {table_path: by_hour}), checkpoint, trigger)
+    return _started(stream, _changes_writer(f"{checkpoint}-seen", HOURS, table_path, by_hour), checkpoint, trigger)
 
 
 def read_hourly_rollup(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per server and hour over all micro-batches so far."""
-    return spark.read.parquet(table_path).groupBy("server_id", "hour").agg(
-        F.sum("messages").alias("messages"), F.sum("alarm_sum").cast("decimal(38,0)").alias("alarm_sum"),
-        F.max("alarm_max").alias("alarm_max"), F.min("mem_min").alias("mem_min"), F.min("disk_min").alias("disk_min"))
+    return HOURS.read(spark, table_path)
 
 
 def _event_fire_ms(delay_ms: int) -> Column:
@@ -340,6 +348,7 @@ def fired_timers(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 TIMER_SCHEMA = "clock string, server_id string, fire_ms bigint, batch bigint"
+MS_PER_DAY = 86_400_000
 
 
 def timer_notifications(payloads: DataFrame, out_path: str, state_path: str, checkpoint: str,
@@ -350,7 +359,8 @@ def timer_notifications(payloads: DataFrame, out_path: str, state_path: str, che
     payload time.  Each micro-batch adds its messages' timers to those still
     pending, writes the due ones and saves the rest with both clocks under its
     own batch id, so a restart neither loses nor repeats a notification.  A
-    timer that is set behind its clock fires at once.
+    timer that is set behind its clock fires at once.  Read the result with
+    :func:`read_notifications`.
     """
     arrival, event = epoch_millis(F.col("kafka_ts")), epoch_millis(F.col("event_time"))
     stream = decode.with_event_time(_keyed(payloads)).select("server_id", arrival.alias("arrival"), event.alias("event"))
@@ -370,15 +380,23 @@ def timer_notifications(payloads: DataFrame, out_path: str, state_path: str, che
         is_due = F.lit(False)
         for clock, ms in now.items():
             is_due = is_due | ((F.col("clock") == clock) & (F.col("fire_ms") <= ms))
-        told_before = _earlier(spark, out_path, TIMER_SCHEMA, batch_id).drop("batch")
-        due = waiting.where(is_due).join(told_before, ["clock", "server_id", "fire_ms"], "left_anti")
-        timers.timer_messages(due, "clock").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        due = waiting.where(is_due).withColumn("fire_day", F.floor(F.col("fire_ms") / MS_PER_DAY).cast("int"))
+        # Only the folders of the days that are due now are read again.
+        days = [r[0] for r in due.select("fire_day").distinct().collect()]
+        told_before = _earlier(spark, out_path, f"{TIMER_SCHEMA}, fire_day int", batch_id).where(F.col("fire_day").isin(days)).drop("batch")
+        new_due = due.join(told_before, ["clock", "server_id", "fire_ms", "fire_day"], "left_anti")
+        timers.timer_messages(new_due, "clock", "fire_day").write.mode("overwrite").partitionBy("fire_day").parquet(f"{out_path}/batch={batch_id}")
         waiting.where(~is_due).write.mode("overwrite").parquet(f"{state_path}/pending/batch={batch_id}")
         new.unpersist()
 
     return _started(stream, write, checkpoint, trigger)
 
 
+def read_notifications(spark: SparkSession, out_path: str) -> DataFrame:
+    """``clock, server_id, fire_ms, message`` of all timers that :func:`timer_notifications` told of."""
+    return spark.read.parquet(out_path).select("clock", "server_id", "fire_ms", "message")
+
+
 def arrival_timers(payloads: DataFrame, out_path: str, checkpoint: str,
                    delay_ms: int = timers.ARRIVAL_DELAY_MS, cancel: str = "none",
                    trigger: dict | None = None) -> StreamingQuery:
@@ -423,25 +441,31 @@ def publish_readings(readings: DataFrame, folder: str, checkpoint: str,
     )
 
 
+# A later estimate of an hour replaces the earlier one.
+ACTIVE_SERVERS = ChangeTable("hour timestamp, servers long, version int", lambda rows: rows.groupBy("hour").agg(
+    F.max_by("servers", "version").alias("servers"), F.max("version").alias("version")))
+
+
 def active_servers_hourly(payloads: DataFrame, table_path: str, checkpoint: str, lg_config_k: int = 14,
                           trigger: dict | None = None) -> StreamingQuery:
     """Approximate distinct reporting servers per hour, continuously.
 
     Each hour's state is one mergeable HLL sketch of a few kilobytes, whatever
-    the traffic.  Hours that a micro-batch changes go to a change log, so open
+    the traffic.  Every micro-batch writes the hours that it changes, so open
     hours and late messages show too; read it with :func:`read_active_servers`.
     """
     hourly = _keyed(payloads).groupBy(utc_hour(F.col("kafka_ts")).alias("hour")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("server_id", lg_config_k)).alias("servers"))
     return (
-        hourly.writeStream.outputMode("update").foreachBatch(changelog_writer(table_path, ["hour", "servers"]))
+        hourly.writeStream.outputMode("update").foreachBatch(
+            lambda changed, batch_id: ACTIVE_SERVERS.write(changed.withColumn("version", F.lit(batch_id)), table_path, batch_id))
         .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     )
 
 
 def read_active_servers(spark: SparkSession, table_path: str) -> DataFrame:
     """The last estimate of every hour."""
-    return spark.read.parquet(table_path).groupBy("hour").agg(F.max_by("servers", "batch").alias("servers"))
+    return ACTIVE_SERVERS.read(spark, table_path).drop("version")
 
 
 def land_topic(payloads: DataFrame, folder: str, checkpoint: str,
