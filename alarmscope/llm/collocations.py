@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alarmscope.llm.packed import bucket_edges, buckets_for, summed
+from alarmscope.llm.packed import bucket_edges, buckets_for
 from alarmscope.llm.tables import Rounds, read_corpus_table, saved
 from alarmscope.llm.words import mixed, parts, split_words, word_hashes
 
@@ -68,22 +68,31 @@ def _marked(bitmap: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-_COUNTS = "size int, bucket int, phrases binary, counts binary"
+_COUNTS = "size int, bucket int, phrases binary, heads binary, counts binary"
 
 
-def _count_rows(size: int, phrases: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Sorted phrases and their counts, one row a bucket."""
+def _count_rows(size: int, phrases: np.ndarray, heads: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Sorted phrases, the phrases that they are without their last word (none for single words) and counts, one row a bucket."""
     edges = bucket_edges(phrases, buckets)
     filled = np.flatnonzero(np.diff(edges))
     n = n.astype(np.min_scalar_type(n.max(initial=0)))
     cut = lambda x: pa.array([x[edges[b]: edges[b + 1]].tobytes() for b in filled], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(filled), size, np.int32)), pa.array(filled.astype(np.int32)), cut(phrases), cut(n)],
-                                      ["size", "bucket", "phrases", "counts"])
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(filled), size, np.int32)), pa.array(filled.astype(np.int32)), cut(phrases), cut(heads), cut(n)],
+                                      ["size", "bucket", "phrases", "heads", "counts"])
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     phrases = np.frombuffer(row["phrases"], np.uint64)
-    return phrases, np.frombuffer(row["counts"], f"u{len(row['counts']) // len(phrases)}").astype(np.int64)
+    return phrases, np.frombuffer(row["heads"], np.uint64), np.frombuffer(row["counts"], f"u{len(row['counts']) // len(phrases)}").astype(np.int64)
+
+
+def _together(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each phrase once, with its head and the sum of its counts."""
+    phrases, heads, n = map(np.concatenate, zip(*held))
+    order = np.argsort(phrases, kind="stable")
+    phrases = phrases[order]
+    first = np.flatnonzero(np.append(True, phrases[1:] != phrases[:-1])[: len(phrases)])
+    return phrases[first], heads[order[first]] if len(heads) else heads, np.add.reduceat(n[order], first) if len(n) else n
 
 
 def _counted(batches: Iterator[pa.RecordBatch], max_words: int, buckets: int, words_too: bool, now: np.ndarray,
@@ -92,16 +101,20 @@ def _counted(batches: Iterator[pa.RecordBatch], max_words: int, buckets: int, wo
     for batch in batches:
         for lang, words, keys, near in _places(batch["text"], batch["lang_key"]):
             if words_too:
-                yield _count_rows(0, *summed(lang, np.diff(words.first)), buckets)
-                yield _count_rows(1, *np.unique(keys, return_counts=True), buckets)
+                none = np.zeros(0, np.uint64)
+                yield _count_rows(0, *_together([(lang, none, np.diff(words.first))]), buckets)
+                found, n = np.unique(keys, return_counts=True)
+                yield _count_rows(1, found, none, n, buckets)
             phrase, whole = keys, np.ones(len(keys), bool)
             for size in range(2, max_words + 1):
                 if len(phrase) < 2:
                     break
                 hits = [(m := _marked(bitmap, phrase))[:-1] & m[1:] for bitmap in (now, cycle_ago)]
                 whole = whole[:-1] & near[size - 2: size - 2 + len(whole) - 1]
-                phrase = _longer(phrase[:-1], keys[size - 1:])
-                yield _count_rows(size, *np.unique(phrase[whole & hits[0] & ~hits[1]], return_counts=True), buckets)
+                head, phrase = phrase[:-1], _longer(phrase[:-1], keys[size - 1:])
+                at = np.flatnonzero(whole & hits[0] & ~hits[1])
+                found, first, n = np.unique(phrase[at], return_index=True, return_counts=True)
+                yield _count_rows(size, found, head[at[first]], n, buckets)
 
 
 def _merged(batches: Iterator[pa.RecordBatch], min_count: int, complete: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -113,24 +126,26 @@ def _merged(batches: Iterator[pa.RecordBatch], min_count: int, complete: int, bu
             held.append(_unpacked(row))
             rows += len(held[-1][0])
             if rows > 2 * len(held[0][0]) + HELD:
-                held = [summed(*map(np.concatenate, zip(*held)))]
+                held = [_together(held)]
                 rows = len(held[0][0])
-    phrases, n = summed(*map(np.concatenate, zip(*held)))
+    phrases, heads, n = _together(held)
     stay = (n >= min_count) | (size > complete) | (size == 0)
-    yield _count_rows(size, phrases[stay], n[stay], buckets)
+    yield _count_rows(size, phrases[stay], heads[stay] if len(heads) else heads, n[stay], buckets)
 
 
 def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
-    """``size, key, n`` of the phrases seen often enough, and of all languages as size 0."""
+    """``size, key, head, n`` of the phrases seen often enough, and of all languages as size 0."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                phrases, n = _unpacked(row)
+                phrases, heads, n = _unpacked(row)
                 stay = (n >= min_count) | (row["size"] == 0)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(stay.sum(), row["size"], np.int32)), pa.array(phrases[stay].view(np.int64)),
-                                                  pa.array(n[stay])], ["size", "key", "n"])
+                heads = heads if len(heads) else np.zeros_like(phrases)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(stay.sum(), row["size"], np.int32)), *(pa.array(x[stay].view(np.int64)) for x in (phrases, heads, n))],
+                    ["size", "key", "head", "n"])
 
-    return counts.mapInArrow(rows, "size int, key long, n long")
+    return counts.mapInArrow(rows, "size int, key long, head long, n long")
 
 
 def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
@@ -145,9 +160,10 @@ def _bitmap(keys: DataFrame, bits: int) -> np.ndarray:
 
 def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT, shards: int = SHARDS,
                   bitmap_bits: int = BITMAP_BITS) -> DataFrame:
-    """``size, key, n``: all phrases of ``docs`` (``text, lang_key``) that occur ``min_count`` times or more.
+    """``size, key, head, n``: all phrases of ``docs`` (``text, lang_key``) that occur ``min_count`` times or more.
 
-    Size 0 gives the number of words of the language ``key``.
+    Size 0 gives the number of words of the language ``key``; ``head`` is the
+    phrase without its last word.
     """
     spark = docs.sparkSession
     buckets = buckets_for(docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
@@ -172,30 +188,37 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     return _frequent(counts, min_count)
 
 
-def _spelled(docs: DataFrame, bitmap: np.ndarray, max_words: int) -> DataFrame:
-    """``key, lang_key, words, phrase`` of all phrases of several words that ``bitmap`` marks, and perhaps others."""
+def _with_words(counts: DataFrame, max_words: int) -> DataFrame:
+    """``key, words, a`` of all phrases of several words: a phrase's key less that of its head gives its last word."""
+    turned = F.shiftleft("head", _TURN).bitwiseOR(F.shiftrightunsigned("head", 64 - _TURN))
+    known = counts.where("size = 1").select("key", F.array("key").alias("words"), F.col("n").alias("a"))
+    found = known.where("false")
+    for size in range(2, max_words + 1):
+        heads = known.select(F.col("key").alias("head"), F.col("words").alias("before"))
+        known = saved(counts.where(F.col("size") == size).withColumn("last", F.col("key").bitwiseXOR(turned)).join(heads, "head")
+                      .select("key", F.concat("before", F.array("last")).alias("words"), F.col("n").alias("a")))
+        found = found.unionByName(known)
+    return found
+
+
+def _spelled(docs: DataFrame, words: DataFrame, bitmap_bits: int) -> DataFrame:
+    """``word, lang_key, spelling`` of the words with these keys (``key``), and perhaps of others."""
+    bitmap = _bitmap(words, bitmap_bits)
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told = [np.zeros(0, np.uint64)] * (max_words + 1)
+        told = np.zeros(0, np.uint64)
         for batch in batches:
-            for lang, words, keys, near in _places(batch["text"], batch["lang_key"]):
-                raw, phrase, whole = words.data.tobytes(), keys, np.ones(len(keys), bool)
-                for size in range(2, min(max_words, len(keys)) + 1):
-                    whole = whole[:-1] & near[size - 2: size - 2 + len(whole) - 1]
-                    phrase = _longer(phrase[:-1], keys[size - 1:])
-                    at = np.flatnonzero(whole & _marked(bitmap, phrase))
-                    new, first = np.unique(phrase[at], return_index=True)
-                    fresh = ~np.isin(new, told[size], assume_unique=True)
-                    new, at = new[fresh], at[first[fresh]]
-                    told[size] = np.concatenate([told[size], new])
-                    text = [b" ".join([raw[words.start[i]: words.end[i]] for i in range(a, a + size)]) for a in at.tolist()]
-                    of = lang[np.searchsorted(words.first, at, side="right") - 1]
-                    parts_of = pa.ListArray.from_arrays(pa.array(np.arange(0, size * len(at) + 1, size, dtype=np.int32)),
-                                                        pa.array(keys[at[:, None] + np.arange(size)].view(np.int64).ravel()))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(new.view(np.int64)), pa.array(of.view(np.int64)), parts_of, pa.array(text, pa.binary()).cast(pa.string(), safe=False)],
-                        ["key", "lang_key", "words", "phrase"])
-
-    return docs.mapInArrow(spell, "key long, lang_key long, words array<long>, phrase string").distinct()
+            for lang, words, keys, _ in _places(batch["text"], batch["lang_key"]):
+                at = np.flatnonzero(_marked(bitmap, keys))
+                new, first = np.unique(keys[at], return_index=True)
+                fresh = ~np.isin(new, told, assume_unique=True)
+                new, at, raw = new[fresh], at[first[fresh]], words.data.tobytes()
+                told = np.concatenate([told, new])
+                text = pa.array([raw[a:b] for a, b in zip(words.start[at], words.end[at])], pa.binary()).cast(pa.string(), safe=False)
+                of = lang[np.searchsorted(words.first, at, side="right") - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), pa.array(of.view(np.int64)), text], ["word", "lang_key", "spelling"])
+
+    return docs.mapInArrow(spell, "word long, lang_key long, spelling string").distinct()
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS, min_count: int = MIN_COUNT,
@@ -215,8 +238,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.xxhash64(lang).alias("lang_key"))
     found = phrase_counts(rows, max_words, min_count, shards, bitmap_bits)
     counts = saved(found)
-    several = counts.where("size > 1")
-    phrases = saved(_spelled(rows, _bitmap(several, bitmap_bits), max_words).join(several.select("key", F.col("n").alias("a")), "key"))
+    phrases = _with_words(counts, max_words)
 
     cuts = phrases.select("key", "words", "a", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
     part = lambda key, count: counts.where("size > 0").select(F.col("key").alias(key), F.col("n").alias(count))
@@ -232,8 +254,13 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     langs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key")).distinct()
     totals = counts.where("size = 0").select(F.col("key").alias("lang_key"), "n").join(langs, "lang_key")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return phrases.join(scored, "key").join(enclosing, "key", "left") \
-        .where(F.expr(f"longer is null or 100 * longer < {int(enclosed_percent)} * a")).join(totals, "lang_key") \
+    kept = saved(phrases.join(scored, "key").join(enclosing, "key", "left")
+                 .where(F.expr(f"longer is null or 100 * longer < {int(enclosed_percent)} * a")).select("words", "a", "cut"))
+    spelled = saved(_spelled(rows, kept.select(F.explode("words").alias("key")), bitmap_bits))
+    for i in range(max_words):
+        one = spelled.select(F.col("word").alias(f"w{i}"), F.col("spelling").alias(f"s{i}"), *(["lang_key"] if i == 0 else []))
+        kept = kept.withColumn(f"w{i}", F.get("words", F.lit(i))).join(one, f"w{i}", "left")
+    return kept.withColumn("phrase", F.concat_ws(" ", *(f"s{i}" for i in range(max_words)))).join(totals, "lang_key") \
         .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score") \
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top) \
         .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

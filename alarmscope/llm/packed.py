@@ -20,13 +20,3 @@ def bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket begins in sorted ``hashes``, and where the last one ends."""
     starts = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
     return np.concatenate([[0], np.searchsorted(hashes, starts), [len(hashes)]]).astype(np.int64)
-
-
-def summed(hashes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash once, in order, with the sum of its values."""
-    if not len(hashes):
-        return hashes, values
-    order = np.argsort(hashes, kind="stable")
-    hashes = hashes[order]
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    return hashes[first], np.add.reduceat(values[order], first, axis=0)
