@@ -220,15 +220,19 @@ def _summed_by_word(bucket: pa.Table) -> pa.Table:
     edges = np.cumsum([0, *(len(x) // 8 for x in bucket.column("words").to_pylist())])
     answers = [at[a:b] for a, b in zip(edges[:-1], edges[1:])]
     known = [np.count_nonzero(n), *[0] * (len(answers) - 1)]  # different words learned from, told to one block only
-    return pa.table([bucket.column("block"), bucket.column("bucket"), bucket.column("words"),
-                     pa.array([n[x].astype(np.int64).tobytes() for x in answers], pa.binary()),
+    n_kind = np.min_scalar_type(int(n.max()))
+    return pa.table([bucket.column("block"), bucket.column("bucket"), pa.array([b""] * len(answers), pa.binary()),
+                     pa.array([n[x].astype(n_kind).tobytes() for x in answers], pa.binary()),
                      pa.array([shares[x].tobytes() for x in answers], pa.binary()), pa.array(known), bucket.column("others")], names=bucket.column_names)
 
 
 def _answered(sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """How often each word of a block was seen in all, and in which states."""
     sums = sums.sort_by("bucket")
-    return _numbers(sums.column("seen"), np.int64), _heard(sums.column("shares"))
+    shares = _heard(sums.column("shares"))
+    width = [len(n) * 2 * STATES // max(1, len(s)) for n, s in zip(sums.column("seen").to_pylist(), sums.column("shares").to_pylist())]
+    seen = [np.frombuffer(n, f"u{w}").astype(np.int64) for n, w in zip(sums.column("seen").to_pylist(), width)]
+    return np.concatenate([np.zeros(0, np.int64), *seen]), shares
 
 
 def train(blocks: DataFrame, first_texts: list[str], buckets: int, folder: Rounds, rounds: int | None = None) -> tuple[LanguageModel, DataFrame]:
@@ -281,15 +285,14 @@ class Trained:
         """``word, n, lift`` of all words learned: how often each was seen and how much likelier each state makes it."""
         share = self.model.share
 
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sums = pa.Table.from_batches([batch])
-                n, shares = _answered(sums)
-                words, lifts = _numbers(sums.sort_by("bucket").column("words"), np.int64), _lifts(n, shares, share)
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(lifts[n > 0].astype(np.float32).ravel()), STATES).cast(pa.list_(pa.float32()))
-                yield pa.RecordBatch.from_arrays([pa.array(words[n > 0]), pa.array(n[n > 0]), lists], ["word", "n", "lift"])
+        def rows(block: pa.Table, sums: pa.Table) -> pa.Table:
+            n, shares = _answered(sums)
+            words, lifts = _numbers(block.column("words"), np.int64), _lifts(n, shares, share).astype(np.float32)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(lifts[n > 0].ravel()), STATES).cast(pa.list_(pa.float32()))
+            return pa.table([words[n > 0], n[n > 0], lists], names=["word", "n", "lift"])
 
-        return self.sums.mapInArrow(rows, "word long, n long, lift array<float>").dropDuplicates(["word"])
+        return self.blocks.select("block", "words").groupBy("block").cogroup(self.sums.groupBy("block")) \
+            .applyInArrow(rows, "word long, n long, lift array<float>").dropDuplicates(["word"])
 
     def scores(self) -> DataFrame:
         """``own, n_tokens, n_known, base_score, score`` of every text."""
