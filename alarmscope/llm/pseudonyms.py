@@ -9,6 +9,7 @@ addresses and dates by their range.  Everything runs as DataFrame functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +22,19 @@ KEY_SETTING = "alarmscope.pseudonyms.key"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _NO_WORD_BEFORE, _NO_WORD_AFTER = r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])"
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Starts only where such a run starts, and never goes back in it, so that long unbroken texts take no longer than others.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])"
 DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
 CARD = r"(?:[0-9]{13,19}|[0-9]{4} [0-9]{4} [0-9]{4} [0-9]{1,7}|[0-9]{4}-[0-9]{4}-[0-9]{4}-[0-9]{1,7})"
 # National forms with a fixed first digit: 06 12 34 56 78, 030 12345678, 0171/2345678, (030) 123456, 020 7946 0958, 612 345 678.
 NATIONAL = (r"(?:0[0-9](?:[ .-]?[0-9]{2}){4}|0[0-9]{10}|0[0-9]{2,4}[ /-][0-9]{5,8}|\(0[0-9]{1,4}\) ?[0-9]{3,8}(?: [0-9]{2,4}){0,3}"
             r"|0[0-9]{2,4} [0-9]{3,4} [0-9]{3,4}|[6-9][0-9]{2} [0-9]{3} [0-9]{3}|[6-9][0-9]{2}(?: [0-9]{2}){3}|9[0-9] [0-9]{3} [0-9]{2} [0-9]{2})")
+# Amounts and order numbers look like those, so such a number counts only after a word that announces it, or written in pairs from 01 on.
+ANNOUNCED = r"(?<=(?i:tel|t\u00e9l|tlf|phone|fon|m[o\u00f3]vil|mobil|handy|fax|call|ruf|appel|llam)[^0-9\n]{0,16})"
+IN_PAIRS = r"0[1-9](?:[ .][0-9]{2}){4}"
 PHONE = (r"(?:\+[0-9]{1,3}[ .-]?(?:\(0\) ?)?(?:(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{2,4}){2,4}|[0-9](?:[ .-]?[0-9]{2,4}){3,4})"
-         rf"|\([0-9]{{3}}\) ?[0-9]{{3}}-[0-9]{{4}}|[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}|[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}|{NATIONAL})")
+         rf"|\([0-9]{{3}}\) ?[0-9]{{3}}-[0-9]{{4}}|[0-9]{{3}}-[0-9]{{3}}-[0-9]{{4}}|[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}|{IN_PAIRS}|(?=[0-9(]){ANNOUNCED}{NATIONAL})")
 PERSONAL = f"{EMAIL}|{ADDRESS}|" + "|".join(f"{_NO_WORD_BEFORE}{x}{_NO_WORD_AFTER}" for x in (CARD, DATE)) + \
     f"|(?<![0-9A-Za-z+]){PHONE}{_NO_WORD_AFTER}"
 
@@ -184,7 +189,7 @@ def pseudonym_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal values replaced.
 
     The key comes from the session setting ``alarmscope.pseudonyms.key``; without
-    it a well-known one is used, which keeps links but no secrets.
+    it each run draws one, which links values within the run only.
     """
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonymised(docs, spark.conf.get(KEY_SETTING, "well-known key"))
+    return pseudonymised(docs, spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16))
