@@ -33,7 +33,7 @@ TOP = 2000
 SHARDS = 3
 BITMAP_BITS = 1 << 24
 PART_BYTES = 3_000_000  # of text that a task counts at a time
-HELD = 4_000_000  # counts that a merging task holds besides twice those that it keeps
+HELD = 500_000  # counts that a merging task holds besides twice those that it keeps
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -76,14 +76,29 @@ def _count_rows(size: int, phrases: np.ndarray, heads: np.ndarray, n: np.ndarray
     edges = bucket_edges(phrases, buckets)
     filled = np.flatnonzero(np.diff(edges))
     n = n.astype(np.min_scalar_type(n.max(initial=0)))
-    cut = lambda x: pa.array([x[edges[b]: edges[b + 1]].tobytes() for b in filled], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(filled), size, np.int32)), pa.array(filled.astype(np.int32)), cut(phrases), cut(heads), cut(n)],
+    cut = lambda x, pack=np.ndarray.tobytes: pa.array([pack(x[edges[b]: edges[b + 1]]) for b in filled], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(filled), size, np.int32)), pa.array(filled.astype(np.int32)), cut(phrases), cut(heads, _listed), cut(n)],
                                       ["size", "bucket", "phrases", "heads", "counts"])
 
 
+def _listed(heads: np.ndarray) -> bytes:
+    """Heads as places in the list of different ones, which takes less than half as many bytes: many phrases share one."""
+    if not len(heads):
+        return b""
+    each, at = np.unique(heads, return_inverse=True)
+    return np.uint64(len(each)).tobytes() + each.tobytes() + at.astype(np.min_scalar_type(len(each))).tobytes()
+
+
+def _unlisted(raw: bytes) -> np.ndarray:
+    if not raw:
+        return np.zeros(0, np.uint64)
+    size = int(np.frombuffer(raw, np.uint64, 1)[0])
+    return np.frombuffer(raw, np.uint64, size, 8)[np.frombuffer(raw, np.min_scalar_type(size), offset=8 * (size + 1))]
+
+
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     phrases = np.frombuffer(row["phrases"], np.uint64)
-    return phrases, np.frombuffer(row["heads"], np.uint64), np.frombuffer(row["counts"], f"u{len(row['counts']) // len(phrases)}").astype(np.int64)
+    return phrases, _unlisted(row["heads"]), np.frombuffer(row["counts"], f"u{len(row['counts']) // len(phrases)}").astype(np.int64)
 
 
 def _together(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
