@@ -9,6 +9,7 @@ that point at it.  Everything runs as DataFrame functions.
 from __future__ import annotations
 
 import string
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from alarmscope.llm.tables import read_corpus_table, saved
 
 FOLLOWED = 0.85  # the share of trust and distrust that moves on over links
-ROUNDS = 12  # what moves later is under 0.85 ** 12, a seventh of the whole
+SETTLED = 0.0005  # spreading ends once no host's trust or distrust changes by more in three rounds
 BLOCK_ABOVE = 0.5  # distrust less trust; a host without links has it if over half of its pages are blocked
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'>\s]+)"""
 
@@ -76,11 +77,12 @@ def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
         .groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int | None = None) -> DataFrame:
     """``host, trust, distrust`` after both have spread from ``seeds`` (host, trust, distrust) over ``links``.
 
     A host passes on its trust in proportion to its links, and its distrust in
-    proportion to the links that point at it.
+    proportion to the links that point at it.  That goes on until it changes
+    nothing any more, or for a given number of ``rounds``.
     """
     sent = links.groupBy("source").agg(F.sum("n").alias("out"))
     received = links.groupBy("target").agg(F.sum("n").alias("in"))
@@ -88,15 +90,22 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Da
     steps = saved(
         shares.select(F.col("source").alias("host"), F.col("target").alias("to"), (F.col("n") / F.col("out")).alias("t"), F.lit(0.0).alias("d"))
         .unionByName(shares.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("t"), (F.col("n") / F.col("in")).alias("d"))))
-    now = seeds
-    for done in range(1, rounds + 1):
+    now = before = seeds
+    for done in count(1):
         moved = steps.join(now, "host").select(
             F.col("to").alias("host"), (FOLLOWED * F.col("t") * F.col("trust")).alias("trust"),
             (FOLLOWED * F.col("d") * F.col("distrust")).alias("distrust"))
         now = seeds.unionByName(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if done % 3 == 0 or done == rounds:
+        if done == rounds:
+            return saved(now)
+        if done % 3 == 0:
             now = saved(now)
-    return now
+            if rounds:
+                continue
+            change = F.greatest(*(F.abs(F.coalesce(F.col(f"n.{c}"), F.lit(0.0)) - F.coalesce(F.col(f"b.{c}"), F.lit(0.0))) for c in ("trust", "distrust")))
+            if (now.alias("n").join(before.alias("b"), "host", "full_outer").agg(F.max(change)).first()[0] or 0) <= SETTLED:
+                return now
+            before = now
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule] = RULES, id_col: str = "page_id", url_col: str = "url",
