@@ -24,6 +24,7 @@ from alarmscope.llm.words import mixed, running_hashes
 WINDOW = 7
 SMALLEST_BLOCK = 2  # as a power of two, like all block sizes here
 SIGNATURE = 64
+LONGEST = 4 * SIGNATURE  # letters; only very repetitive texts come to as many, and their last letter covers all that is left
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 BYTES_AT_ONCE = 4_000_000
 
@@ -59,6 +60,8 @@ def _fingerprints(texts: list[bytes]) -> list[str]:
         cut = np.concatenate([[0], np.flatnonzero(level >= block) + 1, [len(level)]]) + first
         if cut[-1] == cut[-2]:
             cut = cut[:-1]
+        if len(cut) > LONGEST + 1:
+            cut = np.append(cut[:LONGEST], cut[-1])
         chunk = mixed((totals[cut[1:]] - totals[cut[:-1]]) * down[cut[:-1]])
         return LETTERS[(chunk >> np.uint64(58)).astype(np.int64)].tobytes().decode()
 
