@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmscope.llm.tables import read_corpus_table, saved
+from alarmscope.llm.tables import read_corpus_table, saved, spare_name
 
 PASSAGE_WORDS = 10
 GRAM = 4
@@ -141,9 +141,10 @@ def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     """``docs`` without the documents that repeat a passage of an evaluation item.
 
     Items of fewer than ``TELLING_WORDS`` words only remove documents that
-    consist of nothing but items.
+    consist of nothing but items.  Columns of any names stay as they are.
     """
+    own, mark = spare_name(docs, "id"), spare_name(docs, "mark")
     telling = F.exists("hits", lambda p: p["length"] >= TELLING_WORDS) | (_n_covered() == F.col("n_words"))
     found = contaminated_passages(docs, items, id_col, text_col).where(F.col("hits").isNotNull() & telling) \
-        .select(F.col(id_col).alias("_id"), F.col("mark").alias("_mark")).distinct()
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_mark")), "left_anti")
+        .select(F.col(id_col).alias(own), F.col("mark").alias(mark)).distinct()
+    return docs.join(found, F.col(id_col).eqNullSafe(F.col(own)) & (F.xxhash64(text_col) == F.col(mark)), "left_anti")

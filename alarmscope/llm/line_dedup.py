@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmscope.llm.tables import read_corpus_table, saved
+from alarmscope.llm.tables import read_corpus_table, saved, spare_name
 
 SHORTEST = 10  # characters of a line that can be a duplicate
 KEYS_IN_SHARD = 250_000
@@ -232,8 +232,11 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return LineIndex.empty(docs.sparkSession, references.count(), shortest).insert(references)
 
 
-def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``text_col`` freed of lines that an earlier document holds, plus ``n_lines`` and ``n_dropped``.
+def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id", text_col: str = "text", counts: bool = True) -> DataFrame:
+    """``docs`` with ``text_col`` freed of lines that an earlier document holds.
+
+    With ``counts``, ``n_lines`` and ``n_dropped`` are added, in place of columns
+    of these names; without, all columns of ``docs`` stay as they are.
 
     A line that several indexed documents hold stays, with all its repeats, in
     the one of the smallest id and goes from all others.  Lines of fewer than
@@ -243,11 +246,13 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, id_col: str = "doc_id
     """
     repeated = saved(index.repeated())  # apart from the references, so that Spark can split a very common line's
     elsewhere = index.references.join(repeated, "key").where("doc_id <> first_doc")
-    by_doc = elsewhere.groupBy("doc_id").agg(F.collect_list("key").alias("dropped")).withColumnRenamed("doc_id", "_of")
-    rest = docs.join(by_doc, F.col(id_col) == F.col("_of"), "left") \
-        .withColumn("_rest", without_lines(F.col(text_col), F.col("dropped"), index.shortest))
-    return rest.select(*(F.col("_rest.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
-                       "_rest.n_lines", "_rest.n_dropped")
+    of, dropped, rest = (spare_name(docs, name) for name in ("of", "dropped", "rest"))
+    by_doc = elsewhere.groupBy(F.col("doc_id").alias(of)).agg(F.collect_list("key").alias(dropped))
+    found = docs.join(by_doc, F.col(id_col) == F.col(of), "left") \
+        .withColumn(rest, without_lines(F.col(text_col), F.col(dropped), index.shortest))
+    added = ("n_lines", "n_dropped") if counts else ()
+    return found.select(*(F.col(f"{rest}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c.lower() not in added),
+                        *(f"{rest}.{c}" for c in added))
 
 
 def line_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alarmscope.llm.tables import read_corpus_table
+from alarmscope.llm.tables import read_corpus_table, spare_name
 
 ROUNDS = 8
 KEY_SETTING = "alarmscope.pseudonyms.key"
@@ -171,18 +171,21 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in ``text_col`` and their number as ``n_pseudonyms``.
 
-    Texts without a personal value, empty and null ones come back as they are.
+    Texts without a personal value, empty and null ones come back as they are,
+    and so do dates outside the years 1900 to 2100.  A column ``n_pseudonyms`` of
+    ``docs`` gives way; all others stay, whatever their names.
     """
     text = F.col(text_col)
     piece = lambda group: F.regexp_extract_all(text, F.lit(rf"(?s)(.*?)({PERSONAL}|\z)"), F.lit(group))
     new = F.zip_with(piece(1), piece(2), lambda before, value: F.struct(
         before.alias("before"), value.alias("value"), F.when(value != "", pseudonym(value, key)).otherwise("").alias("pseudonym")))
     # Most texts hold neither digits nor an at sign, and are not searched further.
-    found = docs.withColumn("_new", F.when(text.rlike("[0-9@]") & text.rlike(PERSONAL), new))
-    joined = F.array_join(F.transform("_new", lambda p: F.concat(p["before"], p["pseudonym"])), "")
-    changed = F.size(F.filter("_new", lambda p: p["value"] != p["pseudonym"]))
-    return found.select(*(F.coalesce(joined, text).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
-                        F.when(F.col("_new").isNull(), 0).otherwise(changed).alias("n_pseudonyms"))
+    name = spare_name(docs, "new")
+    found = docs.withColumn(name, F.when(text.rlike("[0-9@]") & text.rlike(PERSONAL), new))
+    joined = F.array_join(F.transform(name, lambda p: F.concat(p["before"], p["pseudonym"])), "")
+    changed = F.size(F.filter(name, lambda p: p["value"] != p["pseudonym"]))
+    return found.select(*(F.coalesce(joined, text).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_pseudonyms"),
+                        F.when(F.col(name).isNull(), 0).otherwise(changed).alias("n_pseudonyms"))
 
 
 def pseudonym_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,7 +98,8 @@ def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     share = min(1.0, texts / max(usable.count(), 1))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("quality")), F.lit(1 << 30)) / (1 << 30)
     drawn = usable.where(draw < share).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-    rows = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("_id")).select("_id", "_label", F.coalesce(text_col, F.lit(""))).collect()
+    texts_only = docs.select(F.col(id_col).alias("_own"), F.coalesce(text_col, F.lit("")).alias("_text"))
+    rows = texts_only.join(F.broadcast(drawn), F.col("_own") == F.col("_id")).select("_id", "_label", "_text").collect()
     rows = sorted(tuple(r) for r in rows)
     return train([r[2] for r in rows], [r[1] for r in rows])
 

@@ -15,6 +15,14 @@ def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFr
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the shared folder, so that it outlives lost executors."""
     checkpoint_root(df.sparkSession)
