@@ -3,7 +3,8 @@
 Each module holds one operator with a general interface (column names and
 parameters are arguments) and the job that applies it to the tables of a
 folder: ``near_duplicates``, ``languages``, ``quality``, ``pseudonyms``,
-``links``, ``sequence_model``, ``byte_pairs``, ``contamination``,
-``line_dedup`` and ``fuzzy_fingerprints``.  ``words``, ``components`` and
+``links``, ``sequence_model``, ``byte_pairs``, ``contamination``, ``collocations``,
+``line_dedup``, ``fuzzy_fingerprints``, ``infilling`` and ``shingle_overlap``.
+``words``, ``packed``, ``chains``, ``components`` and
 ``tables`` are shared helpers.
 """
