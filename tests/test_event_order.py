@@ -72,7 +72,8 @@ def test_snapshots_replace_changes_and_an_unfinished_one_is_not_read(spark, tmp_
         for _ in range(2):  # a batch that is run again changes nothing
             table.write(spark.createDataFrame(rows, "k string, v long"), path, batch)
         assert {r.k: r.v for r in table.read(spark, path).collect()} == dict(want)
-    read = {f.split("/t/")[1].rsplit("/", 1)[0] for f in table.read(spark, path).inputFiles()}
+    sources = ChangeTable(table.schema, lambda rows: rows.select(F.input_file_name().alias("file")).distinct())
+    read = {r.file.split("/t/")[1].rsplit("/", 1)[0].replace("%3D", "=") for r in sources.read(spark, path).collect()}
     assert read == {"snapshots/upto=5", "changes/batch=6", "changes/batch=7"}
     # A made-up snapshot that was stopped before it was whole.
     spark.createDataFrame([("a", 1000)], "k string, v long").write.parquet(f"{path}/snapshots/upto=7")
