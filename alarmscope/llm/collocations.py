@@ -33,6 +33,7 @@ TOP = 2000
 SHARDS = 3
 BITMAP_BITS = 1 << 24
 PART_BYTES = 3_000_000  # of text that a task counts at a time
+RANKED_APART = 64  # groups in which a language's phrases are ranked before all are
 HELD = 500_000  # counts that a merging task holds besides twice those that it keeps
 
 BREAKS = np.zeros(256, bool)
@@ -72,7 +73,7 @@ _COUNTS = "size int, bucket int, phrases binary, heads binary, counts binary"
 
 
 def _count_rows(size: int, phrases: np.ndarray, heads: np.ndarray, n: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Sorted phrases, the phrases that they are without their last word (none for single words) and counts, one row a bucket."""
+    """Sorted phrases, the phrases that they are without their last word (for single words their language) and counts, one row a bucket."""
     edges = bucket_edges(phrases, buckets)
     filled = np.flatnonzero(np.diff(edges))
     n = n.astype(np.min_scalar_type(n.max(initial=0)))
@@ -118,8 +119,8 @@ def _counted(batches: Iterator[pa.RecordBatch], max_words: int, buckets: int, wo
             if words_too:
                 none = np.zeros(0, np.uint64)
                 yield _count_rows(0, *_together([(lang, none, np.diff(words.first))]), buckets)
-                found, n = np.unique(keys, return_counts=True)
-                yield _count_rows(1, found, none, n, buckets)
+                found, first, n = np.unique(keys, return_index=True, return_counts=True)
+                yield _count_rows(1, found, np.repeat(lang, np.diff(words.first))[first], n, buckets)
             phrase, whole = keys, np.ones(len(keys), bool)
             for size in range(2, max_words + 1):
                 if len(phrase) < 2:
@@ -178,7 +179,7 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     """``size, key, head, n``: all phrases of ``docs`` (``text, lang_key``) that occur ``min_count`` times or more.
 
     Size 0 gives the number of words of the language ``key``; ``head`` is the
-    phrase without its last word.
+    phrase without its last word, or the language of a single word.
     """
     spark = docs.sparkSession
     buckets = buckets_for(docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
@@ -204,36 +205,46 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
 
 
 def _with_words(counts: DataFrame, max_words: int) -> DataFrame:
-    """``key, words, a`` of all phrases of several words: a phrase's key less that of its head gives its last word."""
+    """``key, lang_key, words, a`` of all phrases of several words: a phrase's key less that of its head gives its last word."""
     turned = F.shiftleft("head", _TURN).bitwiseOR(F.shiftrightunsigned("head", 64 - _TURN))
-    known = counts.where("size = 1").select("key", F.array("key").alias("words"), F.col("n").alias("a"))
+    known = counts.where("size = 1").select("key", F.col("head").alias("lang_key"), F.array("key").alias("words"), F.col("n").alias("a"))
     found = known.where("false")
     for size in range(2, max_words + 1):
-        heads = known.select(F.col("key").alias("head"), F.col("words").alias("before"))
+        heads = known.select(F.col("key").alias("head"), "lang_key", F.col("words").alias("before"))
         known = saved(counts.where(F.col("size") == size).withColumn("last", F.col("key").bitwiseXOR(turned)).join(heads, "head")
-                      .select("key", F.concat("before", F.array("last")).alias("words"), F.col("n").alias("a")))
+                      .select("key", "lang_key", F.concat("before", F.array("last")).alias("words"), F.col("n").alias("a")))
         found = found.unionByName(known)
     return found
 
 
 def _spelled(docs: DataFrame, words: DataFrame, bitmap_bits: int) -> DataFrame:
-    """``word, lang_key, spelling`` of the words with these keys (``key``), and perhaps of others."""
+    """``word, spelling`` of the words with these keys (``key``), and perhaps of others."""
     bitmap = _bitmap(words, bitmap_bits)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told = np.zeros(0, np.uint64)
         for batch in batches:
-            for lang, words, keys, _ in _places(batch["text"], batch["lang_key"]):
+            for _, words, keys, _ in _places(batch["text"], batch["lang_key"]):
                 at = np.flatnonzero(_marked(bitmap, keys))
                 new, first = np.unique(keys[at], return_index=True)
                 fresh = ~np.isin(new, told, assume_unique=True)
                 new, at, raw = new[fresh], at[first[fresh]], words.data.tobytes()
                 told = np.concatenate([told, new])
                 text = pa.array([raw[a:b] for a, b in zip(words.start[at], words.end[at])], pa.binary()).cast(pa.string(), safe=False)
-                of = lang[np.searchsorted(words.first, at, side="right") - 1]
-                yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), pa.array(of.view(np.int64)), text], ["word", "lang_key", "spelling"])
+                yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), text], ["word", "spelling"])
 
-    return docs.mapInArrow(spell, "word long, lang_key long, spelling string").distinct()
+    return docs.mapInArrow(spell, "word long, spelling string").distinct()
+
+
+def _leading(phrases: DataFrame, top: int) -> DataFrame:
+    """The phrases that can be among the ``top`` of their language, whatever their spelling: ties with the last of them stay.
+
+    A language's phrases are first ranked in groups, so that no task ranks them all.
+    """
+    for group in ([F.pmod("key", F.lit(RANKED_APART))], []):
+        order = Window.partitionBy("lang_key", *group).orderBy(F.desc("cut.score"), F.desc("a"))
+        phrases = phrases.withColumn("place", F.rank().over(order)).where(F.col("place") <= top).drop("place")
+    return phrases
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS, min_count: int = MIN_COUNT,
@@ -269,11 +280,12 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     langs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("lang_key")).distinct()
     totals = counts.where("size = 0").select(F.col("key").alias("lang_key"), "n").join(langs, "lang_key")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    kept = saved(phrases.join(scored, "key").join(enclosing, "key", "left")
-                 .where(F.expr(f"longer is null or 100 * longer < {int(enclosed_percent)} * a")).select("words", "a", "cut"))
+    ranked = phrases.join(scored, "key").join(enclosing, "key", "left") \
+        .where(F.expr(f"longer is null or 100 * longer < {int(enclosed_percent)} * a")).select("key", "lang_key", "words", "a", "cut")
+    kept = saved(_leading(ranked, top))
     spelled = saved(_spelled(rows, kept.select(F.explode("words").alias("key")), bitmap_bits))
     for i in range(max_words):
-        one = spelled.select(F.col("word").alias(f"w{i}"), F.col("spelling").alias(f"s{i}"), *(["lang_key"] if i == 0 else []))
+        one = spelled.select(F.col("word").alias(f"w{i}"), F.col("spelling").alias(f"s{i}"))
         kept = kept.withColumn(f"w{i}", F.get("words", F.lit(i))).join(one, f"w{i}", "left")
     return kept.withColumn("phrase", F.concat_ws(" ", *(f"s{i}" for i in range(max_words)))).join(totals, "lang_key") \
         .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score") \
