@@ -90,6 +90,24 @@ def json_roundtrip_mismatches(readings: DataFrame) -> DataFrame:
     )
 
 
+def undelivered_readings(readings: DataFrame, payloads: DataFrame) -> DataFrame:
+    """One row per wire JSON payload of ``readings`` that no message of ``payloads`` carries.
+
+    A message carries a reading if it is one JSON object with the same text in
+    all seven wire fields, whatever their order or further fields.  Both sides
+    are reduced to different payloads before they meet, so one that was sent
+    very often weighs no more than any other.
+    """
+    sent = readings.select("reading_id", "server_id", wire_json(readings).alias("message")).groupBy("message", "server_id") \
+        .agg(F.min("reading_id").alias("first_id"), F.count(F.lit(1)).alias("readings"))
+    names = [f"f_{name}" for name in wire.WIRE_NAMES]
+    arrived = parse_payload(payloads.select("msg_value"), wire.utf8_text(F.col("msg_value"))) \
+        .where(F.col("outcome") != wire.MALFORMED_JSON).select(*(F.col(name).alias(f"arrived_{name}") for name in names)).distinct()
+    same = [F.col(name).eqNullSafe(F.col(f"arrived_{name}")) for name in names]
+    return parse_payload(sent, F.col("message")).join(arrived, same, "left_anti") \
+        .select("payload", F.col("server_id").alias("msg_key"), "first_id", "readings")
+
+
 def readings_out_of_domain(readings: DataFrame) -> DataFrame:
     """Readings with a missing or out-of-range measurement, naming the failing columns."""
     checks = [

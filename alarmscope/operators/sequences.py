@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 # A server with more rows than this gets as many slices as its rows fill.
 ROWS_PER_SLICE = 1_000_000
+SAMPLED_PER_SLICE = 16  # rows that tell where to cut
+MAX_RANGES = 1000  # of one server, found by rank
 
 _UNBOUNDED = Window.unboundedPreceding
 _CURRENT = Window.currentRow
@@ -36,29 +38,56 @@ def _order(ts: str, tiebreak: Sequence[str]) -> list[Column]:
     return [F.col(ts).asc(), *[F.col(c).asc() for c in tiebreak]]
 
 
+def _cuts(rows: DataFrame, key: str, place: Column, rows_per_slice: int) -> DataFrame:
+    """``_busy, _cuts, _parts``: the places that part each busy key's rows into slices of similar size.
+
+    They are taken at even ranks from a sample of the rows.  Rows are sampled by
+    their hash, so the cuts are the same whenever Spark computes them again.  A
+    key has at most ``MAX_RANGES`` ranges; if those are still too large, each is
+    parted into ``_parts`` of equal width.
+    """
+    one_in = max(1, int(rows_per_slice) // SAMPLED_PER_SLICE)
+    of_key = Window.partitionBy("_busy")
+    sample = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(one_in)) == 0).select(F.col(key).alias("_busy"), place.alias("_cut"))
+    ranked = (
+        sample.withColumn("_n", F.count(F.lit(1)).over(of_key))
+        .withColumn("_before", F.row_number().over(of_key.orderBy("_cut")) - 1)
+        .withColumn("_slices", F.ceil(F.col("_n") * one_in / int(rows_per_slice)))
+        .withColumn("_ranges", F.least("_slices", F.lit(MAX_RANGES)))
+    )
+    return (
+        ranked.where("_before > 0 and _before * _ranges div _n > (_before - 1) * _ranges div _n").groupBy("_busy")
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.ceil(F.max("_slices") / MAX_RANGES).alias("_parts"))
+    )
+
+
+def _range_of(place: Column, cuts: Column) -> Column:
+    """How many of the sorted ``cuts`` are not above ``place``, by bisection."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(MAX_RANGES.bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= place, at + step).otherwise(at))
+
+
 def _sliced(df: DataFrame, key: str, place: Column, rows_per_slice: int, distinct_rows: bool) -> DataFrame:
     """Rows with a key, with ``_slice`` and clustered by ``(key, _slice)``.
 
-    ``place`` is the number that orders a key's rows; the span of a busy key is
-    cut into slices of equal width.  Only busy keys are broadcast, of which
-    there are at most as many as all rows fill slices.  With ``distinct_rows``
+    ``place`` is the number that orders a key's rows.  Slices of a busy key hold
+    similar numbers of rows even if most of them arrived in one burst; only rows
+    of the very same place always stay together.  Only busy keys are broadcast, of
+    which there are at most as many as all rows fill slices.  With ``distinct_rows``
     the input may hold identical copies of a row; they are dropped by an
-    aggregate that combines map-side, and both the count and the rows read its
+    aggregate that combines map-side, and both the cuts and the rows read its
     one shuffle.
     """
     rows = df.where(F.col(key).isNotNull())
     if distinct_rows:
         rows = rows.dropDuplicates()
-    slices = F.ceil(F.count(F.lit(1)) / F.lit(int(rows_per_slice)))
-    busy = (
-        rows.groupBy(F.col(key).alias("_busy"))
-        .agg(slices.alias("_slices"), F.min(place).alias("_low"), F.max(place).alias("_high"))
-        .where("_slices > 1").select("_busy", "_low", F.expr("(_high - _low) div _slices + 1").alias("_width"))
-    )
+    busy = _cuts(rows, key, place, rows_per_slice)
+    within = "(_place - get(_cuts, _range - 1)) div ((get(_cuts, _range) - get(_cuts, _range - 1)) div _parts + 1)"
     return (
         rows.withColumn("_place", place).join(F.broadcast(busy), F.col(key) == F.col("_busy"), "left")
-        .withColumn("_slice", F.coalesce(F.expr("(_place - _low) div _width"), F.lit(0).cast("bigint")))
-        .drop("_place", "_busy", "_low", "_width").repartition(key, "_slice")
+        .withColumn("_range", F.when(F.col("_cuts").isNotNull(), _range_of(F.col("_place"), F.col("_cuts"))))
+        .withColumn("_slice", F.coalesce(F.col("_range") * F.col("_parts") + F.coalesce(F.expr(within), F.lit(0)), F.lit(0)).cast("bigint"))
+        .drop("_place", "_busy", "_cuts", "_parts", "_range").repartition(key, "_slice")
     )
 
 

@@ -723,3 +723,30 @@ def telemetry_history(d):
     topic = Counter(_reading(unquote(m["payload"])) for m in messages(d) if m["payload"] is not None)
     files = Counter(_reading(t) for _, t in _prepared(d))
     return {(*r, parse_event_time(r[0]), topic[r], files[r]) for r in {*topic, *files} if r is not None}
+
+
+def fleet_capacity_hourly(d):
+    rows = [(naive(r["collected_at"]), r) for r in readings(d) if r["server_id"] is not None and r["collected_at"] is not None]
+    hour, out = min(ts for ts, _ in rows).replace(minute=0, second=0, microsecond=0), []
+    while hour <= max(ts for ts, _ in rows):
+        current = [(ts, r) for ts, r in rows if hour - dt.timedelta(hours=24) < ts <= hour]
+        sums = []
+        for name, high in (("cpu_core", 63), ("mem_free", 127), ("disk_free", 9999)):
+            last = {}
+            for ts, r in current:
+                if r[name] is not None and 0 <= r[name] <= high:
+                    last[r["server_id"]] = max(last.get(r["server_id"], (ts, -r[name])), (ts, -r[name]))
+            sums.append(-sum(v for _, v in last.values()) if last else None)
+        if current:
+            out.append((hour, len({r["server_id"] for _, r in current}), *sums))
+        hour += dt.timedelta(hours=1)
+    return out
+
+
+def resend_lost_readings(d):
+    arrived = {tuple(m["fields"][n] for n in WIRE) for m in messages(d) if m["outcome"] != "malformed_json"}
+    servers, lost = {r["reading_id"]: r["server_id"] for r in readings(d)}, defaultdict(list)
+    for reading_id, payload in encode_json(d):
+        if tuple(P.field_texts(payload)[n] for n in WIRE) not in arrived:
+            lost[payload].append(reading_id)
+    return [(payload, servers[min(ids)], min(ids), len(ids)) for payload, ids in lost.items()]

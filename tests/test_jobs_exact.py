@@ -24,7 +24,8 @@ EXACT = {
         "alerts_by_event_day", "recovered_payloads", "telemetry_history", "server_silence_episodes", "partition_skew_report"]},
     **{name: reading_jobs for name in [
         "encode_json", "encode_tsv", "stamp_epoch", "stamp_date", "publish_readings_json",
-        "publish_readings_tsv", "readings_double_sent", "readings_out_of_domain", "json_roundtrip_mismatches"]},
+        "publish_readings_tsv", "readings_double_sent", "readings_out_of_domain", "json_roundtrip_mismatches",
+        "fleet_capacity_hourly", "resend_lost_readings"]},
     **{name: landed_jobs for name in [
         "repair_payloads", "ingest_landed_files", "landed_line_rejects", "landed_file_duplicates"]},
 }
