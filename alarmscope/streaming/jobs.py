@@ -161,6 +161,28 @@ def rising_alarm_alerts(payloads: DataFrame, out_path: str, checkpoint: str, ris
     return rising_alarms_of(_keyed(payloads), out_path, checkpoint, rises, trigger)
 
 
+def rising_alarm_pages(payloads: DataFrame, out_path: str, checkpoint: str, rises: int = 3, quiet_s: int = 3600,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Pages for the engineer on call: a server's rising alarms, at most one within ``quiet_s`` seconds.
+
+    Read them with :func:`read_alarm_pages`.
+    """
+    readings = _keyed(payloads)
+    _use_rocksdb(readings)
+    pages = readings.select(*processors.KEYED_READING.fieldNames()).groupBy("server_id").transformWithStateInPandas(
+        statefulProcessor=processors.AlarmPager(rises, quiet_s),
+        outputStructType=processors.PAGE_OUTPUT,
+        outputMode="Append",
+        timeMode="None",
+    )
+    return _to_files(pages, out_path, checkpoint, trigger)
+
+
+def read_alarm_pages(spark: SparkSession, out_path: str) -> DataFrame:
+    """The pages that :func:`rising_alarm_pages` wrote, each with the alerts held back before it."""
+    return spark.read.schema(processors.PAGE_OUTPUT).parquet(out_path).where("rise_count is not null")
+
+
 def read_rising_alerts(spark: SparkSession, out_path: str) -> DataFrame:
     """The alerts that :func:`rising_alarms_of` wrote."""
     return spark.read.schema(processors.RISE_OUTPUT).parquet(out_path).where("rise_count is not null")

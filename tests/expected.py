@@ -750,3 +750,16 @@ def resend_lost_readings(d):
         if tuple(P.field_texts(payload)[n] for n in WIRE) not in arrived:
             lost[payload].append(reading_id)
     return [(payload, servers[min(ids)], min(ids), len(ids)) for payload, ids in lost.items()]
+
+
+def alarm_pages(alerts, quiet_s=3600):
+    """Alerts in order of arrival, less those that follow their server's last page too soon, with how many those were."""
+    last, held, pages = {}, Counter(), []
+    for alert in sorted(alerts, key=lambda r: (naive(r[4]), r[1], r[2])):
+        server, ts = alert[3], naive(alert[4])
+        if server in last and ts - last[server] < dt.timedelta(seconds=quiet_s):
+            held[server] += 1
+        else:
+            pages.append((*alert, held[server]))
+            last[server], held[server] = ts, 0
+    return pages
