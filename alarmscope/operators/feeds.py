@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alarmscope.operators import sequences
 from alarmscope.operators.decode import MESSAGE_ID
 
 FEED_COLUMNS = (*MESSAGE_ID, "server_id", "alarm_count")
@@ -71,3 +72,20 @@ def advance_offsets(offsets: DataFrame, processed: DataFrame, committed_at: dt.d
         F.when(moved, F.col("_reached")).otherwise(F.col("next_offset")).alias("next_offset"),
         F.when(moved, stamp).otherwise(F.col("committed_at")).alias("committed_at"),
     )
+
+
+def keyed_log(messages: DataFrame, topic: str, partitions: int, rows_per_slice: int = sequences.ROWS_PER_SLICE) -> DataFrame:
+    """``messages`` as a topic of ``partitions`` partitions in which equal ``msg_key`` share one.
+
+    Each partition keeps the order of arrival and numbers its messages from 0
+    without gaps, though many tasks number them at the same time.  The columns are
+    those of a landed topic copy, and ``source``, the message's old identity.
+    Messages without a key are left out.
+    """
+    rows = messages.where("msg_key is not null").select(
+        F.pmod(F.xxhash64("msg_key"), F.lit(int(partitions))).cast("int").alias("to_partition"), "kafka_ts",
+        "kafka_partition", "kafka_offset", "topic", "msg_key", "msg_value", F.lit(1).alias("place"))
+    placed = sequences.with_sums_before(rows, "to_partition", "kafka_ts", ("kafka_partition", "kafka_offset", "topic"), ["place"], rows_per_slice)
+    return placed.select(
+        F.lit(topic).alias("topic"), F.col("to_partition").alias("kafka_partition"), F.col("place_before").alias("kafka_offset"),
+        "kafka_ts", "msg_key", "msg_value", F.struct(*MESSAGE_ID).alias("source"))

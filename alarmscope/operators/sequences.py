@@ -211,6 +211,28 @@ def with_max_before(
         *df.columns, F.greatest(F.col("_lmax"), F.col("_max_prev_slices")).alias("max_before"))
 
 
+def with_sums_before(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    tiebreak: Sequence[str],
+    values: Sequence[str],
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """Add, for each of ``values``, its sum over the key's earlier rows (``<value>_before``) and over all of them (``<value>_total``)."""
+    earlier = Window.partitionBy(key, "_slice").orderBy(*_order(ts, tiebreak)).rowsBetween(_UNBOUNDED, -1)
+    rows = _sliced(df, key, F.unix_micros(ts), rows_per_slice, False) \
+        .select("*", *(F.sum(v).over(earlier).alias(f"_local_{v}") for v in values))
+    of_key = Window.partitionBy(key)
+    slices_before = of_key.orderBy("_slice").rowsBetween(_UNBOUNDED, -1)
+    summary = rows.groupBy(key, "_slice").agg(*(F.sum(v).alias(v) for v in values)).select(
+        key, "_slice", *(F.sum(v).over(slices_before).alias(f"_carried_{v}") for v in values),
+        *(F.sum(v).over(of_key).alias(f"{v}_total") for v in values))
+    before = lambda v: F.coalesce(f"_local_{v}", F.lit(0)) + F.coalesce(f"_carried_{v}", F.lit(0))
+    return _join_back(rows, summary, key).select(
+        *df.columns, *(before(v).alias(f"{v}_before") for v in values), *(f"{v}_total" for v in values))
+
+
 def with_next_value(
     df: DataFrame,
     key: str,

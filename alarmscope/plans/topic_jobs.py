@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from alarmscope.config import run_folder
 from alarmscope.functions import wire
 from alarmscope.functions.stamps import utc_date
-from alarmscope.operators import audits, decode, feeds, history, incidents, rising, timers
+from alarmscope.operators import audits, decode, feeds, history, incidents, rising, shifts, timers
 from alarmscope.operators.decode import MESSAGE_ID
 from alarmscope.sources import runs, sinks
 from alarmscope.sources.tables import read_table
 
+KEYED_TOPIC = "etl-by-server"
+KEYED_PARTITIONS = 16
 REPLAY_START = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 
 
@@ -272,6 +274,11 @@ def partition_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.partition_skew_report(_alerts(spark, tables_dir, ("server_id", "kafka_ts")))
 
 
+def server_alarm_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each server's usual alarm level changed most."""
+    return shifts.level_shifts(_alerts(spark, tables_dir, SEQUENCE))
+
+
 def server_alarm_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-server alarm profile over the whole log."""
     return audits.server_alarm_stats(_alerts(spark, tables_dir, SEQUENCE))
@@ -322,11 +329,15 @@ def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.key_payload_mismatch(_alerts(spark, tables_dir, (*MESSAGE_ID, "msg_key", "server_id")))
 
 
-def rekey_topic_by_server(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted keyed messages re-keyed by server id, bytes unchanged."""
-    alerts = _alerts(spark, tables_dir, (*MESSAGE_ID, "server_id", "msg_value"))
-    return alerts.where(F.col("server_id").isNotNull()).select(
-        *MESSAGE_ID, F.encode(F.col("server_id"), "UTF-8").alias("msg_key"), "msg_value")
+def rekey_topic_by_server(spark: SparkSession, tables_dir: str, path: str | None = None, partitions: int = KEYED_PARTITIONS) -> DataFrame:
+    """Accepted messages keyed by server id, bytes unchanged.
+
+    ``path`` (default: a new run folder) gets the keyed topic, in the form of a
+    landed copy that every job here can read; a rerun replaces it.
+    """
+    alerts = _alerts(spark, tables_dir, (*MESSAGE_ID, "kafka_ts", "server_id", "msg_value"))
+    keyed = feeds.keyed_log(alerts.withColumn("msg_key", F.encode(F.col("server_id"), "UTF-8")), KEYED_TOPIC, partitions)
+    return sinks.stored(keyed, path or run_folder(spark, "keyed_topic")).select("source.*", "msg_key", "msg_value")
 
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:

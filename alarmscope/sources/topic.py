@@ -57,16 +57,16 @@ def read_topic(
     return kafka_columns(reader.load())
 
 
-def committed_offsets_json(offsets: DataFrame, topic: str = TOPIC, partitions: list[int] | None = None) -> str:
+def committed_offsets_json(offsets: DataFrame, partitions: list[int], topic: str = TOPIC) -> str:
     """Kafka ``startingOffsets`` JSON from a committed-offsets table.
 
     The table holds one row per committed partition, so it is small by
-    construction and is collected.  Partitions listed in ``partitions``
-    without a commit start at the latest offset (``-1``), the consumer
-    group's offset reset.
+    construction and is collected.  ``partitions`` lists all that the topic has,
+    since Spark wants every one of them named; those without a commit start at
+    the latest offset (``-1``), the consumer group's offset reset.
     """
     rows = offsets.where(F.col("topic") == topic).select("kafka_partition", "next_offset").distinct().collect()
-    start = {str(p): -1 for p in (partitions or [])}
+    start = {str(p): -1 for p in partitions}
     start.update({str(r["kafka_partition"]): int(r["next_offset"]) for r in rows})
     return json.dumps({topic: start})
 

@@ -29,6 +29,7 @@ from alarmscope.functions.stamps import epoch_millis, utc_date, utc_hour
 from alarmscope.operators import decode, feeds, landed, timers
 from alarmscope.operators import readings as readings_ops
 from alarmscope.operators.decode import MESSAGE_ID
+from alarmscope.sources.landed import numbered_lines
 from alarmscope.sources.tables import read_if_present
 from alarmscope.streaming import processors
 from alarmscope.streaming.changes import ChangeTable
@@ -143,22 +144,28 @@ def telemetry_fanout(payloads: DataFrame, out_path: str, checkpoint: str,
 
 
 def rising_alarms_of(readings: DataFrame, out_path: str, checkpoint: str, rises: int = 3,
-                     trigger: dict | None = None) -> StreamingQuery:
-    """Rising-alarm alerts of a stream of decoded, keyed readings, the run state carried per server."""
+                     trigger: dict | None = None, forget_after: dt.timedelta | None = None) -> StreamingQuery:
+    """Rising-alarm alerts of a stream of decoded, keyed readings, the run state carried per server.
+
+    With ``forget_after``, a server that sends nothing for so long leaves no state
+    behind; if it returns, its run of rises starts anew.  The clock is that of
+    the machine, so leave it out when old messages are replayed.  Such a query
+    goes on until it is stopped.
+    """
     _use_rocksdb(readings)
     hits = readings.select(*processors.KEYED_READING.fieldNames()).groupBy("server_id").transformWithStateInPandas(
-        statefulProcessor=processors.RisingAlarmTracker(rises),
+        statefulProcessor=processors.RisingAlarmTracker(rises, forget_after and forget_after // dt.timedelta(milliseconds=1)),
         outputStructType=processors.RISE_OUTPUT,
         outputMode="Append",
-        timeMode="None",
+        timeMode="ProcessingTime" if forget_after else "None",
     )
-    return _to_files(hits, out_path, checkpoint, trigger)
+    return _to_files(hits, out_path, checkpoint, trigger or ({"processingTime": "1 second"} if forget_after else None))
 
 
 def rising_alarm_alerts(payloads: DataFrame, out_path: str, checkpoint: str, rises: int = 3,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, forget_after: dt.timedelta | None = None) -> StreamingQuery:
     """Rising-alarm alerts on the topic stream; read them with :func:`read_rising_alerts`."""
-    return rising_alarms_of(_keyed(payloads), out_path, checkpoint, rises, trigger)
+    return rising_alarms_of(_keyed(payloads), out_path, checkpoint, rises, trigger, forget_after)
 
 
 def rising_alarm_pages(payloads: DataFrame, out_path: str, checkpoint: str, rises: int = 3, quiet_s: int = 3600,
@@ -437,14 +444,14 @@ def ingest_landed(lines: DataFrame, alerts_path: str, quarantine_path: str, chec
                   trigger: dict | None = None) -> StreamingQuery:
     """File ingestion as a stream over landed text files.
 
-    ``lines`` is :func:`alarmscope.sources.landed.read_landed_files` with
+    ``lines`` is :func:`alarmscope.sources.landed.read_lines` with
     ``streaming=True``; the file source records processed files in the
     checkpoint, so a restart skips them.  Typed alerts and rejected lines
     are written per micro-batch, keyed by batch id.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         for path, build in ((alerts_path, landed.ingest_landed_lines), (quarantine_path, landed.landed_line_rejects)):
-            build(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            build(numbered_lines(batch)).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return _started(lines, write, checkpoint, trigger)
 

@@ -117,14 +117,16 @@ class RisingAlarmTracker(StatefulProcessor):
     current rise count.  A copy of that message is skipped, so a restart never
     double-counts.  Older readings cannot join a run that has moved on; they
     come out with a NULL ``rise_count``.  The order needs all of a server's rows
-    of a micro-batch at once, so bound micro-batches at the source.
+    of a micro-batch at once, so bound micro-batches at the source.  The state
+    expires ``forget_after_ms`` after the server's last message, if given.
     """
 
-    def __init__(self, rises: int = 3):
+    def __init__(self, rises: int = 3, forget_after_ms: int | None = None):
         self.rises = int(rises)
+        self.forget_after_ms = forget_after_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.run = handle.getValueState("run", RISE_STATE)
+        self.run = handle.getValueState("run", RISE_STATE, self.forget_after_ms)
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)

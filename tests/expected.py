@@ -9,6 +9,8 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from decimal import Decimal
+from fractions import Fraction
+from itertools import groupby
 
 import pyarrow.parquet as pq
 
@@ -273,6 +275,33 @@ def current_server_status(d):
     return out
 
 
+def best_shift(seq):
+    """``seq``: (time, count) pairs; every split is tried, in fractions."""
+    n, s, q = len(seq), sum(c for _, c in seq), sum(c * c for _, c in seq)
+    whole = Fraction(n * q - s * s, n or 1)
+    best, n1, s1 = None, 0, 0
+    for t, group in groupby(sorted(seq), key=lambda x: x[0]):
+        if n1:
+            error = q - Fraction(s1 * s1, n1) - Fraction((s - s1) ** 2, n - n1)
+            if error < (whole if best is None else best[0]):
+                best = error, t, n1, s1
+        for _, c in group:
+            n1, s1 = n1 + 1, s1 + c
+    if best is None:
+        return None
+    error, t, n1, s1 = best
+    return t, n, s1 / n1, (s - s1) / (n - n1), float((whole - error) / whole)
+
+
+def server_alarm_shift(d):
+    out = set()
+    for server, seq in per_server(d).items():
+        usual = [(naive(m["kafka_ts"]), m["alarm_count"]) for m in seq if 0 <= m["alarm_count"] <= 8]
+        if shift := best_shift(usual):
+            out.add((server, *shift))
+    return out
+
+
 def server_alarm_stats(d):
     out = set()
     for s, seq in per_server(d).items():

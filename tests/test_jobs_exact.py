@@ -16,7 +16,7 @@ EXACT = {
         "arrival_timers_cancel_same", "latest_deadlines", "silent_servers", "silent_servers_one_day",
         "upsert_deadline_state", "rising_alarm_alerts", "rising_alarms_rises2", "rising_alarm_episodes",
         "longest_rise_per_server", "rising_alerts_per_server_day", "alarm_transitions", "out_of_order_events",
-        "current_server_status", "server_alarm_stats", "location_alarm_summary", "top_talkers",
+        "current_server_status", "server_alarm_shift", "server_alarm_stats", "location_alarm_summary", "top_talkers",
         "event_lag_histogram", "servers_split_across_partitions", "server_id_variants", "location_variants",
         "key_payload_mismatch", "rekey_topic_by_server", "duplicate_payload_report", "oversized_payloads",
         "extra_field_report", "partition_hourly_rate", "partition_lag_report", "payload_error_summary",

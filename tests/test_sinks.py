@@ -1,4 +1,6 @@
+import gzip
 import os
+import random
 import tempfile
 
 import pytest
@@ -8,7 +10,7 @@ from alarmscope.functions import codec
 from alarmscope.operators import landed, timers
 from alarmscope.plans import landed_jobs, reading_jobs, topic_jobs
 from alarmscope.sources import runs, sinks
-from alarmscope.sources.landed import read_landed_files
+from alarmscope.sources.landed import read_landed_files, read_lines
 from alarmscope.sources.tables import read_table
 from tests import expected
 
@@ -141,3 +143,31 @@ def test_deadline_state_merged_twice_changes_nothing(spark, sf01, tmp_path):
     first = {tuple(r) for r in topic_jobs.upsert_deadline_state(spark, sf01, path).collect()}
     again = timers.upsert_deadlines(spark.read.parquet(path), topic_jobs.latest_deadlines(spark, sf01)).collect()
     assert {r[:2] for r in first} == {tuple(r)[:2] for r in again} and not any(r.changed for r in again)
+
+
+def test_lines_of_a_file_that_several_tasks_read_keep_their_numbers(spark, tmp_path):
+    """Made-up files of many short parts: with and without a byte-order mark or an end of the last line, and empty."""
+    dice = random.Random(5)
+    some = ["x" * dice.choice([0, 1, 2, 3, 40, 700]) + dice.choice(["", "\r", "é"]) for _ in range(900)]
+    files = {"plain.txt": "\n".join(some), "ended.txt": "\n".join(some) + "\n", "marked.txt": "﻿" + "\n".join(some[::-1]),
+             "both.txt": "﻿" + "\n".join(some) + "\n\n", "mark.txt": "﻿", "two-bytes-more.txt": "a\nb"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress("\n".join(some).encode()))
+    files["packed.txt.gz"] = files["plain.txt"]
+    (tmp_path / "nothing.txt").write_bytes(b"")
+    del files["mark.txt"]  # holds no line either
+    changed = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        lines = read_landed_files(spark, str(tmp_path))
+        got = sorted((r.file_path.rsplit("/", 1)[1], r.line_no, r.line) for r in lines.collect())
+        parts = read_lines(spark, str(tmp_path)).select("file_path", "part_start").distinct().groupBy("file_path").count().collect()
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
+    assert max(r["count"] for r in parts) > 10
+    want = [(name, i + 1, line) for name, text in files.items()
+            for i, line in enumerate((text[:-1] if text.endswith("\n") else text).split("\n"))]
+    assert got == sorted(want)
