@@ -64,15 +64,6 @@ TIMER_OUTPUT = T.StructType([
     T.StructField("fire_ms", T.LongType()),
 ])
 
-EVENT_TIMER_OUTPUT = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("server_id", T.StringType()),
-    T.StructField("fire_ms", T.LongType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-])
-
 
 def _micros(ts: pd.Series) -> np.ndarray:
     values = pd.to_datetime(ts, utc=True)
@@ -232,35 +223,3 @@ class ArrivalTimers(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class EventTimers(StatefulProcessor):
-    """Job 2's event-time timers at each row's ``fire_ms``.
-
-    A row whose instant is already behind the watermark is emitted as ``late``
-    instead of being silently dropped.  Timers fire (``fired`` rows) as the
-    watermark passes them.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
-        for pdf in rows:
-            late = (pdf["fire_ms"] <= watermark).to_numpy()
-            for value in np.unique(pdf["fire_ms"].to_numpy()[~late]):
-                self.handle.registerTimer(int(value))
-            if late.any():
-                yield pdf[late].assign(kind="late", server_id=key[0])[[f.name for f in EVENT_TIMER_OUTPUT.fields]]
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({
-            "kind": ["fired"], "server_id": [key[0]], "fire_ms": [expiredTimerInfo.getExpiryTimeInMs()],
-            "topic": [None], "kafka_partition": pd.array([None], dtype="Int32"),
-            "kafka_offset": pd.array([None], dtype="Int64"),
-        })
-
-    def close(self) -> None:
-        pass
