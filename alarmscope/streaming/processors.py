@@ -51,12 +51,6 @@ RISE_OUTPUT = T.StructType([
     T.StructField("rise_count", T.LongType()),
 ])
 
-PAGE_STATE = T.StructType([
-    T.StructField("last_page_us", T.LongType()),
-    T.StructField("held_back", T.LongType()),
-])
-
-# A page, or with a NULL rise_count a reading that came too late to count.
 PAGE_OUTPUT = T.StructType([*RISE_OUTPUT.fields, T.StructField("held_back", T.LongType())])
 
 TIMER_OUTPUT = T.StructType([
@@ -149,41 +143,6 @@ class RisingAlarmTracker(StatefulProcessor):
         pass
 
 
-class AlarmPager(RisingAlarmTracker):
-    """Rising alarms with at most one page per server within ``quiet_s`` seconds.
-
-    Alerts that follow a page too soon are held back and counted in the next
-    one; they do not prolong the wait.  State per server, besides its run: the
-    time of its last page and the alerts held back since.
-    """
-
-    def __init__(self, rises: int = 3, quiet_s: int = 3600):
-        super().__init__(rises)
-        self.quiet_us = int(quiet_s) * 1_000_000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        super().init(handle)
-        self.paged = handle.getValueState("paged", PAGE_STATE)
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        for found in super().handleInputRows(key, rows, timerValues):
-            if found["rise_count"].isna().any():
-                yield found.assign(held_back=pd.array([None] * len(found), dtype="Int64"))
-                continue
-            times, at, held, after, pages, counts = _micros(found["kafka_ts"]), 0, 0, 0, [], []
-            if self.paged.exists():
-                last, held = self.paged.get()
-                at = int(np.searchsorted(times, last + self.quiet_us))
-            while at < len(times):
-                pages.append(at)
-                counts.append(held + at - after)
-                last, held, after = int(times[at]), 0, at + 1
-                at = max(after, int(np.searchsorted(times, last + self.quiet_us)))
-            self.paged.update((int(last), int(held + len(times) - after)))
-            if pages:
-                yield found.iloc[pages].assign(held_back=np.array(counts, "int64"))
-
-
 class ArrivalTimers(StatefulProcessor):
     """Job 1's processing-time timers: ``delay_ms`` after each arrival.
 

@@ -1,4 +1,4 @@
-"""Runs of rises carried from one micro-batch to the next.
+"""Runs of rises and pages carried from one micro-batch to the next.
 
 A micro-batch brings messages of very many servers, most of them a few each.
 Where the servers stand is therefore a table that is joined to the whole
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alarmscope.streaming import processors
@@ -23,6 +23,11 @@ RUNS = ChangeTable(
     "server_id string, last struct<kafka_ts: timestamp, kafka_partition: int, kafka_offset: long, topic: string, alarm_count: long>, rises long",
     lambda rows: rows.groupBy("server_id").agg(F.max("last").alias("last"), F.max_by("rises", "last").alias("rises")))
 
+# The last page of every server and the alerts held back since; both only grow.
+PAGED = ChangeTable("server_id string, paged struct<page_us: long, held_back: long>",
+                    lambda rows: rows.groupBy("server_id").agg(F.max("paged").alias("paged")))
+
+
 def continued(rows: DataFrame, place: Sequence[str], *also: str) -> DataFrame:
     """``rows`` with the ``rise_count`` of each, in the order of ``place``, after the ``rises`` that its server had at its ``last`` reading.
 
@@ -53,3 +58,24 @@ def last_readings(rows: DataFrame) -> DataFrame:
     """What :data:`RUNS` gains from counted readings."""
     last = F.struct(*_READING)
     return rows.where("rise_count is not null").groupBy("server_id").agg(F.max(last).alias("last"), F.max_by("rise_count", last).alias("rises"))
+
+
+def pages(alerts: DataFrame, paged: DataFrame, quiet_s: int) -> DataFrame:
+    """``server_id, pages, paged``: the alerts that become a page, each with those held back before it, and how :data:`PAGED` goes on.
+
+    An alert less than ``quiet_s`` seconds after its server's last page is held back.
+    """
+    page = "array<struct<kafka_ts: timestamp, kafka_partition: int, kafka_offset: long, topic: string, alarm_count: long, rise_count: long, held_back: long>>"
+    step = lambda us, held, found: F.struct(us.alias("page_us"), held.alias("held_back"), found.alias("pages"))
+
+    def told(before: Column, alert: Column) -> Column:
+        us, held = F.unix_micros(alert["kafka_ts"]), before["held_back"]
+        one = F.array(F.struct(*(alert[c].alias(c) for c in (*_READING, "rise_count")), held.alias("held_back")))
+        return F.when(us < before["page_us"] + int(quiet_s) * 1_000_000, step(before["page_us"], held + 1, before["pages"])) \
+            .otherwise(step(us, F.lit(0).cast("long"), F.concat(before["pages"], one).cast(page)))
+
+    in_order = F.sort_array(F.collect_list(F.struct(*_READING, "rise_count"))).alias("alerts")
+    first = step(F.col("paged.page_us"), F.coalesce("paged.held_back", F.lit(0).cast("long")), F.array().cast(page))
+    return alerts.groupBy("server_id").agg(in_order).join(paged, "server_id", "left") \
+        .select("server_id", F.aggregate("alerts", first, told).alias("now")) \
+        .select("server_id", "now.pages", F.struct("now.page_us", "now.held_back").alias("paged"))
