@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from alarmscope.functions import wire
 from alarmscope.operators import decode
 from alarmscope.operators.decode import MESSAGE_ID
-from alarmscope.operators.sequences import with_rise_counts
 from alarmscope.sources.tables import read_if_present
 from alarmscope.streaming.changes import ChangeTable
+from alarmscope.streaming.rises import continued
 
 TOLERANCE = dt.timedelta(hours=1)
 _ARRIVAL = ("kafka_ts", "kafka_partition", "kafka_offset", "topic")
@@ -39,14 +39,8 @@ def _counted(readings: DataFrame, last: DataFrame) -> DataFrame:
     """Each reading once, with its ``rise_count`` after what the server's earlier readings had reached."""
     arrival = F.min(F.struct(*_ARRIVAL)).alias("first")
     once = readings.groupBy("content", "server_id", "event_time", "alarm_count").agg(arrival).select("server_id", "event_time", "first.*", "alarm_count")
-    before = last.join(once.select("server_id").distinct(), "server_id", "left_semi")
-    rows = once.select(*_READING, F.lit(False).alias("_earlier")).unionByName(
-        before.select("server_id", "last.*", F.lit(True).alias("_earlier")))
-    counted = with_rise_counts(rows, ts="event_time", tiebreak=_ARRIVAL).where("not _earlier")
-    begun = before.select("server_id", F.col("last").alias("_last"), "rises")
-    goes_on = F.struct(*(F.col(f"run_start.{c}") for c in _READING[1:])) == F.col("_last")
-    return counted.join(begun, "server_id", "left").select(
-        *_READING, (F.col("rise_count") + F.when(goes_on, F.col("rises")).otherwise(0)).alias("rise_count"))
+    is_new = F.col("last").isNull() | (F.struct(*_READING[1:]) > F.col("last"))
+    return continued(once.join(last, "server_id", "left").where(is_new), _READING[1:-1]).select(*_READING, "rise_count")
 
 
 def rising_alarms(payloads: DataFrame, out_path: str, state_path: str, checkpoint: str, partitions: int, rises: int = 3,
