@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmscope.llm.chains import Chains, forward_backward
-from alarmscope.llm.tables import read_corpus_table
+from alarmscope.llm.tables import read_corpus_table, spare_name
 from alarmscope.llm.words import WHITESPACE, Words, parts, split_words, word_hashes
 
 PAIRS, TRIPLES, LEXICON = 1 << 16, 1 << 16, 1 << 16
@@ -26,6 +26,7 @@ TEXTS_PER_LANGUAGE = 120
 SEQUENCE = 64
 STEPS = 60
 UNKNOWN = "und"
+PLAIN = 0.9  # mean probability from which a text says more about its language than its label
 
 
 @dataclass(frozen=True)
@@ -196,13 +197,15 @@ def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` whose text holds a letter, each without a ``lang`` given the one found.
+    """``docs`` whose text holds a letter, each with the ``lang`` it is written in.
 
-    Languages are learned from ``labelled``; if it names none, ``lang`` stays as it is.
+    Languages are learned from ``labelled``; if it names none, ``lang`` stays as it
+    is.  A ``lang`` already given only gives way to one that the text shows plainly.
     """
     tagger = train_on(labelled)
     texts = docs.where(F.col("text").rlike(r"\p{L}"))
     if not tagger.languages:
         return texts
-    unnamed = F.when(F.col("lang").isNull(), F.col("text"))  # the others are not searched
-    return texts.withColumn("lang", F.coalesce("lang", text_language(unnamed, tagger)["lang"]))
+    found = spare_name(docs, "found")
+    lang = F.when(F.col("lang").isNull() | (F.col(f"{found}.score") >= PLAIN), F.col(f"{found}.lang")).otherwise(F.col("lang"))
+    return texts.withColumn(found, text_language(F.col("text"), tagger)).withColumn("lang", lang).drop(found)

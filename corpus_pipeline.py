@@ -19,7 +19,7 @@ from alarmscope.llm.tables import read_corpus_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any text in a language, and name the language where it is missing."""
+    """Drop documents without any text in a language, and name the language that each is written in."""
     return languages.with_language(docs, docs)
 
 
@@ -40,10 +40,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` of every document; the vocabulary lies in the folder ``TOKENIZER_DIR``."""
+    """``doc_id, n_tokens, ids, lang`` of every document, to mix languages by their tokens; the vocabulary lies in the folder ``TOKENIZER_DIR``."""
     entries = byte_pairs.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY))
-    coded = docs.select("doc_id", byte_pairs.encode(F.col("text"), entries).alias("ids"))
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    coded = docs.select("doc_id", "lang", byte_pairs.encode(F.col("text"), entries).alias("ids"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "lang")
 
 
 STAGES = [

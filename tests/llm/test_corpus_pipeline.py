@@ -18,6 +18,7 @@ def test_every_stage_decides_on_what_the_last_one_kept(spark, sf001, make_docs,
     assert set(seen["language_id"]) == {1, 2, 5, 6, 7}
     assert seen["line_dedup"][6] == text(120, 180) and set(seen["line_dedup"]) == {1, 2, 5, 6, 7}
     assert set(seen["decontamination"]) == set(seen["near_duplicates"]) - {7} and {1, 2, 6} <= set(seen["decontamination"])
+    assert {r.lang for r in now.collect()} == {"en"}
     whole = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert whole == {r.doc_id: r.n_tokens for r in now.collect()} and set(whole) == set(seen["decontamination"])
 

@@ -66,3 +66,11 @@ def test_missing_labels_are_filled_in(make_docs):
     texts = ["the one and the other of them", "der eine und der andere", "the other one and the one", "der andere und der eine", "12"]
     docs = make_docs(texts).withColumn("lang", F.when(F.col("doc_id") == 0, "en").when(F.col("doc_id") == 1, "de"))
     assert {r.doc_id: r.lang for r in languages.with_language(docs, docs).collect()} == {0: "en", 1: "de", 2: "en", 3: "de"}
+
+
+def test_a_label_that_the_text_contradicts_gives_way(make_docs):
+    # Made-up texts; the last two carry each other's label.
+    english, german = "the one and the other of them went to that house", "der eine und der andere von ihnen ging in das haus"
+    labelled = make_docs([english, german] * 20).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en").otherwise("de"))
+    docs = make_docs([english, german, german, english]).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en").otherwise("de"))
+    assert {r.doc_id: r.lang for r in languages.with_language(docs, labelled).collect()} == {0: "en", 1: "de", 2: "de", 3: "en"}
