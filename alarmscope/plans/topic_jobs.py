@@ -165,7 +165,7 @@ def arrival_timer_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_timers_cancel_same(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Job 1's timers as written: each is cancelled when set, so none fires."""
-    return timers.timers_set_and_cancelled(_alerts(spark, tables_dir, ("server_id", "kafka_ts")))
+    return timers.timers_set_and_cancelled(_rows(spark, tables_dir, ("server_id", "kafka_ts")))
 
 
 def event_timer_firings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,3 +64,9 @@ def test_replay_filter_reaches_the_scan(spark, sf01, capsys):
 def test_stateless_feed_has_no_per_server_shuffle(spark, sf01, capsys):
     plan = _plan(capsys, topic_jobs.alarm_count_feed(spark, sf01))
     assert not re.search(r"hashpartitioning\(server_id", plan)
+
+
+def test_cancelled_timers_are_not_kept_until_the_end(spark, sf001):
+    plan = topic_jobs.arrival_timers_cancel_same(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # One read, and nothing is gathered by server before a message's own timer is cancelled.
+    assert plan.count("Scan parquet") == 1 and plan.index("array_except") > plan.rindex("Exchange")
