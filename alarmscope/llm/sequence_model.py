@@ -31,7 +31,7 @@ from alarmscope.llm.words import parts, split_words, word_hashes
 STATES = 8
 BLOCK_BYTES = 24_000_000  # of text; larger blocks repeat fewer words
 STRETCH_TOKENS = 128  # that are learned from at a time; likelihoods are of whole texts
-SLICE_TOKENS = 1 << 19  # of a block that are in work at a time
+SLICE_TOKENS = 1 << 17  # of a block that are in work at a time; only memory depends on it
 START_TEXTS = 1000  # texts that the first guess of the states is drawn from
 START_ROUNDS = 12
 SETTLED = 0.002  # Baum-Welch ends once a round adds less to the mean log10 probability of a token
@@ -65,6 +65,16 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate([[0], *sizes]).cumsum()
 
 
+def _by_bytes(codes: np.ndarray) -> np.ndarray:
+    """The first bytes of all numbers, then their second ones, and so on; the high ones are mostly zero and take no room once compressed."""
+    return np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+
+
+def _from_bytes(packed: bytes) -> np.ndarray:
+    """The numbers of :func:`_by_bytes`."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _in_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of the rows ``text, learn, own``: ``own`` as a list, all else packed.
 
@@ -79,7 +89,7 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
                     continue
                 hashes, first = _tokens(batch["text"][a:b])
                 words, codes = np.unique(hashes, return_inverse=True)
-                packed = (np.diff(first), batch["learn"][a:b].to_numpy(zero_copy_only=False), codes.astype(np.uint32), words)
+                packed = (np.diff(first), batch["learn"][a:b].to_numpy(zero_copy_only=False), _by_bytes(codes), words)
                 own = pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch["own"][a:b])
                 yield pa.RecordBatch.from_arrays([pa.array([number]), own, *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
                                                  ["block", "own", "sizes", "learn", "codes", "words"])
@@ -247,8 +257,8 @@ def train(blocks: DataFrame, first_texts: list[str], buckets: int, folder: Round
     while True:
 
         def expected(block: pa.Table, sums: pa.Table) -> pa.Table:
-            row = block.drop_columns("own").to_pylist()[0]
-            words, codes, sizes = (np.frombuffer(row[c], k) for c, k in (("words", np.uint64), ("codes", np.uint32), ("sizes", np.int64)))
+            row = block.to_pylist()[0]
+            words, codes, sizes = np.frombuffer(row["words"], np.uint64), _from_bytes(row["codes"]), np.frombuffer(row["sizes"], np.int64)
             if not sums.num_rows:
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 lifts = np.where((known[at] == words)[:, None], known_lifts[at], np.float32(1))
@@ -259,7 +269,7 @@ def train(blocks: DataFrame, first_texts: list[str], buckets: int, folder: Round
             emitted, others = _expected(codes, sizes[learn], lifts, move, share)
             return _counts_by_word(row["block"], words, np.bincount(codes, minlength=len(words)), emitted, others, buckets)
 
-        told = blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(expected, _MESSAGE)
+        told = blocks.drop("own").groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(expected, _MESSAGE)
         sums = folder.keep(told.groupBy("bucket").applyInArrow(_summed_by_word, _MESSAGE))
         row = sums.where(F.col("bucket") == _NO_WORD).select("others").first()
         others = np.frombuffer(row[0]).reshape(-1, STATES) if row else np.zeros((_REST + 1, STATES))
@@ -301,7 +311,7 @@ class Trained:
 
         def scores(block: pa.Table, sums: pa.Table) -> pa.Table:
             row = block.drop_columns("own").to_pylist()[0]
-            codes, sizes = np.frombuffer(row["codes"], np.uint32), np.frombuffer(row["sizes"], np.int64)
+            codes, sizes = _from_bytes(row["codes"]), np.frombuffer(row["sizes"], np.int64)
             n, shares = _answered(sums)
             lifts, first, chance = _lifts(n, shares, model.share).astype(np.float64), np.cumsum(sizes) - sizes, np.empty(len(sizes))
             for texts in _slices(sizes):
