@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alarmscope.llm.chains import forward_backward
-from alarmscope.llm.packed import bucket_edges, buckets_for
+from alarmscope.llm.packed import bucket_edges, buckets_for, packed, unpacked
 from alarmscope.llm.tables import Rounds, read_corpus_table
 from alarmscope.llm.words import parts, split_words, word_hashes
 
@@ -65,16 +65,6 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate([[0], *sizes]).cumsum()
 
 
-def _by_bytes(codes: np.ndarray) -> np.ndarray:
-    """The first bytes of all numbers, then their second ones, and so on; the high ones are mostly zero and take no room once compressed."""
-    return np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-
-
-def _from_bytes(packed: bytes) -> np.ndarray:
-    """The numbers of :func:`_by_bytes`."""
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<u4").ravel()
-
-
 def _in_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of the rows ``text, learn, own``: ``own`` as a list, all else packed.
 
@@ -89,9 +79,9 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
                     continue
                 hashes, first = _tokens(batch["text"][a:b])
                 words, codes = np.unique(hashes, return_inverse=True)
-                packed = (np.diff(first), batch["learn"][a:b].to_numpy(zero_copy_only=False), _by_bytes(codes), words)
+                cells = (np.diff(first).tobytes(), batch["learn"][a:b].to_numpy(zero_copy_only=False).tobytes(), packed(codes.astype(np.uint32)), words.tobytes())
                 own = pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch["own"][a:b])
-                yield pa.RecordBatch.from_arrays([pa.array([number]), own, *(pa.array([x.tobytes()], pa.binary()) for x in packed)],
+                yield pa.RecordBatch.from_arrays([pa.array([number]), own, *(pa.array([x], pa.binary()) for x in cells)],
                                                  ["block", "own", "sizes", "learn", "codes", "words"])
                 number += 1
 
@@ -192,7 +182,7 @@ def _first_guess(texts: pa.Array, seed: int = 1) -> tuple[np.ndarray, np.ndarray
 
 
 def _numbers(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    return np.concatenate([np.zeros(0, kind), *(unpacked(x, kind) for x in column.to_pylist())])
 
 
 def _told(shares: np.ndarray) -> np.ndarray:
@@ -200,9 +190,16 @@ def _told(shares: np.ndarray) -> np.ndarray:
     return np.rint(np.sqrt(np.minimum(shares, 1)) * _SHARE).astype(np.uint16)
 
 
+def _by_state(told: np.ndarray) -> bytes:
+    """Told shares of some words, packed state by state."""
+    return packed(told.T.ravel())
+
+
 def _heard(column: pa.ChunkedArray) -> np.ndarray:
     """The numbers of :func:`_told`, a row for each word."""
-    return (_numbers(column, np.uint16).astype(np.float32).reshape(-1, STATES) / _SHARE) ** 2
+    told = [unpacked(x, np.uint16).reshape(STATES, -1).T for x in column.to_pylist()]
+    by_word = np.ascontiguousarray(np.concatenate([np.zeros((0, STATES), np.uint16), *told]))  # a word's states are looked up together
+    return (by_word.astype(np.float32) / _SHARE) ** 2
 
 
 def _counts_by_word(block: int, words: np.ndarray, seen: np.ndarray, emitted: np.ndarray, others: np.ndarray, buckets: int) -> pa.Table:
@@ -210,39 +207,36 @@ def _counts_by_word(block: int, words: np.ndarray, seen: np.ndarray, emitted: np
     edges = bucket_edges(words, buckets)
     filled = np.flatnonzero(np.diff(edges))
     shares = _told(emitted / np.maximum(seen, 1)[:, None])
-    cut = lambda x: [*(x[edges[b]: edges[b + 1]].tobytes() for b in filled), b""]
-    return pa.table([pa.array(np.full(len(filled) + 1, block)), pa.array([*filled, _NO_WORD], pa.int32()), cut(words), cut(seen.astype(np.uint32)),
-                     cut(shares), pa.array([0] * (len(filled) + 1)), [*[b""] * len(filled), others.tobytes()]],
+    cut = lambda x, pack=packed: [*(pack(x[edges[b]: edges[b + 1]]) for b in filled), b""]
+    return pa.table([pa.array(np.full(len(filled) + 1, block)), pa.array([*filled, _NO_WORD], pa.int32()), cut(words, lambda x: packed(np.diff(x, prepend=np.uint64(0)))), cut(seen.astype(np.uint32)),
+                     cut(shares, _by_state), pa.array([0] * (len(filled) + 1)), [*[b""] * len(filled), others.tobytes()]],
                     names=["block", "bucket", "words", "seen", "shares", "known", "others"])
 
 
 def _summed_by_word(bucket: pa.Table) -> pa.Table:
     """Answers each block of a bucket with the sums over all blocks; without a word, the sums themselves."""
     if bucket.column("bucket")[0].as_py() == _NO_WORD:
-        total = _numbers(bucket.column("others"), np.float64).reshape(-1, (_REST + 1) * STATES).sum(axis=0)
+        total = np.frombuffer(b"".join(bucket.column("others").to_pylist())).reshape(-1, (_REST + 1) * STATES).sum(axis=0)
         return bucket.slice(0, 1).set_column(6, "others", pa.array([total.tobytes()], pa.binary()))
     seen = _numbers(bucket.column("seen"), np.uint32).astype(np.float64)
     shares = _heard(bucket.column("shares"))
-    found, at = np.unique(_numbers(bucket.column("words"), np.uint64), return_inverse=True)
+    words = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in bucket.column("words").to_pylist()]
+    found, at = np.unique(np.concatenate(words), return_inverse=True)
     n = np.bincount(at, seen, len(found))
     summed = np.stack([np.bincount(at, seen * shares[:, k], len(found)) for k in range(STATES)], axis=1)
     shares = _told(summed / np.maximum(n, 1)[:, None])
-    edges = np.cumsum([0, *(len(x) // 8 for x in bucket.column("words").to_pylist())])
+    edges = np.cumsum([0, *map(len, words)])
     answers = [at[a:b] for a, b in zip(edges[:-1], edges[1:])]
     known = [np.count_nonzero(n), *[0] * (len(answers) - 1)]  # different words learned from, told to one block only
-    n_kind = np.min_scalar_type(int(n.max()))
     return pa.table([bucket.column("block"), bucket.column("bucket"), pa.array([b""] * len(answers), pa.binary()),
-                     pa.array([n[x].astype(n_kind).tobytes() for x in answers], pa.binary()),
-                     pa.array([shares[x].tobytes() for x in answers], pa.binary()), pa.array(known), bucket.column("others")], names=bucket.column_names)
+                     pa.array([packed(n[x].astype(np.int64)) for x in answers], pa.binary()),
+                     pa.array([_by_state(shares[x]) for x in answers], pa.binary()), pa.array(known), bucket.column("others")], names=bucket.column_names)
 
 
 def _answered(sums: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """How often each word of a block was seen in all, and in which states."""
     sums = sums.sort_by("bucket")
-    shares = _heard(sums.column("shares"))
-    width = [len(n) * 2 * STATES // max(1, len(s)) for n, s in zip(sums.column("seen").to_pylist(), sums.column("shares").to_pylist())]
-    seen = [np.frombuffer(n, f"u{w}").astype(np.int64) for n, w in zip(sums.column("seen").to_pylist(), width)]
-    return np.concatenate([np.zeros(0, np.int64), *seen]), shares
+    return _numbers(sums.column("seen"), np.int64), _heard(sums.column("shares"))
 
 
 def train(blocks: DataFrame, first_texts: list[str], buckets: int, folder: Rounds, rounds: int | None = None) -> tuple[LanguageModel, DataFrame]:
@@ -258,7 +252,7 @@ def train(blocks: DataFrame, first_texts: list[str], buckets: int, folder: Round
 
         def expected(block: pa.Table, sums: pa.Table) -> pa.Table:
             row = block.to_pylist()[0]
-            words, codes, sizes = np.frombuffer(row["words"], np.uint64), _from_bytes(row["codes"]), np.frombuffer(row["sizes"], np.int64)
+            words, codes, sizes = np.frombuffer(row["words"], np.uint64), unpacked(row["codes"], np.uint32), np.frombuffer(row["sizes"], np.int64)
             if not sums.num_rows:
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 lifts = np.where((known[at] == words)[:, None], known_lifts[at], np.float32(1))
@@ -297,7 +291,7 @@ class Trained:
 
         def rows(block: pa.Table, sums: pa.Table) -> pa.Table:
             n, shares = _answered(sums)
-            words, lifts = _numbers(block.column("words"), np.int64), _lifts(n, shares, share).astype(np.float32)
+            words, lifts = np.frombuffer(block.column("words")[0].as_py(), np.int64), _lifts(n, shares, share).astype(np.float32)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(lifts[n > 0].ravel()), STATES).cast(pa.list_(pa.float32()))
             return pa.table([words[n > 0], n[n > 0], lists], names=["word", "n", "lift"])
 
@@ -311,7 +305,7 @@ class Trained:
 
         def scores(block: pa.Table, sums: pa.Table) -> pa.Table:
             row = block.drop_columns("own").to_pylist()[0]
-            codes, sizes = _from_bytes(row["codes"]), np.frombuffer(row["sizes"], np.int64)
+            codes, sizes = unpacked(row["codes"], np.uint32), np.frombuffer(row["sizes"], np.int64)
             n, shares = _answered(sums)
             lifts, first, chance = _lifts(n, shares, model.share).astype(np.float64), np.cumsum(sizes) - sizes, np.empty(len(sizes))
             for texts in _slices(sizes):
@@ -338,8 +332,10 @@ def trained(docs: DataFrame, learn: Column, text_col: str = "text", keep: tuple[
     few = docs.where(learn & F.col(text_col).isNotNull() & (draw < START_TEXTS / max(1, rows))).select(text_col).distinct()
     own = F.struct(F.lit(0).alias("row"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)))
     with Rounds(spark, "text_blocks") as texts, Rounds(spark, "word_sums") as folder:
-        blocks = texts.keep(_in_blocks(docs.select(F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), own.alias("own"))))
-        model, sums = train(blocks, sorted(r[0] for r in few.collect()), buckets_for(bytes_of), folder, rounds)
+        buckets = buckets_for(bytes_of)
+        blocks = texts.keep_dealt(_in_blocks(docs.select(F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), own.alias("own"))),
+                                  "block", max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        model, sums = train(blocks, sorted(r[0] for r in few.collect()), buckets, folder, rounds)
     return Trained(model, blocks, sums)
 
 

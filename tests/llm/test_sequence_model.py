@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alarmscope.llm import sequence_model
+from alarmscope.llm.packed import packed, unpacked
 
 
 def tokens(text):
@@ -105,3 +106,18 @@ def test_odd_rows(make_docs):
     rows = sequence_model.text_likelihood(docs, F.lit(False)).collect()
     assert {(r.base_score, r.n_known) for r in rows} == {(0.0, 0)} and all(np.isfinite(r.score) for r in rows)
     assert sequence_model.text_likelihood(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_text_blocks_are_not_shuffled_again(make_docs, capsys):
+    trained = sequence_model.trained(make_docs(["one two", "two three"]), F.lit(True), rounds=1)
+    trained.scores().explain()
+    # Only the sums of words travel; the texts stay where they were written.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("kind", [np.uint16, np.uint32, np.int64, np.uint64])
+def test_packed_numbers_come_back(kind):
+    most = np.iinfo(kind).max
+    for numbers in ([], [0], [most, 0, 1, most - 1]):
+        back = unpacked(packed(np.array(numbers, kind)), kind)
+        assert back.dtype == kind and back.tolist() == numbers
