@@ -99,7 +99,7 @@ def _unlisted(raw: bytes) -> np.ndarray:
 
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     phrases = np.frombuffer(row["phrases"], np.uint64)
-    return phrases, _unlisted(row["heads"]), np.frombuffer(row["counts"], f"u{len(row['counts']) // len(phrases)}").astype(np.int64)
+    return phrases, _unlisted(row["heads"]), np.frombuffer(row["counts"], f"u{len(row['counts']) // len(phrases)}")
 
 
 def _together(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +108,7 @@ def _together(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np
     order = np.argsort(phrases, kind="stable")
     phrases = phrases[order]
     first = np.flatnonzero(np.append(True, phrases[1:] != phrases[:-1])[: len(phrases)])
-    return phrases[first], heads[order[first]] if len(heads) else heads, np.add.reduceat(n[order], first) if len(n) else n
+    return phrases[first], heads[order[first]] if len(heads) else heads, np.add.reduceat(n[order], first, dtype=np.int64) if len(n) else n
 
 
 def _counted(batches: Iterator[pa.RecordBatch], max_words: int, buckets: int, words_too: bool, now: np.ndarray,
@@ -158,7 +158,7 @@ def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
                 stay = (n >= min_count) | (row["size"] == 0)
                 heads = heads if len(heads) else np.zeros_like(phrases)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(stay.sum(), row["size"], np.int32)), *(pa.array(x[stay].view(np.int64)) for x in (phrases, heads, n))],
+                    [pa.array(np.full(stay.sum(), row["size"], np.int32)), *(pa.array(x[stay].view(np.int64)) for x in (phrases, heads)), pa.array(n[stay].astype(np.int64))],
                     ["size", "key", "head", "n"])
 
     return counts.mapInArrow(rows, "size int, key long, head long, n long")
@@ -183,7 +183,7 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     """
     spark = docs.sparkSession
     buckets = buckets_for(docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0])
-    counts, bitmaps, step = spark.createDataFrame([], _COUNTS), [np.zeros(bitmap_bits // 64, np.uint64)], 0
+    counts, bitmaps, step = None, [np.zeros(bitmap_bits // 64, np.uint64)], 0
     with Rounds(spark, "phrase_shards") as shard_files, Rounds(spark, "phrase_counts") as rounds:
         dealt = shard_files.keep(docs.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")), "shard")
         while step < shards or not np.array_equal(bitmaps[-1], bitmaps[0]):
@@ -197,7 +197,7 @@ def phrase_counts(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int =
             def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 return _merged(batches, min_count, complete, buckets)
 
-            counts = rounds.keep(counts.unionByName(found).groupBy("size", "bucket").applyInArrow(merge, _COUNTS))
+            counts = rounds.keep((found if counts is None else counts.unionByName(found)).groupBy("size", "bucket").applyInArrow(merge, _COUNTS))
             growing = _frequent(counts.where(F.col("size").between(1, max_words - 1)), min_count)
             bitmaps = [*bitmaps, _bitmap(growing, bitmap_bits)][-shards - 1:]
         shard_files.clear()

@@ -16,6 +16,8 @@ _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+HASHED_BYTES = 250_000  # of text whose words are hashed at a time; only memory depends on it
+
 # Classes of bytes: 0 separates words; a word is a run of one other class.
 WHITESPACE = np.ones(256, np.uint8)
 WHITESPACE[[0x20, *range(0x09, 0x0E)]] = 0
@@ -79,8 +81,17 @@ def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes, the same wherever the word stands.
 
     A running sum of byte times power makes each word one subtraction, so the
-    cost is a few operations a byte and none a word.
+    cost is a few operations a byte and none a word.  It starts anew every
+    ``HASHED_BYTES``, as it takes many times the room of the text.
     """
-    total, down = running_hashes(words.data)
-    with np.errstate(over="ignore"):
-        return mixed((total[words.end] - total[words.start]) * down[words.start])
+    hashes = np.empty(len(words.start), np.uint64)
+    edges = np.flatnonzero(np.diff(words.start // HASHED_BYTES)) + 1
+    for a, b in zip([0, *edges], [*edges, len(hashes)]):
+        if a == b:
+            continue
+        begin = words.start[a]
+        start, end = words.start[a:b] - begin, words.end[a:b] - begin
+        total, down = running_hashes(words.data[begin: words.end[b - 1]])
+        with np.errstate(over="ignore"):
+            hashes[a:b] = (total[end] - total[start]) * down[start]
+    return mixed(hashes)
