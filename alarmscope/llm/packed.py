@@ -12,9 +12,9 @@ import pyarrow as pa
 BUCKET_BYTES = 16_000_000  # of text for each bucket; what a bucket holds grows with neither corpus nor cluster
 
 
-def buckets_for(text_bytes: int) -> int:
-    """How many buckets a corpus of this size is dealt to."""
-    return max(1, -(-text_bytes // BUCKET_BYTES))
+def buckets_for(text_bytes: int, each: int = BUCKET_BYTES) -> int:
+    """How many buckets a corpus of this size is dealt to, by the bytes of text for ``each``."""
+    return max(1, -(-text_bytes // each))
 
 
 def bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -5,7 +5,8 @@ state.  The corpus is cut into blocks of texts, and a Baum-Welch round goes from
 blocks to words and back: each block counts how often its words stood in which
 state, the counts of all blocks are summed by word, and every block gets the
 sums of its own words for the next round.  So no process ever holds the whole
-vocabulary.  The scaled forward recursion gives the exact probability of a text.
+vocabulary.  Words travel once; from then on their places in sorted lists stand
+for them.  The scaled forward recursion gives the exact probability of a text.
 
 A state's emissions are held as lifts: how much likelier the state makes a word
 than its count alone does.  Each word counts once more than it was seen, shared
@@ -29,7 +30,8 @@ from alarmscope.llm.tables import Rounds, read_corpus_table
 from alarmscope.llm.words import parts, split_words, word_hashes
 
 STATES = 8
-BLOCK_BYTES = 24_000_000  # of text; larger blocks repeat fewer words
+BLOCK_BYTES = 30_000_000  # of text at most; larger blocks repeat fewer words
+WORD_BUCKET_BYTES = 64_000_000  # of text for each bucket of words; what a block tells a smaller one packs badly
 STRETCH_TOKENS = 128  # that are learned from at a time; likelihoods are of whole texts
 SLICE_TOKENS = 1 << 17  # of a block that are in work at a time; only memory depends on it
 START_TEXTS = 1000  # texts that the first guess of the states is drawn from
@@ -41,7 +43,7 @@ END = np.uint64(0)
 _STARTS, _TOTALS, _REST = STATES, STATES + 1, STATES + 2
 _SHARE = 65535  # the square roots of states' shares are told as whole numbers up to this
 _NO_WORD = -1  # bucket of those sums
-_MESSAGE = "block long, bucket int, words binary, seen binary, shares binary, known long, others binary"
+_MESSAGE = "block long, bucket int, words binary, places binary, seen binary, shares binary, known long, others binary"
 
 
 @dataclass(frozen=True)
@@ -65,21 +67,40 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate([[0], *sizes]).cumsum()
 
 
+def _places(order: np.ndarray) -> np.ndarray:
+    """Where each item of a list stands once the list is in this ``order``."""
+    places = np.empty(len(order), np.uint32)
+    places[order] = np.arange(len(order), dtype=np.uint32)
+    return places
+
+
+def _steps(numbers: np.ndarray) -> bytes:
+    """Mostly rising numbers, packed as the steps between them."""
+    return packed(np.diff(numbers, prepend=numbers.dtype.type(0)))
+
+
+def _from_steps(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of :func:`_steps`."""
+    return np.cumsum(unpacked(data, kind), dtype=kind)
+
+
 def _in_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of the rows ``text, learn, own``: ``own`` as a list, all else packed.
 
-    Tokens are places in the sorted list of the block's different words; a null
-    text is empty.
+    Tokens are places in the list of the block's different words, the most
+    frequent first, as small numbers pack best; a null text is empty.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for a, b in parts(batch["text"], BLOCK_BYTES):
+            size = batch["text"].nbytes
+            for a, b in parts(batch["text"], size // max(1, -(-size // BLOCK_BYTES)) + 1):  # alike, as small blocks repeat the most words
                 if a == b:
                     continue
                 hashes, first = _tokens(batch["text"][a:b])
-                words, codes = np.unique(hashes, return_inverse=True)
-                cells = (np.diff(first).tobytes(), batch["learn"][a:b].to_numpy(zero_copy_only=False).tobytes(), packed(codes.astype(np.uint32)), words.tobytes())
+                words, codes, n = np.unique(hashes, return_inverse=True, return_counts=True)
+                order = np.argsort(-n, kind="stable")
+                cells = (np.diff(first).tobytes(), batch["learn"][a:b].to_numpy(zero_copy_only=False).tobytes(), packed(_places(order)[codes]), _steps(words[order]))
                 own = pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch["own"][a:b])
                 yield pa.RecordBatch.from_arrays([pa.array([number]), own, *(pa.array([x], pa.binary()) for x in cells)],
                                                  ["block", "own", "sizes", "learn", "codes", "words"])
@@ -89,6 +110,13 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(blocks, f"block long, own array<{own}>, sizes binary, learn binary, codes binary, words binary")
 
 
+def _words_and_codes(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted words of a block and its tokens as places among them."""
+    words = _from_steps(row["words"], np.uint64)
+    order = np.argsort(words)
+    return words[order], _places(order)[unpacked(row["codes"], np.uint32)]
+
+
 def _slices(sizes: np.ndarray) -> Iterator[np.ndarray]:
     """Groups of texts of similar length, of about ``SLICE_TOKENS`` each."""
     order = np.argsort(sizes, kind="stable")
@@ -202,33 +230,37 @@ def _heard(column: pa.ChunkedArray) -> np.ndarray:
     return (by_word.astype(np.float32) / _SHARE) ** 2
 
 
-def _counts_by_word(block: int, words: np.ndarray, seen: np.ndarray, emitted: np.ndarray, others: np.ndarray, buckets: int) -> pa.Table:
-    """What a block tells the buckets of its words."""
+def _counts_by_word(block: int, words: np.ndarray, places: list[bytes], seen: np.ndarray, emitted: np.ndarray, others: np.ndarray, buckets: int) -> pa.Table:
+    """What a block tells the buckets of its words, which know the words by their ``places`` once they have answered."""
     edges = bucket_edges(words, buckets)
     filled = np.flatnonzero(np.diff(edges))
-    shares = _told(emitted / np.maximum(seen, 1)[:, None])
-    cut = lambda x, pack=packed: [*(pack(x[edges[b]: edges[b + 1]]) for b in filled), b""]
-    return pa.table([pa.array(np.full(len(filled) + 1, block)), pa.array([*filled, _NO_WORD], pa.int32()), cut(words, lambda x: packed(np.diff(x, prepend=np.uint64(0)))), cut(seen.astype(np.uint32)),
-                     cut(shares, _by_state), pa.array([0] * (len(filled) + 1)), [*[b""] * len(filled), others.tobytes()]],
-                    names=["block", "bucket", "words", "seen", "shares", "known", "others"])
+    shares, none = _told(emitted / np.maximum(seen, 1)[:, None]), [b""] * len(filled)
+    cut = lambda x, pack: [*(pack(x[edges[b]: edges[b + 1]]) for b in filled), b""]
+    return pa.table([pa.array(np.full(len(filled) + 1, block)), pa.array([*filled, _NO_WORD], pa.int32()), [*none, b""] if places else cut(words, _steps), [*(places or none), b""],
+                     cut(seen.astype(np.uint32), packed), cut(shares, _by_state), pa.array([0] * (len(filled) + 1)), [*none, others.tobytes()]],
+                    names=["block", "bucket", "words", "places", "seen", "shares", "known", "others"])
 
 
 def _summed_by_word(bucket: pa.Table) -> pa.Table:
     """Answers each block of a bucket with the sums over all blocks; without a word, the sums themselves."""
     if bucket.column("bucket")[0].as_py() == _NO_WORD:
         total = np.frombuffer(b"".join(bucket.column("others").to_pylist())).reshape(-1, (_REST + 1) * STATES).sum(axis=0)
-        return bucket.slice(0, 1).set_column(6, "others", pa.array([total.tobytes()], pa.binary()))
+        return bucket.slice(0, 1).set_column(7, "others", pa.array([total.tobytes()], pa.binary()))
+    places = bucket.column("places").to_pylist()
+    if any(places):
+        answers = [_from_steps(x, np.uint32) for x in places]
+        at = np.concatenate(answers)
+    else:
+        words = [_from_steps(x, np.uint64) for x in bucket.column("words").to_pylist()]
+        at = np.unique(np.concatenate(words), return_inverse=True)[1].astype(np.uint32)
+        answers = np.split(at, np.cumsum([*map(len, words)])[:-1])
+        places = [_steps(x) for x in answers]
     seen = _numbers(bucket.column("seen"), np.uint32).astype(np.float64)
-    shares = _heard(bucket.column("shares"))
-    words = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in bucket.column("words").to_pylist()]
-    found, at = np.unique(np.concatenate(words), return_inverse=True)
-    n = np.bincount(at, seen, len(found))
-    summed = np.stack([np.bincount(at, seen * shares[:, k], len(found)) for k in range(STATES)], axis=1)
+    shares, n = _heard(bucket.column("shares")), np.bincount(at, seen)
+    summed = np.stack([np.bincount(at, seen * shares[:, k]) for k in range(STATES)], axis=1)
     shares = _told(summed / np.maximum(n, 1)[:, None])
-    edges = np.cumsum([0, *map(len, words)])
-    answers = [at[a:b] for a, b in zip(edges[:-1], edges[1:])]
     known = [np.count_nonzero(n), *[0] * (len(answers) - 1)]  # different words learned from, told to one block only
-    return pa.table([bucket.column("block"), bucket.column("bucket"), pa.array([b""] * len(answers), pa.binary()),
+    return pa.table([bucket.column("block"), bucket.column("bucket"), pa.array([b""] * len(answers), pa.binary()), pa.array(places, pa.binary()),
                      pa.array([packed(n[x].astype(np.int64)) for x in answers], pa.binary()),
                      pa.array([_by_state(shares[x]) for x in answers], pa.binary()), pa.array(known), bucket.column("others")], names=bucket.column_names)
 
@@ -252,7 +284,7 @@ def train(blocks: DataFrame, first_texts: list[str], buckets: int, folder: Round
 
         def expected(block: pa.Table, sums: pa.Table) -> pa.Table:
             row = block.to_pylist()[0]
-            words, codes, sizes = np.frombuffer(row["words"], np.uint64), unpacked(row["codes"], np.uint32), np.frombuffer(row["sizes"], np.int64)
+            (words, codes), sizes = _words_and_codes(row), np.frombuffer(row["sizes"], np.int64)
             if not sums.num_rows:
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 lifts = np.where((known[at] == words)[:, None], known_lifts[at], np.float32(1))
@@ -261,7 +293,8 @@ def train(blocks: DataFrame, first_texts: list[str], buckets: int, folder: Round
             learn = np.frombuffer(row["learn"], bool)
             codes = codes[np.repeat(learn, sizes)]
             emitted, others = _expected(codes, sizes[learn], lifts, move, share)
-            return _counts_by_word(row["block"], words, np.bincount(codes, minlength=len(words)), emitted, others, buckets)
+            places = sums.sort_by("bucket").column("places").to_pylist()
+            return _counts_by_word(row["block"], words, places, np.bincount(codes, minlength=len(words)), emitted, others, buckets)
 
         told = blocks.drop("own").groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(expected, _MESSAGE)
         sums = folder.keep(told.groupBy("bucket").applyInArrow(_summed_by_word, _MESSAGE))
@@ -291,7 +324,7 @@ class Trained:
 
         def rows(block: pa.Table, sums: pa.Table) -> pa.Table:
             n, shares = _answered(sums)
-            words, lifts = np.frombuffer(block.column("words")[0].as_py(), np.int64), _lifts(n, shares, share).astype(np.float32)
+            words, lifts = np.sort(_from_steps(block.column("words")[0].as_py(), np.uint64)).view(np.int64), _lifts(n, shares, share)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(lifts[n > 0].ravel()), STATES).cast(pa.list_(pa.float32()))
             return pa.table([words[n > 0], n[n > 0], lists], names=["word", "n", "lift"])
 
@@ -305,7 +338,7 @@ class Trained:
 
         def scores(block: pa.Table, sums: pa.Table) -> pa.Table:
             row = block.drop_columns("own").to_pylist()[0]
-            codes, sizes = unpacked(row["codes"], np.uint32), np.frombuffer(row["sizes"], np.int64)
+            (_, codes), sizes = _words_and_codes(row), np.frombuffer(row["sizes"], np.int64)
             n, shares = _answered(sums)
             lifts, first, chance = _lifts(n, shares, model.share).astype(np.float64), np.cumsum(sizes) - sizes, np.empty(len(sizes))
             for texts in _slices(sizes):
@@ -332,10 +365,9 @@ def trained(docs: DataFrame, learn: Column, text_col: str = "text", keep: tuple[
     few = docs.where(learn & F.col(text_col).isNotNull() & (draw < START_TEXTS / max(1, rows))).select(text_col).distinct()
     own = F.struct(F.lit(0).alias("row"), *(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(keep)))
     with Rounds(spark, "text_blocks") as texts, Rounds(spark, "word_sums") as folder:
-        buckets = buckets_for(bytes_of)
         blocks = texts.keep_dealt(_in_blocks(docs.select(F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), own.alias("own"))),
-                                  "block", max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-        model, sums = train(blocks, sorted(r[0] for r in few.collect()), buckets, folder, rounds)
+                                  "block", max(buckets_for(bytes_of), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        model, sums = train(blocks, sorted(r[0] for r in few.collect()), buckets_for(bytes_of, WORD_BUCKET_BYTES), folder, rounds)
     return Trained(model, blocks, sums)
 
 

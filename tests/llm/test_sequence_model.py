@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,34 @@ def test_text_blocks_are_not_shuffled_again(make_docs, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_words_travel_once_and_their_places_after_that():
+    # Made-up hashes and counts; most words stand in one state nearly always.
+    dice = np.random.default_rng(5)
+    pool, told, want = np.unique(dice.integers(0, 1 << 64, 30000, np.uint64)), {}, Counter()
+    for block in (3, 8):
+        words = np.sort(dice.choice(pool, 20000, replace=False))
+        seen = dice.geometric(0.4, len(words))
+        told[block] = words, seen, seen[:, None] * dice.dirichlet(np.full(sequence_model.STATES, 0.02), len(words))
+        want.update(dict(zip(words.tolist(), seen.tolist())))
+
+    def exchanged(places):
+        sent = pa.concat_tables([sequence_model._counts_by_word(b, words, places.get(b, []), seen, emitted, np.zeros(1), 3) for b, (words, seen, emitted) in told.items()])
+        return sent, pa.concat_tables([sequence_model._summed_by_word(sent.filter(pc.equal(sent["bucket"], k))) for k in range(3)])
+
+    of = lambda sums, block: sums.filter(pc.equal(sums["block"], block)).sort_by("bucket")
+    first, sums = exchanged({})
+    later, again = exchanged({b: of(sums, b)["places"].to_pylist() for b in told})
+    assert again.equals(sums) and first.nbytes - later.nbytes > 4 * 40000
+    both = np.zeros((len(pool), sequence_model.STATES))
+    for words, _, emitted in told.values():
+        both[np.searchsorted(pool, words)] += emitted
+    for block, (words, _, _) in told.items():
+        n, shares = sequence_model._answered(of(sums, block))
+        assert n.tolist() == [want[w] for w in words.tolist()]
+        assert np.allclose(n[:, None] * shares, both[np.searchsorted(pool, words)], atol=1e-3)
+    assert sum(sums["known"].to_pylist()) == len(want)
+
+
 @pytest.mark.parametrize("kind", [np.uint16, np.uint32, np.int64, np.uint64])
 def test_packed_numbers_come_back(kind):
     most = np.iinfo(kind).max
