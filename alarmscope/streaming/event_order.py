@@ -38,7 +38,8 @@ _LAST = ChangeTable(f"server_id string, last struct<{_PLACE}>, rises long",
 def _counted(readings: DataFrame, last: DataFrame) -> DataFrame:
     """Each reading once, with its ``rise_count`` after what the server's earlier readings had reached."""
     arrival = F.min(F.struct(*_ARRIVAL)).alias("first")
-    once = readings.groupBy("content", "server_id", "event_time", "alarm_count").agg(arrival).select("server_id", "event_time", "first.*", "alarm_count")
+    digest = F.unhex("content")  # half the size of its text in the shuffle
+    once = readings.groupBy(digest, "server_id", "event_time", "alarm_count").agg(arrival).select("server_id", "event_time", "first.*", "alarm_count")
     is_new = F.col("last").isNull() | (F.struct(*_READING[1:]) > F.col("last"))
     return continued(once.join(last, "server_id", "left").where(is_new), _READING[1:-1]).select(*_READING, "rise_count")
 

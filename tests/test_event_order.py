@@ -1,6 +1,7 @@
 """Streams whose result must not depend on how messages reach them."""
 
 import datetime as dt
+import hashlib
 import random
 from collections import defaultdict
 
@@ -62,6 +63,19 @@ def test_alerts_do_not_depend_on_batches_restarts_or_slow_partitions(spark, requ
     assert not want or spark.read.parquet(f"{tmp_path}/out/alerts").count()  # told while the stream runs
 
 
+def test_copies_of_a_reading_are_found_by_the_bytes_of_their_digest(spark):
+    at = lambda minute: dt.datetime(2026, 3, 2, 0, minute)
+    digest = {c: hashlib.sha256(c.encode()).hexdigest() for c in "abcd"}
+    # Made-up readings: "b" comes three times, one server has no earlier reading, one row comes twice.
+    rows = [("s", at(1), at(2), 0, 1, "etl", 5, digest["a"]), ("s", at(2), at(9), 0, 7, "etl", 6, digest["b"]), ("s", at(2), at(3), 1, 4, "etl", 6, digest["b"]),
+            ("s", at(2), at(3), 1, 4, "etl", 6, digest["b"]), ("s", at(3), at(4), 0, 2, "etl", 6, digest["c"]), ("t", at(1), at(1), 0, 3, "etl", 1, digest["d"])]
+    last = spark.createDataFrame([("s", (at(0), at(0), 0, 0, "etl", 4), 2)], event_order._LAST.schema)
+    counted = event_order._counted(spark.createDataFrame(rows, event_order._WAITING), last)
+    assert sorted((r.server_id, r.kafka_partition, r.kafka_offset, r.rise_count) for r in counted.collect()) == [
+        ("s", 0, 1, 3), ("s", 0, 2, 0), ("s", 1, 4, 4), ("t", 0, 3, 0)]
+    assert "unhex(content" in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_snapshots_replace_changes_and_an_unfinished_one_is_not_read(spark, tmp_path):
     table = ChangeTable("k string, v long", lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")), snapshot_every=3)
     path, want, dice = str(tmp_path / "t"), defaultdict(int), random.Random(1)
